@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from ladderflow.functions.columns import duration_bucket, residual_duration
 from ladderflow.sources.tables import master_scan, raw_scan
 
-FUND_ORDER = Window.partitionBy("ticker").orderBy("date")
 FLOW_COLUMNS = ["date", "ticker", "duration", "duration_bucket", "net_shares_change",
                 "net_fund_flow", "flow_ma3", "flow_ma5"]
 VIEW_COLUMNS = ["date", "ticker", "name", "asset_class", "target_date", "duration", "duration_bucket",
@@ -27,6 +26,11 @@ VIEW_COLUMNS = ["date", "ticker", "name", "asset_class", "target_date", "duratio
                 "shares_outstanding", "nav", "aum"]
 
 
+def fund_order():
+    """Each fund's rows in date order."""
+    return Window.partitionBy("ticker").orderBy("date")
+
+
 def flow_funds(master: DataFrame) -> DataFrame:
     """Active master rows with a real target date: the funds flows are computed for."""
     return master_scan(master, active_only=True).where(F.col("target_date").isNotNull())
@@ -46,9 +50,9 @@ def previous_observation(joined: DataFrame) -> DataFrame:
     """Adds the previous stored row's date, shares and NAV per fund (NULL on the first row)."""
     return joined.select(
         "*",
-        F.lag("date").over(FUND_ORDER).alias("prev_date"),
-        F.lag("shares_outstanding").over(FUND_ORDER).alias("prev_shares"),
-        F.lag("nav").over(FUND_ORDER).alias("prev_nav"),
+        F.lag("date").over(fund_order()).alias("prev_date"),
+        F.lag("shares_outstanding").over(fund_order()).alias("prev_shares"),
+        F.lag("nav").over(fund_order()).alias("prev_nav"),
     )
 
 
@@ -68,8 +72,8 @@ def flow_moving_averages(flows: DataFrame, rows=(3, 5)) -> DataFrame:
     short, long_ = rows
     return flows.select(
         "*",
-        F.avg("net_fund_flow").over(FUND_ORDER.rowsBetween(-(short - 1), 0)).alias("flow_ma3"),
-        F.avg("net_fund_flow").over(FUND_ORDER.rowsBetween(-(long_ - 1), 0)).alias("flow_ma5"),
+        F.avg("net_fund_flow").over(fund_order().rowsBetween(-(short - 1), 0)).alias("flow_ma3"),
+        F.avg("net_fund_flow").over(fund_order().rowsBetween(-(long_ - 1), 0)).alias("flow_ma5"),
     )
 
 

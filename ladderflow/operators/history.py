@@ -25,10 +25,13 @@ from ladderflow.operators.common import bounded_broadcast, latest_run_per_snapsh
 from ladderflow.operators.universe import discover_universe, listing_snapshot, top_funds_by_aum
 from ladderflow.sources.chart import chart_bars, chart_fetches
 
-_RUN_FUND = Window.partitionBy("run_id", "ticker")
 OBSERVATION_COLUMNS = ["date", "ticker", "shares_outstanding", "nav", "aum"]
 
 
+def _run_fund():
+    return Window.partitionBy("run_id", "ticker")
+
+
 def chart_snapshot_join(bars: DataFrame, listing: DataFrame) -> DataFrame:
     """Bars with the live NAV, implied shares and assets of the same run's listing row."""
     live = listing.select("run_id", "ticker", F.col("nav").alias("live_nav"),
@@ -55,7 +58,7 @@ def rebased_nav(close="close", anchor="anchor", live_nav="live_nav"):
 
 def with_anchor(joined: DataFrame) -> DataFrame:
     """Adds ``anchor`` (per run and fund) and the rebased ``nav`` to every joined bar."""
-    last_close = F.max_by("close", "pos").over(_RUN_FUND)
+    last_close = F.max_by("close", "pos").over(_run_fund())
     return (joined.withColumn("anchor", F.coalesce(_anchor(last_close), F.col("live_nav")))
                   .withColumn("nav", rebased_nav()))
 
@@ -69,8 +72,8 @@ def snapshot_stamp(joined: DataFrame) -> DataFrame:
     after its last bar. Nothing is de-duplicated here.
     """
     x = (with_anchor(joined)
-         .withColumn("max_pos", F.max("pos").over(_RUN_FUND))
-         .withColumn("has_today", F.max((F.col("date") == F.col("as_of")).cast("int")).over(_RUN_FUND)))
+         .withColumn("max_pos", F.max("pos").over(_run_fund()))
+         .withColumn("has_today", F.max((F.col("date") == F.col("as_of")).cast("int")).over(_run_fund())))
     bar = F.struct(F.col("pos"), F.col("date"), F.col("nav"), F.lit("bar").alias("origin"))
     today = F.struct((F.col("max_pos") + 1).alias("pos"), F.col("as_of").alias("date"),
                      F.col("live_nav").alias("nav"), F.lit("today").alias("origin"))

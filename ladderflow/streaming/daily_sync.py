@@ -146,10 +146,20 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
         df.unpersist()
 
 
+def _file_stream(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A Parquet file stream over a landing folder, or over one landed file by its name."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(ddl)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
+    return reader.parquet(path)
+
+
 def landed_stream(spark: SparkSession, listing_path: str, chart_path: str) -> DataFrame:
     """Both landing folders as one stream of tagged rows."""
-    lp = spark.readStream.schema(LISTING_DDL).parquet(listing_path)
-    cp = spark.readStream.schema(CHART_DDL).parquet(chart_path)
+    lp = _file_stream(spark, listing_path, LISTING_DDL)
+    cp = _file_stream(spark, chart_path, CHART_DDL)
     lp = lp.select(F.lit("listing").alias("source"), "run_id", "as_of", "page",
                    F.lit(None).cast("string").alias("ticker"), "landed_at",
                    F.lit(None).cast("int").alias("bar_count"), "payload")
