@@ -146,20 +146,23 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
         df.unpersist()
 
 
-def _file_stream(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+def _file_stream(spark: SparkSession, path: str, ddl: str, max_files: int | None = None) -> DataFrame:
     """A Parquet file stream over a landing folder, or over one landed file by its name."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(ddl)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
     return reader.parquet(path)
 
 
-def landed_stream(spark: SparkSession, listing_path: str, chart_path: str) -> DataFrame:
+def landed_stream(spark: SparkSession, listing_path: str, chart_path: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Both landing folders as one stream of tagged rows."""
-    lp = _file_stream(spark, listing_path, LISTING_DDL)
-    cp = _file_stream(spark, chart_path, CHART_DDL)
+    lp = _file_stream(spark, listing_path, LISTING_DDL, max_files_per_trigger)
+    cp = _file_stream(spark, chart_path, CHART_DDL, max_files_per_trigger)
     lp = lp.select(F.lit("listing").alias("source"), "run_id", "as_of", "page",
                    F.lit(None).cast("string").alias("ticker"), "landed_at",
                    F.lit(None).cast("int").alias("bar_count"), "payload")
@@ -174,7 +177,7 @@ def start_daily_sync(spark: SparkSession, listing_path: str, chart_path: str, st
     """Start the refresh stream and return the running query."""
     store = SyncStore(store_dir)
     initialise(spark, store, master, raw)
-    stream = landed_stream(spark, listing_path, chart_path)
+    stream = landed_stream(spark, listing_path, chart_path, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, store, df, bid, top_n))
               .option("checkpointLocation", store.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -182,8 +185,10 @@ def start_daily_sync(spark: SparkSession, listing_path: str, chart_path: str, st
 
 
 def run_daily_sync(spark: SparkSession, listing_path: str, chart_path: str, store_dir: str,
-                   master: DataFrame, raw: DataFrame, top_n: int | None = 10) -> DataFrame:
+                   master: DataFrame, raw: DataFrame, top_n: int | None = 10,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything landed so far, then return the stored flow table."""
-    query = start_daily_sync(spark, listing_path, chart_path, store_dir, master, raw, top_n)
+    query = start_daily_sync(spark, listing_path, chart_path, store_dir, master, raw, top_n,
+                             max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return read_flows(spark, SyncStore(store_dir).duration_flow_daily)

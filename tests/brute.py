@@ -243,3 +243,32 @@ def flows(observations, targets):
                 return sum(xs) / len(xs) if xs else None
             out.append((d, t, dur, bucket, chg, flow, mean(hist[-3:]), mean(hist[-5:])))
     return out
+
+
+def iso(text):
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def stored_observations(folder):
+    """Stored observations with a real date: {(date, ticker): (shares, nav, aum)}."""
+    out = {}
+    for r in rows(folder, "daily_etf_raw"):
+        d = iso(r["date"])
+        if d is not None:
+            out[(d, r["ticker"])] = (r["shares_outstanding"], r["nav"], r["aum"])
+    return out
+
+
+def flow_targets(master_rows):
+    """{ticker: target date} of active funds with a real target date."""
+    return {t: iso(td) for t, (_, td, _, active) in master_rows.items() if active == 1 and iso(td) is not None}
+
+
+def stored_master(folder):
+    return {r["ticker"]: (r["name"], r["target_date"], r["asset_class"], r["is_active"])
+            for r in rows(folder, "etf_master")}
