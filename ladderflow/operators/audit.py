@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.columns import iso_date
+from ladderflow.operators.common import bounded_broadcast
 from ladderflow.sources.chart import bar_count, chart_rejects, well_formed
 from ladderflow.sources.listing import _ENVELOPE, listing_rejects
 from ladderflow.sources.tables import raw_scan
@@ -122,15 +123,18 @@ def landing_audit(listing_payloads: DataFrame, chart_payloads: DataFrame) -> Dat
 def chart_latest_fetch(chart_payloads: DataFrame) -> DataFrame:
     """Per snapshot date and fund: the last landed history, how often it was fetched, and its bars.
 
-    The pick keeps one payload per key and map partition before the shuffle, and
-    the fetch count runs on key columns only, so a fund fetched all day long
-    never moves its payloads into one task.
+    The pick and the fetch count run on key columns only, so a fund fetched all
+    day long never moves its payloads into one task; only the chosen landings'
+    payloads are then read again and parsed.
     """
-    pick = (chart_payloads.groupBy("as_of", "ticker")
-            .agg(F.max_by(F.struct("run_id", "landed_at", "payload"), F.struct("landed_at", "run_id")).alias("p"))
-            .select("as_of", "ticker", "p.run_id", "p.landed_at", "p.payload"))
-    fetches = (chart_payloads.select("as_of", "ticker", "run_id").groupBy("as_of", "ticker")
-               .agg(F.count_distinct("run_id").alias("fetches")))
-    return (pick.select("as_of", "ticker", "run_id", "landed_at", bar_count().cast("bigint").alias("bars"))
-            .join(fetches, ["as_of", "ticker"])
-            .select("as_of", "ticker", "run_id", "landed_at", "fetches", "bars"))
+    keys = chart_payloads.select("as_of", "ticker", "run_id", "landed_at")
+    pick = (keys.groupBy("as_of", "ticker")
+            .agg(F.max(F.struct("landed_at", "run_id")).alias("k"), F.count_distinct("run_id").alias("fetches"))
+            .select("as_of", "ticker", "k.run_id", "k.landed_at", "fetches"))
+    chosen = bounded_broadcast(pick.select("run_id", "ticker"))
+    bars = (chart_payloads.join(chosen, ["run_id", "ticker"], "left_semi")
+            .select("run_id", "ticker", bar_count().alias("bars"))
+            .groupBy("run_id", "ticker").agg(F.max("bars").cast("bigint").alias("bars")))
+    return (pick.join(bars, ["run_id", "ticker"], "left")
+            .select("as_of", "ticker", "run_id", "landed_at", "fetches",
+                    F.coalesce("bars", F.lit(0).cast("bigint")).alias("bars")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.operators.common import bounded_broadcast, latest_run_per_snapshot
 from ladderflow.operators.universe import discover_universe, listing_snapshot, top_funds_by_aum
-from ladderflow.sources.chart import chart_bars, chart_fetches
+from ladderflow.sources.chart import chart_bars
 
 OBSERVATION_COLUMNS = ["date", "ticker", "shares_outstanding", "nav", "aum"]
 
@@ -93,11 +93,10 @@ def missing_today_rows(stamped: DataFrame) -> DataFrame:
 
 def observation_dedupe(stamped: DataFrame) -> DataFrame:
     """One candidate observation per run, date and fund: the first in payload order."""
-    first = F.min_by(F.struct("shares_outstanding", "nav", "aum"), "pos")
+    first = [F.min_by(c, "pos").alias(c) for c in ("shares_outstanding", "nav", "aum")]
     return (stamped.groupBy("run_id", "ticker", "date")
-            .agg(F.first("as_of").alias("as_of"), first.alias("v"))
-            .select("run_id", "as_of", "date", "ticker",
-                    "v.shares_outstanding", "v.nav", "v.aum"))
+            .agg(F.min("as_of").alias("as_of"), *first)
+            .select("run_id", "as_of", "date", "ticker", "shares_outstanding", "nav", "aum"))
 
 
 def run_bars(chart_payloads: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
@@ -109,7 +108,7 @@ def run_bars(chart_payloads: DataFrame, wanted: DataFrame | None = None) -> Data
     if wanted is not None:
         keys = bounded_broadcast(wanted.select("run_id", "ticker").distinct())
         chart_payloads = chart_payloads.join(keys, ["run_id", "ticker"], "left_semi")
-    return chart_bars(chart_fetches(chart_payloads))
+    return chart_bars(chart_payloads)
 
 
 def snapshot_selection(listing_payloads: DataFrame, top_n: int | None = 10,
@@ -159,8 +158,7 @@ def replay_history(collected: DataFrame, mode: str = "restate") -> DataFrame:
         raise ValueError(f"unknown history mode: {mode}")
     pick = F.max_by if mode == "restate" else F.min_by
     return (collected.groupBy("date", "ticker")
-            .agg(pick(F.struct("shares_outstanding", "nav", "aum"), "as_of").alias("v"))
-            .select("date", "ticker", "v.shares_outstanding", "v.nav", "v.aum"))
+            .agg(*[pick(c, "as_of").alias(c) for c in ("shares_outstanding", "nav", "aum")]))
 
 
 def selected_master(selected: DataFrame) -> DataFrame:

@@ -31,11 +31,6 @@ def well_formed(payload: str = "payload"):
     return parsed.isNotNull() & parsed.getField("_corrupt_record").isNull()
 
 
-def chart_fetches(payloads: DataFrame) -> DataFrame:
-    """One row per fetched history (``run_id``, ``ticker``), copies removed."""
-    return payloads.dropDuplicates(["run_id", "ticker"])
-
-
 def record_reason(data: Column) -> Column:
     """Why a bar record is skipped: short, bad date or bad close; NULL for a good record."""
     fields = F.split(data, r"\|", -1)
@@ -55,38 +50,46 @@ def bar_count(payload: str = "payload") -> Column:
     return F.when(well_formed(payload), good).otherwise(F.lit(0))
 
 
-def chart_records(fetches: DataFrame) -> DataFrame:
-    """Every bar record of every well-formed fetch, with its reject reason (NULL if kept)."""
-    recs = fetches.where(well_formed()).select(
+def chart_records(payloads: DataFrame) -> DataFrame:
+    """Every bar record of every well-formed landed history, with its reject reason (NULL if kept).
+
+    Payloads are parsed where they are read; copies of a landing yield the
+    same records and are removed afterwards on the much smaller record rows.
+    """
+    recs = payloads.where(well_formed()).select(
         "run_id", "as_of", "ticker", F.posexplode(item_data()).alias("pos", "data"))
     fields = F.split("data", r"\|", -1)
-    return recs.select("run_id", "as_of", "ticker", "pos",
+    return recs.select("run_id", "as_of", "ticker", F.col("pos").cast("int").alias("pos"),
                        F.get(fields, 0).alias("date_text"),
                        F.get(fields, 4).alias("close_text"),
                        record_reason(F.col("data")).alias("reason"))
 
 
-def chart_bars(fetches: DataFrame) -> DataFrame:
-    """Accepted bars of already de-duplicated fetches: ``run_id, as_of, ticker, pos, date, close``."""
-    return chart_records(fetches).where(F.col("reason").isNull()).select(
-        "run_id", "as_of", "ticker", F.col("pos").cast("int").alias("pos"),
+def chart_bars(payloads: DataFrame) -> DataFrame:
+    """Accepted bars, copies removed: ``run_id, as_of, ticker, pos, date, close``.
+
+    The rows come out hash-partitioned by (``run_id``, ``ticker``), which the
+    per-history window and the join with the listing reuse.
+    """
+    bars = chart_records(payloads).where(F.col("reason").isNull()).select(
+        "run_id", "as_of", "ticker", "pos",
         compact_date("date_text").alias("date"),
         F.trim("close_text").try_cast("double").alias("close"),
     )
+    return bars.repartition("run_id", "ticker").distinct()
 
 
 def chart_ingest(payloads: DataFrame) -> DataFrame:
     """One dated closing price per accepted bar record, in payload order."""
-    return chart_bars(chart_fetches(payloads))
+    return chart_bars(payloads)
 
 
 def chart_rejects(payloads: DataFrame) -> DataFrame:
-    """Fetches that are not well-formed XML and bar records that were skipped, with the reason."""
-    fetches = chart_fetches(payloads)
-    docs = fetches.where(~well_formed()).select(
+    """Histories that are not well-formed XML and bar records that were skipped, with the reason."""
+    docs = payloads.where(~well_formed()).select(
         F.lit("chart").alias("source"), "run_id", F.lit(None).cast("int").alias("page"), "ticker",
         F.lit(None).cast("int").alias("pos"), F.lit("chart_unparseable").alias("reason"))
-    recs = chart_records(fetches).where(F.col("reason").isNotNull()).select(
+    recs = chart_records(payloads).where(F.col("reason").isNotNull()).select(
         F.lit("chart").alias("source"), "run_id", F.lit(None).cast("int").alias("page"), "ticker",
-        F.col("pos").cast("int").alias("pos"), "reason")
-    return docs.unionByName(recs)
+        "pos", "reason")
+    return docs.unionByName(recs).distinct()

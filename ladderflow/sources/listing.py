@@ -27,9 +27,8 @@ _ITEM = T.StructType([T.StructField(n, T.StringType()) for n in ("itemcode", "it
 
 
 def listing_pages(payloads: DataFrame) -> DataFrame:
-    """One row per landed page, copies removed, with its item list (NULL when unparseable)."""
-    pages = payloads.dropDuplicates(["run_id", "page"])
-    return pages.select(
+    """Every landed page with its item list (NULL when unparseable); copies are not removed here."""
+    return payloads.select(
         "run_id", "as_of", "page", "landed_at",
         F.from_json("payload", _ENVELOPE).getField("result").getField("etfItemList").alias("items"),
     )
@@ -41,33 +40,36 @@ def _item_offsets(pages: DataFrame) -> DataFrame:
     Computed on (run, page, count) rows only, so a run with many pages never
     moves its payloads into one task.
     """
-    counts = pages.select("run_id", "page", F.coalesce(F.size("items"), F.lit(0)).alias("n"))
+    counts = pages.select("run_id", "page", F.coalesce(F.size("items"), F.lit(0)).alias("n")).distinct()
     w = Window.partitionBy("run_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     return counts.select("run_id", "page", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("int").alias("offset"))
 
 
 def listing_items(payloads: DataFrame) -> DataFrame:
-    """Every item of every parseable page, with its run position and reject reason (NULL if kept)."""
+    """Every item of every parseable page, with its run position and reject reason (NULL if kept).
+
+    Pages are parsed where they are read; copies of a page give identical item
+    rows, removed on the item rows partitioned by (``run_id``, ``page``), which
+    the join with the page offsets then reuses.
+    """
     pages = listing_pages(payloads)
-    with_offset = pages.where(F.col("items").isNotNull()).join(_item_offsets(pages), ["run_id", "page"])
-    items = with_offset.select(
-        "run_id", "as_of", "page", "offset",
-        F.posexplode("items").alias("page_pos", "item_text"),
-    )
+    items = pages.where(F.col("items").isNotNull()).select(
+        "run_id", "as_of", "page", F.posexplode("items").alias("page_pos", "item_text"))
     item = F.from_json("item_text", _ITEM)
     parsed = items.select(
-        "run_id", "as_of", "page", "page_pos",
-        (F.col("offset") + F.col("page_pos")).alias("pos"),
+        "run_id", "as_of", "page", F.col("page_pos").cast("int").alias("page_pos"),
         item.getField("itemcode").alias("code"),
         item.getField("itemname").alias("itemname"),
         item.getField("nav").alias("nav_text"),
         item.getField("marketSum").alias("sum_text"),
-    )
+    ).repartition("run_id", "page").distinct()
     bad_number = ((F.col("nav_text").isNotNull() & ~is_number_text("nav_text"))
                   | (F.col("sum_text").isNotNull() & ~is_number_text("sum_text")))
     reason = (F.when(F.col("code").isNull() | (F.col("code") == ""), "item_no_code")
                .when(bad_number, "item_bad_number"))
-    return parsed.withColumn("reason", reason)
+    return (parsed.join(_item_offsets(pages), ["run_id", "page"])
+            .withColumn("pos", F.col("offset") + F.col("page_pos"))
+            .withColumn("reason", reason))
 
 
 def listing_ingest(payloads: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def listing_rejects(payloads: DataFrame) -> DataFrame:
     pages = listing_pages(payloads).where(F.col("items").isNull()).select(
         F.lit("listing").alias("source"), "run_id", "page",
         F.lit(None).cast("string").alias("ticker"), F.lit(None).cast("int").alias("pos"),
-        F.lit("listing_unparseable").alias("reason"))
+        F.lit("listing_unparseable").alias("reason")).distinct()
     items = listing_items(payloads).where(F.col("reason").isNotNull()).select(
         F.lit("listing").alias("source"), "run_id", "page",
         F.when(F.col("code") != "", F.col("code")).alias("ticker"),
