@@ -44,15 +44,16 @@ def _col(c: str | Column) -> Column:
 
 
 def iso_date(text: str | Column) -> Column:
-    """Date from text in exactly ``YYYY-MM-DD`` form with ASCII digits; NULL otherwise."""
+    """Date from text in exactly ``YYYY-MM-DD`` form with ASCII digits; NULL otherwise (such as 2024-02-30)."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), t.try_cast("date"))
 
 
 def compact_date(text: str | Column) -> Column:
-    """Date from text in exactly ``YYYYMMDD`` form; NULL otherwise."""
+    """Date from text in exactly ``YYYYMMDD`` form; NULL otherwise (such as 20240230)."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
+    iso = F.concat_ws("-", F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2))
+    return F.when(t.rlike(r"^[0-9]{8}$"), iso.try_cast("date"))
 
 
 def is_number_text(text: str | Column) -> Column:

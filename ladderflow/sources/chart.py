@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladderflow.functions.columns import compact_date, is_number_text
+from ladderflow.sources.tables import spread_small_input
 
 # The XML reader only needs to confirm that the document is well formed; a
 # document that is not lands in the corrupt-record column.
@@ -31,12 +32,16 @@ def well_formed(payload: str = "payload"):
     return parsed.isNotNull() & parsed.getField("_corrupt_record").isNull()
 
 
+def _reason(n_fields: Column, date: Column, close_text: Column) -> Column:
+    return (F.when(n_fields < 6, "bar_short")
+             .when(date.isNull(), "bar_bad_date")
+             .when(~is_number_text(close_text), "bar_bad_close"))
+
+
 def record_reason(data: Column) -> Column:
     """Why a bar record is skipped: short, bad date or bad close; NULL for a good record."""
     fields = F.split(data, r"\|", -1)
-    return (F.when(F.size(fields) < 6, "bar_short")
-             .when(compact_date(F.get(fields, 0)).isNull(), "bar_bad_date")
-             .when(~is_number_text(F.get(fields, 4)), "bar_bad_close"))
+    return _reason(F.size(fields), compact_date(F.get(fields, 0)), F.get(fields, 4))
 
 
 def item_data(payload: str = "payload") -> Column:
@@ -56,13 +61,14 @@ def chart_records(payloads: DataFrame) -> DataFrame:
     Payloads are parsed where they are read; copies of a landing yield the
     same records and are removed afterwards on the much smaller record rows.
     """
-    recs = payloads.where(well_formed()).select(
+    recs = spread_small_input(payloads).where(well_formed()).select(
         "run_id", "as_of", "ticker", F.posexplode(item_data()).alias("pos", "data"))
     fields = F.split("data", r"\|", -1)
-    return recs.select("run_id", "as_of", "ticker", F.col("pos").cast("int").alias("pos"),
-                       F.get(fields, 0).alias("date_text"),
-                       F.get(fields, 4).alias("close_text"),
-                       record_reason(F.col("data")).alias("reason"))
+    recs = recs.select("run_id", "as_of", "ticker", F.col("pos").cast("int").alias("pos"),
+                       F.size(fields).alias("n_fields"),
+                       compact_date(F.get(fields, 0)).alias("date"),
+                       F.get(fields, 4).alias("close_text"))
+    return recs.withColumn("reason", _reason(F.col("n_fields"), F.col("date"), F.col("close_text")))
 
 
 def chart_bars(payloads: DataFrame) -> DataFrame:
@@ -72,8 +78,7 @@ def chart_bars(payloads: DataFrame) -> DataFrame:
     per-history window and the join with the listing reuse.
     """
     bars = chart_records(payloads).where(F.col("reason").isNull()).select(
-        "run_id", "as_of", "ticker", "pos",
-        compact_date("date_text").alias("date"),
+        "run_id", "as_of", "ticker", "pos", "date",
         F.trim("close_text").try_cast("double").alias("close"),
     )
     return bars.repartition("run_id", "ticker").distinct()
@@ -86,7 +91,7 @@ def chart_ingest(payloads: DataFrame) -> DataFrame:
 
 def chart_rejects(payloads: DataFrame) -> DataFrame:
     """Histories that are not well-formed XML and bar records that were skipped, with the reason."""
-    docs = payloads.where(~well_formed()).select(
+    docs = spread_small_input(payloads).where(~well_formed()).select(
         F.lit("chart").alias("source"), "run_id", F.lit(None).cast("int").alias("page"), "ticker",
         F.lit(None).cast("int").alias("pos"), F.lit("chart_unparseable").alias("reason"))
     recs = chart_records(payloads).where(F.col("reason").isNotNull()).select(

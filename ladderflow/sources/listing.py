@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladderflow.functions.columns import is_number_text
+from ladderflow.sources.tables import spread_small_input
 
 # Every leaf is read as text so that numbers, numeric strings and bad values
 # can be told apart after parsing.
@@ -28,7 +29,7 @@ _ITEM = T.StructType([T.StructField(n, T.StringType()) for n in ("itemcode", "it
 
 def listing_pages(payloads: DataFrame) -> DataFrame:
     """Every landed page with its item list (NULL when unparseable); copies are not removed here."""
-    return payloads.select(
+    return spread_small_input(payloads).select(
         "run_id", "as_of", "page", "landed_at",
         F.from_json("payload", _ENVELOPE).getField("result").getField("etfItemList").alias("items"),
     )
