@@ -12,10 +12,12 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The frame is cached, then counted up to ``max_rows + 1`` rows; beyond the
-    bound it is returned unmarked so the planner falls back to a shuffle join.
+    The frame is first written to the shared checkpoint folder (so it is
+    computed once and survives the loss of an executor), then counted up to
+    ``max_rows + 1`` rows; beyond the bound it is returned unmarked so the
+    planner falls back to a shuffle join.
     """
-    df = df.persist()
+    df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -103,18 +103,16 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
         .parquet(f"{store.rejects}/batch_id={batch_id}")
 
     old_rows = read_or_empty(spark, store.snapshots, SNAPSHOT_DDL).where(F.col("as_of").isin(dates))
-    old_keys = old_rows.select("date", "ticker").persist()
-    old_keys.count()
+    old_keys = old_rows.select("date", "ticker").checkpoint(eager=True)
     listing, selected = snapshot_selection(lp, top_n)
-    selected = selected.persist()
+    selected = selected.checkpoint(eager=True)
     rows = collected_rows(lp, cp, top_n, selection=(listing, selected))
     _overwrite(spark, rows.select(*[c.split()[0] for c in SNAPSHOT_DDL.split(", ")]), store.snapshots, "as_of")
     _overwrite(spark, selected.select("as_of", "ticker", "name", "target_date", "asset_class"),
                store.selections, "as_of")
-    selected.unpersist()
 
     new_keys = spark.read.parquet(store.snapshots).where(F.col("as_of").isin(dates)).select("date", "ticker")
-    keys = old_keys.unionByName(new_keys).distinct().persist()
+    keys = old_keys.unionByName(new_keys).distinct().checkpoint(eager=True)
     months = [r[0] for r in keys.select(_month_text("date")).distinct().collect()]
 
     # Master: base rows overridden by every selected fund's latest description.
@@ -139,11 +137,9 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
     merged = base.join(replayed.select("date", "ticker"), ["date", "ticker"], "left_anti").unionByName(replayed)
     _overwrite(spark, merged.withColumn("month", F.substring("date", 1, 7)), store.daily_etf_raw, "month")
 
-    touched = keys.select("ticker").unionByName(changed).distinct().persist()
+    touched = keys.select("ticker").unionByName(changed).distinct().checkpoint(eager=True)
     observations = read_observations(spark, store.daily_etf_raw).join(touched, "ticker", "left_semi")
     replace_fund_flows(spark, store.duration_flow_daily, process_flows(observations, master), touched)
-    for df in (touched, keys, old_keys):
-        df.unpersist()
 
 
 def _file_stream(spark: SparkSession, path: str, ddl: str, max_files: int | None = None) -> DataFrame:
