@@ -50,7 +50,7 @@ def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
         return spark.createDataFrame([], ddl)
-    return spark.read.parquet(path)
+    return spark.read.schema(ddl).parquet(path)
 
 
 def master_scan(master: DataFrame, active_only: bool = True) -> DataFrame:

@@ -57,6 +57,7 @@ class SyncStore:
 
 
 def _landed(spark: SparkSession, store: SyncStore, source: str, dates: list) -> DataFrame:
+    """Everything landed for some snapshot dates; the folder layout prunes to those dates."""
     rows = read_or_empty(spark, store.landed, LANDED_DDL + ", batch_id bigint")
     rows = rows.where((F.col("source") == source) & F.col("as_of").isin(dates))
     if source == "listing":
@@ -91,16 +92,20 @@ def _month_text(date_col):
 def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_id: int,
                 top_n: int | None = 10) -> None:
     """Process one micro-batch of landed rows (see the module description)."""
-    landed_part = f"{store.landed}/batch_id={batch_id}"
-    batch.write.mode("overwrite").parquet(landed_part)
+    # Landed rows are kept by source, snapshot date and batch; a replayed batch
+    # overwrites exactly its own partitions.
+    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source", "as_of", "batch_id").parquet(store.landed))
     # Snapshot dates touched by the batch; bounded by the calendar span it covers.
-    dates = [r[0] for r in spark.read.parquet(landed_part).select("as_of").distinct().collect()]
+    dates = [r[0] for r in batch.select("as_of").distinct().collect()]
     if not dates:
         return
     lp = _landed(spark, store, "listing", dates)
     cp = _landed(spark, store, "chart", dates)
-    payload_rejects(lp, cp).withColumn("as_of_batch", F.lit(batch_id)).write.mode("overwrite") \
-        .parquet(f"{store.rejects}/batch_id={batch_id}")
+    (payload_rejects(lp, cp).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(store.rejects))
 
     old_rows = read_or_empty(spark, store.snapshots, SNAPSHOT_DDL).where(F.col("as_of").isin(dates))
     old_keys = old_rows.select("date", "ticker").checkpoint(eager=True)
