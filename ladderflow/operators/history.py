@@ -167,3 +167,22 @@ def selected_master(selected: DataFrame) -> DataFrame:
     return (selected.groupBy("ticker").agg(latest.alias("v"))
             .select("ticker", "v.name", F.date_format("v.target_date", "yyyy-MM-dd").alias("target_date"),
                     "v.asset_class", F.lit(1).cast("bigint").alias("is_active")))
+
+
+def restate_drift(collected: DataFrame) -> DataFrame:
+    """Per date and fund, how the latest snapshot's values differ from the first report.
+
+    ``collected`` are the snapshots' rows (``collected_rows``). The collector
+    back-stamps live share counts on earlier dates; this measures by how much,
+    using one hash aggregate over (date, ticker).
+    """
+    first = {c: F.min_by(c, "as_of") for c in ("shares_outstanding", "nav")}
+    last = {c: F.max_by(c, "as_of") for c in ("shares_outstanding", "nav")}
+    return (collected.groupBy("date", "ticker")
+            .agg(F.count(F.lit(1)).alias("snapshots"), F.min("as_of").alias("first_as_of"),
+                 F.max("as_of").alias("last_as_of"),
+                 first["shares_outstanding"].alias("first_shares"), last["shares_outstanding"].alias("last_shares"),
+                 first["nav"].alias("first_nav"), last["nav"].alias("last_nav"))
+            .select("date", "ticker", "snapshots", "first_as_of", "last_as_of", "first_shares", "last_shares",
+                    (F.col("last_shares") - F.col("first_shares")).alias("shares_drift"),
+                    "first_nav", "last_nav", (F.col("last_nav") - F.col("first_nav")).alias("nav_drift")))

@@ -95,3 +95,25 @@ def universe_history(universe: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("snapshots"), latest.alias("v"))
             .select("ticker", "first_as_of", "last_as_of", "snapshots",
                     "v.name", "v.target_date", "v.asset_class"))
+
+
+def selection_turnover(selected: DataFrame) -> DataFrame:
+    """Funds entering or leaving the selection from one snapshot date to the next.
+
+    ``selected`` holds the ranked selection of each snapshot date
+    (``top_funds_by_aum``). Each date is compared with the previous snapshot
+    date that has a selection; on the first date every fund enters. The
+    date-to-previous-date map has one row per snapshot date, so its ordered
+    window is bounded by the calendar.
+    """
+    dates = selected.select("as_of").distinct()
+    prev = dates.select("as_of", F.lag("as_of").over(Window.orderBy("as_of")).alias("prev_as_of"))
+    now = selected.select("as_of", "ticker", "name", "aum", "rank")
+    entered = (now.join(prev, "as_of")
+               .join(now.select(F.col("as_of").alias("prev_as_of"), "ticker"), ["prev_as_of", "ticker"], "left_anti")
+               .select("as_of", "prev_as_of", "ticker", F.lit("entered").alias("change"), "name", "aum", "rank"))
+    left = (now.withColumnRenamed("as_of", "prev_as_of")
+            .join(prev.where(F.col("prev_as_of").isNotNull()), "prev_as_of")
+            .join(now.select("as_of", "ticker"), ["as_of", "ticker"], "left_anti")
+            .select("as_of", "prev_as_of", "ticker", F.lit("left").alias("change"), "name", "aum", "rank"))
+    return entered.unionByName(left)

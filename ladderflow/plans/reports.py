@@ -207,6 +207,23 @@ def top_bucket(rows: DataFrame) -> DataFrame:
                     F.coalesce(F.col("b.flow_eok"), F.lit(0.0)).alias("flow_eok")))
 
 
+def bucket_migration(frame: DataFrame) -> DataFrame:
+    """Assets moving between duration buckets as funds age across bucket edges, per date.
+
+    ``frame`` is the per-observation flow frame (``flows.flow_frame``). A fund
+    whose bucket differs from its previous stored row's bucket moves its assets
+    of that day from the old bucket to the new one. The previous bucket comes
+    from the same fund-ordered window as the flows, so no extra shuffle is added
+    before the per-date aggregate.
+    """
+    from ladderflow.operators.flows import fund_order
+    moved = (frame.withColumn("from_bucket", F.lag("duration_bucket").over(fund_order()))
+             .where(F.col("from_bucket") != F.col("duration_bucket")))
+    return (moved.groupBy("date", "from_bucket", F.col("duration_bucket").alias("to_bucket"))
+            .agg(F.count(F.lit(1)).alias("funds"), F.coalesce(F.sum("aum"), F.lit(0)).cast("bigint").alias("aum"))
+            .select("date", "from_bucket", "to_bucket", "funds", "aum", in_eok("aum").alias("aum_eok")))
+
+
 def bucket_series(rows: DataFrame, labels=BUCKET_LABELS) -> DataFrame:
     """Daily bucket flows numbered by the fixed bucket order (buckets without rows are absent)."""
     return bucket_daily_flow(rows).select(bucket_series_no("duration_bucket", labels).alias("series"),

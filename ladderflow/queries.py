@@ -233,6 +233,10 @@ def fund_report(spark, folder):
     return reports.fund_report(_view(spark, folder))["summary"]
 
 
+def bucket_migration(spark, folder):
+    return reports.bucket_migration(_frame(spark, folder))
+
+
 def bucket_report(spark, folder):
     return reports.bucket_report(_view(spark, folder))["daily"]
 
@@ -363,6 +367,15 @@ def history_preserve(spark, folder):
     return history.replay_history(history.collected_rows(*_payloads(spark, folder), 10), "preserve")
 
 
+def restate_drift(spark, folder):
+    return history.restate_drift(history.collected_rows(*_payloads(spark, folder), 10))
+
+
+def selection_turnover(spark, folder):
+    lp = _t(spark, folder, "listing_payloads")
+    return universe.selection_turnover(universe.top_funds_by_aum(universe.snapshot_universe(lp), 10))
+
+
 # --------------------------------------------------------------------- jobs ----
 
 def full_rebuild(spark, folder):

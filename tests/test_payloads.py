@@ -147,3 +147,39 @@ def test_landing_audit(spark, parsed, tables):
                         sum(1 for r in distinct.values() if r["landed_at"].date() > as_of),
                         len({r["run_id"] for r in lst}), sum(1 for k in distinct if k in bad)))
     assert_same_rows(queries.landing_audit(spark, folder(tables)).collect(), exp, "landing_audit")
+
+
+@pytest.mark.parametrize("tables", SETS)
+def test_restate_drift(spark, tables):
+    snaps, _ = brute.snapshot_rows(folder(tables), 10)
+    per = defaultdict(list)
+    for as_of, rows in snaps.items():
+        for key, v in rows.items():
+            per[key].append((as_of, v))
+    exp = []
+    for (d, t), lst in per.items():
+        lst.sort(key=lambda x: x[0])
+        (a0, f), (a1, l_) = lst[0], lst[-1]
+        nav_drift = None if f[1] is None or l_[1] is None else l_[1] - f[1]
+        exp.append((d, t, len(lst), a0, a1, f[0], l_[0], l_[0] - f[0], f[1], l_[1], nav_drift))
+    assert_same_rows(queries.restate_drift(spark, folder(tables)).collect(), exp, "restate_drift")
+
+
+@pytest.mark.parametrize("tables", SETS)
+def test_selection_turnover(spark, tables):
+    expected = {(r.as_of, r.rank): r for r in queries.top_funds_by_aum(spark, folder(tables)).collect()}
+    by_date = defaultdict(dict)
+    for (as_of, rank), r in expected.items():
+        by_date[as_of][r.ticker] = r
+    dates = sorted(by_date)
+    exp = []
+    for i, d in enumerate(dates):
+        prev = dates[i - 1] if i else None
+        before = by_date[prev] if prev else {}
+        for t, r in by_date[d].items():
+            if t not in before:
+                exp.append((d, prev, t, "entered", r.name, r.aum, r.rank))
+        for t, r in before.items():
+            if t not in by_date[d]:
+                exp.append((d, prev, t, "left", r.name, r.aum, r.rank))
+    assert_same_rows(queries.selection_turnover(spark, folder(tables)).collect(), exp, "selection_turnover")
