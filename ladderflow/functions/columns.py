@@ -62,6 +62,26 @@ def is_number_text(text: str | Column) -> Column:
     return t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
 
+_EPOCH = "1970-01-01 00:00:00"
+_RUN_SPAN = "100000000000000000000"   # 10^20 > every shifted 64-bit run id
+_RUN_SHIFT = "9223372036854775808"    # 2^63 makes every 64-bit run id non-negative
+
+
+def landing_order(landed_at: str | Column, run_id: str | Column) -> Column:
+    """A decimal ordering landings by time, then by run id.
+
+    ``max_by(x, landing_order(...))`` picks the last landing (ties: the larger
+    run id). Packing both into one fixed-width decimal lets Spark pick it with a
+    hash aggregate instead of sorting every row as a struct ordering would.
+    Wall-clock times without a zone are compared as they are.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"),
+                              _col(landed_at).cast("timestamp_ntz"))
+    dec = "decimal(38,0)"
+    return (micros.cast(dec) * F.lit(_RUN_SPAN).cast(dec)
+            + (_col(run_id).cast(dec) + F.lit(_RUN_SHIFT).cast(dec)))
+
+
 def residual_duration(date: str | Column, target_date: str | Column,
                       day_count: float = DAY_COUNT) -> Column:
     """Years from ``date`` to ``target_date``, rounded to 4 places and floored at 0."""

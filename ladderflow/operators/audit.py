@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.functions.columns import iso_date
+from ladderflow.functions.columns import iso_date, landing_order
 from ladderflow.operators.common import bounded_broadcast
 from ladderflow.sources.chart import bar_count, chart_rejects, well_formed
 from ladderflow.sources.listing import _ENVELOPE, listing_rejects
@@ -128,9 +128,10 @@ def chart_latest_fetch(chart_payloads: DataFrame) -> DataFrame:
     payloads are then read again and parsed.
     """
     keys = chart_payloads.select("as_of", "ticker", "run_id", "landed_at")
+    order = landing_order("landed_at", "run_id")
     pick = (keys.groupBy("as_of", "ticker")
-            .agg(F.max(F.struct("landed_at", "run_id")).alias("k"), F.count_distinct("run_id").alias("fetches"))
-            .select("as_of", "ticker", "k.run_id", "k.landed_at", "fetches"))
+            .agg(F.max_by("run_id", order).alias("run_id"), F.max_by("landed_at", order).alias("landed_at"),
+                 F.count_distinct("run_id").alias("fetches")))
     chosen = bounded_broadcast(pick.select("run_id", "ticker"))
     bars = (chart_payloads.join(chosen, ["run_id", "ticker"], "left_semi")
             .select("run_id", "ticker", bar_count().alias("bars"))

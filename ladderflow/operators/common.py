@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderflow.functions.columns import landing_order
+
 # Largest number of rows a join side may have to be shipped whole to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -25,4 +27,4 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 def latest_run_per_snapshot(payloads: DataFrame) -> DataFrame:
     """Per ``as_of``, the run of the row that landed last (ties: the larger ``run_id``)."""
     return (payloads.groupBy("as_of")
-            .agg(F.max(F.struct("landed_at", "run_id")).getField("run_id").alias("run_id")))
+            .agg(F.max_by("run_id", landing_order("landed_at", "run_id")).alias("run_id")))
