@@ -100,14 +100,16 @@ def observation_dedupe(stamped: DataFrame) -> DataFrame:
 
 
 def run_bars(chart_payloads: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """Accepted bars of the landed histories, optionally only of ``wanted`` (run_id, ticker) pairs.
+    """Accepted bars of the landed histories, optionally only of ``wanted`` runs or (run, fund) pairs.
 
-    Restricting happens before the histories are shuffled, behind a size check
-    of the wanted pairs.
+    ``wanted`` holds ``run_id`` and, optionally, ``ticker``. Restricting happens
+    before the histories are parsed and shuffled, behind a size check of the
+    wanted keys; histories of monitor runs, which land no listing, drop here.
     """
     if wanted is not None:
-        keys = bounded_broadcast(wanted.select("run_id", "ticker").distinct())
-        chart_payloads = chart_payloads.join(keys, ["run_id", "ticker"], "left_semi")
+        cols = ["run_id", "ticker"] if "ticker" in wanted.columns else ["run_id"]
+        keys = bounded_broadcast(wanted.select(*cols).distinct())
+        chart_payloads = chart_payloads.join(keys, cols, "left_semi")
     return chart_bars(chart_payloads)
 
 
@@ -121,8 +123,11 @@ def snapshot_selection(listing_payloads: DataFrame, top_n: int | None = 10,
     """
     if as_of is not None:
         listing_payloads = listing_payloads.where(F.col("as_of") == F.lit(as_of).cast("date"))
-    runs = latest_run_per_snapshot(listing_payloads)
-    listing = listing_snapshot(listing_payloads).join(runs, ["as_of", "run_id"], "left_semi")
+    # One chosen run per snapshot date: a set bounded by the calendar, checked
+    # before it is broadcast. Pages of other runs are never parsed.
+    runs = bounded_broadcast(latest_run_per_snapshot(listing_payloads))
+    chosen = listing_payloads.join(runs, ["as_of", "run_id"], "left_semi")
+    listing = listing_snapshot(chosen)
     selected = top_funds_by_aum(discover_universe(listing), top_n)
     return listing, selected
 

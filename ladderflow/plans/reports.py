@@ -37,6 +37,16 @@ def _flow_sum(col: str = "net_fund_flow") -> Column:
     return F.coalesce(F.sum(col), F.lit(0.0))
 
 
+def ordered_history(df: DataFrame, by: str = "date") -> DataFrame:
+    """The view in date, ticker order (``by="date"``) or each fund's history in order (``by="fund"``).
+
+    Ordering is applied once, at the output; the global sort range-partitions
+    the rows instead of gathering them.
+    """
+    keys = ["date", "ticker"] if by == "date" else ["ticker", "date"]
+    return df.orderBy(*keys)
+
+
 def report_rows(view: DataFrame, start=None, end=None, asset_class: str | None = None) -> DataFrame:
     """View rows with ``start <= date <= end`` (no date filter unless both are given) and the class."""
     s, e = _as_date(start), _as_date(end)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderflow.functions.columns import asset_class
 from ladderflow.operators import audit, flows, history, universe
 from ladderflow.operators.store import read_master, upsert_observations, write_master, write_observations
 from ladderflow.plans import jobs, reports
@@ -233,6 +234,10 @@ def fund_report(spark, folder):
     return reports.fund_report(_view(spark, folder))["summary"]
 
 
+def ordered_history(spark, folder):
+    return reports.ordered_history(_view(spark, folder))
+
+
 def bucket_migration(spark, folder):
     return reports.bucket_migration(_frame(spark, folder))
 
@@ -270,7 +275,6 @@ def target_date_extract(spark, folder):
 
 
 def asset_class_rules(spark, folder):
-    from ladderflow.functions.columns import asset_class
     names = _listing(spark, folder).select("name").distinct()
     return names.select("name", asset_class("name").alias("asset_class"))
 
@@ -312,7 +316,7 @@ def _joined_all_runs(spark, folder, discovered_only: bool):
     lst = universe.listing_snapshot(lp)
     if discovered_only:
         lst = lst.join(universe.discover_universe(lst).select("run_id", "ticker"), ["run_id", "ticker"], "left_semi")
-    bars = history.run_bars(cp, lst if discovered_only else None)
+    bars = history.run_bars(cp, lp.select("run_id"))
     return history.chart_snapshot_join(bars, lst)
 
 

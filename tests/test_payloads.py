@@ -183,3 +183,47 @@ def test_selection_turnover(spark, tables):
             if t not in by_date[d]:
                 exp.append((d, prev, t, "left", r.name, r.aum, r.rank))
     assert_same_rows(queries.selection_turnover(spark, folder(tables)).collect(), exp, "selection_turnover")
+
+
+def _per_run(parsed_set, discovered_only):
+    dedup = parsed_set["dedup"]
+    keep = {(u["run_id"], u["ticker"]) for u in brute.discover(dedup)} if discovered_only else set(dedup)
+    out = {}
+    for (run, ticker), (as_of, good) in parsed_set["bars"].items():
+        if (run, ticker) in dedup and (run, ticker) in keep and good:
+            out[(run, ticker)] = (as_of, good, dedup[(run, ticker)])
+    return out
+
+
+@pytest.mark.parametrize("tables", SETS)
+def test_per_run_steps(spark, parsed, tables):
+    f, p = folder(tables), parsed(tables)
+    joined, anchors, rebased = [], [], []
+    for (run, t), (as_of, good, live) in _per_run(p, False).items():
+        last = max(good)[2]
+        anchor = last if last > 0 else live["nav"]
+        anchors.append((run, t, last, anchor))
+        for pos, d, c in good:
+            joined.append((run, t, pos, d, c, live["nav"], live["shares_outstanding"], live["aum"]))
+            rebased.append((run, t, pos, d, None if anchor == 0 else c / anchor * live["nav"]))
+    assert_same_rows(queries.chart_snapshot_join(spark, f).collect(), joined, "chart_snapshot_join")
+    assert_same_rows(queries.latest_close_anchor(spark, f).collect(), anchors, "latest_close_anchor")
+    assert_same_rows(queries.nav_rebase(spark, f).collect(), rebased, "nav_rebase")
+
+    stamped, today, first = [], [], {}
+    for (run, t), (as_of, good, live) in _per_run(p, True).items():
+        last = max(good)[2]
+        anchor = last if last > 0 else live["nav"]
+        rows = [(run, t, pos, d, live["shares_outstanding"], None if anchor == 0 else c / anchor * live["nav"],
+                 live["aum"], "bar") for pos, d, c in good]
+        if all(d != as_of for _, d, _ in good):
+            extra = (run, t, max(g[0] for g in good) + 1, as_of, live["shares_outstanding"], live["nav"],
+                     live["aum"], "today")
+            rows.append(extra)
+            today.append((run, t, as_of, extra[4], extra[5], extra[6]))
+        stamped.extend(rows)
+        for r in sorted(rows, key=lambda r: r[2]):
+            first.setdefault((run, r[3], t), (run, r[3], t, r[4], r[5], r[6]))
+    assert_same_rows(queries.snapshot_stamp(spark, f).collect(), stamped, "snapshot_stamp")
+    assert_same_rows(queries.missing_today_rows(spark, f).collect(), today, "missing_today_rows")
+    assert_same_rows(queries.observation_dedupe(spark, f).collect(), first.values(), "observation_dedupe")
