@@ -99,16 +99,18 @@ def observation_dedupe(stamped: DataFrame) -> DataFrame:
             .select("run_id", "as_of", "date", "ticker", "shares_outstanding", "nav", "aum"))
 
 
-def run_bars(chart_payloads: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def run_bars(chart_payloads: DataFrame, wanted: DataFrame | None = None, bounded: bool = False) -> DataFrame:
     """Accepted bars of the landed histories, optionally only of ``wanted`` runs or (run, fund) pairs.
 
     ``wanted`` holds ``run_id`` and, optionally, ``ticker``. Restricting happens
     before the histories are parsed and shuffled, behind a size check of the
-    wanted keys; histories of monitor runs, which land no listing, drop here.
+    wanted keys (skipped when the caller knows a bound, ``bounded``); histories
+    of monitor runs, which land no listing, drop here.
     """
     if wanted is not None:
         cols = ["run_id", "ticker"] if "ticker" in wanted.columns else ["run_id"]
-        keys = bounded_broadcast(wanted.select(*cols).distinct())
+        keys = wanted.select(*cols).distinct()
+        keys = F.broadcast(keys) if bounded else bounded_broadcast(keys)
         chart_payloads = chart_payloads.join(keys, cols, "left_semi")
     return chart_bars(chart_payloads)
 
@@ -123,9 +125,9 @@ def snapshot_selection(listing_payloads: DataFrame, top_n: int | None = 10,
     """
     if as_of is not None:
         listing_payloads = listing_payloads.where(F.col("as_of") == F.lit(as_of).cast("date"))
-    # One chosen run per snapshot date: a set bounded by the calendar, checked
-    # before it is broadcast. Pages of other runs are never parsed.
-    runs = bounded_broadcast(latest_run_per_snapshot(listing_payloads))
+    # One chosen run per snapshot date: at most one row per calendar day of
+    # landings, so it is broadcast as it is. Pages of other runs are never parsed.
+    runs = F.broadcast(latest_run_per_snapshot(listing_payloads))
     chosen = listing_payloads.join(runs, ["as_of", "run_id"], "left_semi")
     listing = listing_snapshot(chosen)
     selected = top_funds_by_aum(discover_universe(listing), top_n)
@@ -141,7 +143,8 @@ def collected_rows(listing_payloads: DataFrame, chart_payloads: DataFrame, top_n
     listing, selected = selection if selection is not None else snapshot_selection(listing_payloads, top_n, as_of)
     if as_of is not None:
         chart_payloads = chart_payloads.where(F.col("as_of") == F.lit(as_of).cast("date"))
-    bars = run_bars(chart_payloads, selected)
+    # With top_n the selection holds at most top_n funds per snapshot date.
+    bars = run_bars(chart_payloads, selected, bounded=top_n is not None)
     wanted = listing.join(selected.select("run_id", "ticker"), ["run_id", "ticker"], "left_semi")
     stamped = snapshot_stamp(chart_snapshot_join(bars, wanted))
     return observation_dedupe(stamped)
