@@ -116,12 +116,13 @@ def run_bars(chart_payloads: DataFrame, wanted: DataFrame | None = None, bounded
 
 
 def snapshot_selection(listing_payloads: DataFrame, top_n: int | None = 10,
-                       as_of=None) -> tuple[DataFrame, DataFrame]:
-    """The listing rows and the selected funds of each snapshot's chosen run.
+                       as_of=None) -> DataFrame:
+    """The selected funds of each snapshot's chosen run, with their live listing values.
 
-    Returns ``(listing, selected)``: listing rows (run, ticker) of the chosen
-    runs, and the ``top_n`` largest discovered funds per ``as_of`` with their
-    rank (all discovered funds when ``top_n`` is None).
+    Per ``as_of`` the chosen run is the one that landed last; its discovered
+    funds are ranked by assets and the ``top_n`` largest kept (all when None).
+    Rows carry ``run_id, as_of, ticker, name, target_date, asset_class, aum,
+    pos, nav, shares_outstanding, rank``.
     """
     if as_of is not None:
         listing_payloads = listing_payloads.where(F.col("as_of") == F.lit(as_of).cast("date"))
@@ -129,24 +130,24 @@ def snapshot_selection(listing_payloads: DataFrame, top_n: int | None = 10,
     # landings, so it is broadcast as it is. Pages of other runs are never parsed.
     runs = F.broadcast(latest_run_per_snapshot(listing_payloads))
     chosen = listing_payloads.join(runs, ["as_of", "run_id"], "left_semi")
-    listing = listing_snapshot(chosen)
-    selected = top_funds_by_aum(discover_universe(listing), top_n)
-    return listing, selected
+    return top_funds_by_aum(discover_universe(listing_snapshot(chosen), keep_live=True), top_n)
 
 
 def collected_rows(listing_payloads: DataFrame, chart_payloads: DataFrame, top_n: int | None = 10,
-                   as_of=None, selection: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                   as_of=None, selected: DataFrame | None = None) -> DataFrame:
     """Observations each snapshot's collector run builds: ``as_of`` plus observation columns.
 
-    ``selection`` may pass a ``snapshot_selection`` result computed once for several uses.
+    ``selected`` may pass a ``snapshot_selection`` result computed once for
+    several uses; otherwise it is computed and cut into the shared checkpoint
+    folder, since both the history filter and the live values read it.
     """
-    listing, selected = selection if selection is not None else snapshot_selection(listing_payloads, top_n, as_of)
+    if selected is None:
+        selected = snapshot_selection(listing_payloads, top_n, as_of).checkpoint(eager=True)
     if as_of is not None:
         chart_payloads = chart_payloads.where(F.col("as_of") == F.lit(as_of).cast("date"))
     # With top_n the selection holds at most top_n funds per snapshot date.
     bars = run_bars(chart_payloads, selected, bounded=top_n is not None)
-    wanted = listing.join(selected.select("run_id", "ticker"), ["run_id", "ticker"], "left_semi")
-    stamped = snapshot_stamp(chart_snapshot_join(bars, wanted))
+    stamped = snapshot_stamp(chart_snapshot_join(bars, selected))
     return observation_dedupe(stamped)
 
 

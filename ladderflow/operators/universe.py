@@ -58,13 +58,17 @@ def target_date_extract(names: DataFrame) -> DataFrame:
     return names.select("name", target_text().alias("target_text"), iso_date(target_text()).alias("target_date"))
 
 
-def discover_universe(listing: DataFrame) -> DataFrame:
-    """Maturity funds of each run with a real target date, class, assets and list position."""
+def discover_universe(listing: DataFrame, keep_live: bool = False) -> DataFrame:
+    """Maturity funds of each run with a real target date, class, assets and list position.
+
+    With ``keep_live`` the listing's NAV and implied share count are kept too.
+    """
+    live = ["nav", "shares_outstanding"] if keep_live else []
     return (maturity_filter(listing)
             .withColumn("target_date", iso_date(target_text()))
             .where(F.col("target_date").isNotNull())
             .select("run_id", "as_of", "ticker", "name", "target_date",
-                    asset_class("name").alias("asset_class"), "aum", "pos"))
+                    asset_class("name").alias("asset_class"), "aum", "pos", *live))
 
 
 def snapshot_universe(listing_payloads: DataFrame, listing: DataFrame | None = None) -> DataFrame:

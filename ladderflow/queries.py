@@ -353,8 +353,9 @@ def collect_snapshot(spark, folder):
     lp, cp = _payloads(spark, folder)
     as_of = lp.agg(F.max("as_of")).first()[0]
     store = scratch_dir(spark, "collect")
-    rows = history.collect_snapshot(lp, cp, as_of, 10).checkpoint(eager=True)
-    _, selected = history.snapshot_selection(lp, 10, as_of)
+    selected = history.snapshot_selection(lp, 10, as_of).checkpoint(eager=True)
+    rows = history.collected_rows(lp, cp, 10, as_of, selected).select(*history.OBSERVATION_COLUMNS) \
+        .checkpoint(eager=True)
     if selected.limit(1).count():
         audit.payload_rejects(lp.where(F.col("as_of") == as_of), cp.where(F.col("as_of") == as_of)) \
             .write.parquet(jobs.store_path(store, jobs.REJECTS))

@@ -109,9 +109,8 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
 
     old_rows = read_or_empty(spark, store.snapshots, SNAPSHOT_DDL).where(F.col("as_of").isin(dates))
     old_keys = old_rows.select("date", "ticker").checkpoint(eager=True)
-    listing, selected = snapshot_selection(lp, top_n)
-    selected = selected.checkpoint(eager=True)
-    rows = collected_rows(lp, cp, top_n, selection=(listing, selected))
+    selected = snapshot_selection(lp, top_n).checkpoint(eager=True)
+    rows = collected_rows(lp, cp, top_n, selected=selected)
     _overwrite(spark, rows.select(*[c.split()[0] for c in SNAPSHOT_DDL.split(", ")]), store.snapshots, "as_of")
     _overwrite(spark, selected.select("as_of", "ticker", "name", "target_date", "asset_class"),
                store.selections, "as_of")
