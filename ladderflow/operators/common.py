@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.columns import landing_order
+from ladderflow.session import cut
 
 # Largest number of rows a join side may have to be shipped whole to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -19,7 +20,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     ``max_rows + 1`` rows; beyond the bound it is returned unmarked so the
     planner falls back to a shuffle join.
     """
-    df = df.checkpoint(eager=True)
+    df = cut(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.operators.common import bounded_broadcast, latest_run_per_snapshot
 from ladderflow.operators.universe import discover_universe, listing_snapshot, top_funds_by_aum
+from ladderflow.session import cut
 from ladderflow.sources.chart import chart_bars
 
 OBSERVATION_COLUMNS = ["date", "ticker", "shares_outstanding", "nav", "aum"]
@@ -142,7 +143,7 @@ def collected_rows(listing_payloads: DataFrame, chart_payloads: DataFrame, top_n
     folder, since both the history filter and the live values read it.
     """
     if selected is None:
-        selected = snapshot_selection(listing_payloads, top_n, as_of).checkpoint(eager=True)
+        selected = cut(snapshot_selection(listing_payloads, top_n, as_of))
     if as_of is not None:
         chart_payloads = chart_payloads.where(F.col("as_of") == F.lit(as_of).cast("date"))
     # With top_n the selection holds at most top_n funds per snapshot date.

@@ -16,7 +16,7 @@ from ladderflow.functions.columns import asset_class
 from ladderflow.operators import audit, flows, history, universe
 from ladderflow.operators.store import read_master, upsert_observations, write_master, write_observations
 from ladderflow.plans import jobs, reports
-from ladderflow.session import scratch_dir
+from ladderflow.session import cut, scratch_dir
 from ladderflow.sources import chart, listing, tables
 
 # The default fund and class of the single-fund and single-class reports.
@@ -353,9 +353,8 @@ def collect_snapshot(spark, folder):
     lp, cp = _payloads(spark, folder)
     as_of = lp.agg(F.max("as_of")).first()[0]
     store = scratch_dir(spark, "collect")
-    selected = history.snapshot_selection(lp, 10, as_of).checkpoint(eager=True)
-    rows = history.collected_rows(lp, cp, 10, as_of, selected).select(*history.OBSERVATION_COLUMNS) \
-        .checkpoint(eager=True)
+    selected = cut(history.snapshot_selection(lp, 10, as_of))
+    rows = cut(history.collected_rows(lp, cp, 10, as_of, selected).select(*history.OBSERVATION_COLUMNS))
     if selected.limit(1).count():
         audit.payload_rejects(lp.where(F.col("as_of") == as_of), cp.where(F.col("as_of") == as_of)) \
             .write.parquet(jobs.store_path(store, jobs.REJECTS))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans
 # joins and coalesces small shuffle partitions at run time, and splits
@@ -33,16 +34,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Staged tables and lineage cuts go there so that any executor can read
-    them after another one is lost.
+    them after another one is lost. When the setting is missing, a session
+    running in local mode gets a new folder of its own; a cluster session
+    must name a shared folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for staged tables")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="ladderflow-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def cut(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/ladderflow-{label}-{uuid.uuid4().hex}"

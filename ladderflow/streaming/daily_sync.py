@@ -32,7 +32,7 @@ from ladderflow.operators.store import (
     merge_master, read_flows, read_master, read_observations, replace_fund_flows, write_flows,
     write_master, write_observations,
 )
-from ladderflow.session import scratch_dir
+from ladderflow.session import cut, scratch_dir
 from ladderflow.sources.tables import read_or_empty
 
 LANDED_DDL = ("source string, run_id bigint, as_of date, page int, ticker string, "
@@ -108,15 +108,15 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
      .partitionBy("batch_id").parquet(store.rejects))
 
     old_rows = read_or_empty(spark, store.snapshots, SNAPSHOT_DDL).where(F.col("as_of").isin(dates))
-    old_keys = old_rows.select("date", "ticker").checkpoint(eager=True)
-    selected = snapshot_selection(lp, top_n).checkpoint(eager=True)
+    old_keys = cut(old_rows.select("date", "ticker"))
+    selected = cut(snapshot_selection(lp, top_n))
     rows = collected_rows(lp, cp, top_n, selected=selected)
     _overwrite(spark, rows.select(*[c.split()[0] for c in SNAPSHOT_DDL.split(", ")]), store.snapshots, "as_of")
     _overwrite(spark, selected.select("as_of", "ticker", "name", "target_date", "asset_class"),
                store.selections, "as_of")
 
     new_keys = spark.read.parquet(store.snapshots).where(F.col("as_of").isin(dates)).select("date", "ticker")
-    keys = old_keys.unionByName(new_keys).distinct().checkpoint(eager=True)
+    keys = cut(old_keys.unionByName(new_keys).distinct())
     months = [r[0] for r in keys.select(_month_text("date")).distinct().collect()]
 
     # Master: base rows overridden by every selected fund's latest description.
@@ -141,7 +141,7 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
     merged = base.join(replayed.select("date", "ticker"), ["date", "ticker"], "left_anti").unionByName(replayed)
     _overwrite(spark, merged.withColumn("month", F.substring("date", 1, 7)), store.daily_etf_raw, "month")
 
-    touched = keys.select("ticker").unionByName(changed).distinct().checkpoint(eager=True)
+    touched = cut(keys.select("ticker").unionByName(changed).distinct())
     observations = read_observations(spark, store.daily_etf_raw).join(touched, "ticker", "left_semi")
     replace_fund_flows(spark, store.duration_flow_daily, process_flows(observations, master), touched)
 
