@@ -81,11 +81,15 @@ def snapshot_universe(listing_payloads: DataFrame, listing: DataFrame | None = N
 def top_funds_by_aum(universe: DataFrame, n: int | None = 10) -> DataFrame:
     """Per ``as_of``, funds ranked by assets (descending, ties by list position); the first ``n``.
 
-    ``universe`` holds one run per ``as_of`` (see ``snapshot_universe``).
+    ``universe`` holds one run per ``as_of`` (see ``snapshot_universe``). The
+    per-date limit is applied inside each task before the shuffle. With ``n``
+    None every fund is kept and no rank is computed (``rank`` is NULL), so no
+    date's whole listing has to be ordered in one task.
     """
+    if n is None:
+        return universe.withColumn("rank", F.lit(None).cast("int"))
     w = Window.partitionBy("as_of").orderBy(F.desc("aum"), F.asc("pos"))
-    ranked = universe.withColumn("rank", F.row_number().over(w))
-    return ranked if n is None else ranked.where(F.col("rank") <= n)
+    return universe.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
 def universe_history(universe: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ladderflow.functions.columns import (
     BUCKET_LABELS, bucket_series_no, flow_direction, in_eok, money_text,
 )
+from ladderflow.operators.common import row_positions
 
 RECENT_DATES = 5
 LOOKBACK_DAYS = 20
@@ -145,14 +146,9 @@ def _sort_order(sort: str) -> list[Column]:
 
 
 def summary_ranking(rows: DataFrame, sort: str = "aum_desc") -> DataFrame:
-    """Fund summary numbered by the chosen order (NULLs last; ties broken by ticker).
-
-    The numbering is one ordered pass over the funds of the latest date, whose
-    number is bounded by the listed market, not by the history.
-    """
-    summary = ticker_summary(rows)
-    pos = F.row_number().over(Window.orderBy(*_sort_order(sort))).cast("int")
-    return summary.select(pos.alias("position"), "ticker", "aum", "target_date")
+    """Fund summary numbered by the chosen order (NULLs last; ties broken by ticker)."""
+    ranked = row_positions(ticker_summary(rows), _sort_order(sort), "position")
+    return ranked.select("position", "ticker", "aum", "target_date")
 
 
 def summary_projection(rows: DataFrame) -> DataFrame:
@@ -330,10 +326,9 @@ def fund_report(view: DataFrame, start=None, end=None, asset_class: str | None =
         rng = default_date_range(view)
         start, end = rng.select("start_date").scalar(), rng.select("end_date").scalar()
     rows = report_rows(view, start, end, asset_class)
-    summary = ticker_summary(rows)
-    rank = F.row_number().over(Window.orderBy(*_sort_order(sort))).cast("int")
+    summary = row_positions(ticker_summary(rows), _sort_order(sort), "rank")
     table = summary.select(
-        rank.alias("rank"), "name", "ticker", "target_date", "duration", "aum", "shares_outstanding",
+        "rank", "name", "ticker", "target_date", "duration", "aum", "shares_outstanding",
         in_eok("net_fund_flow_latest").alias("flow_latest_eok"),
         in_eok("net_fund_flow_total").alias("flow_total_eok"))
     latest = latest_date(rows)

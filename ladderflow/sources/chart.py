@@ -74,14 +74,14 @@ def chart_records(payloads: DataFrame) -> DataFrame:
 def chart_bars(payloads: DataFrame) -> DataFrame:
     """Accepted bars, copies removed: ``run_id, as_of, ticker, pos, date, close``.
 
-    The rows come out hash-partitioned by (``run_id``, ``ticker``), which the
-    per-history window and the join with the listing reuse.
+    Copies are removed by a hash aggregate that first combines them inside each
+    scan task, so even a landing copied many times never lands in one task.
     """
     bars = chart_records(payloads).where(F.col("reason").isNull()).select(
         "run_id", "as_of", "ticker", "pos", "date",
         F.trim("close_text").try_cast("double").alias("close"),
     )
-    return bars.repartition("run_id", "ticker").distinct()
+    return bars.distinct()
 
 
 def chart_ingest(payloads: DataFrame) -> DataFrame:

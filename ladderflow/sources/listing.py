@@ -35,23 +35,38 @@ def listing_pages(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _item_offsets(pages: DataFrame) -> DataFrame:
+# Pages per block of the two-level running count of items.
+PAGE_BLOCK = 4096
+
+
+def _item_offsets(pages: DataFrame, block: int = PAGE_BLOCK) -> DataFrame:
     """Number of items on the run's earlier parseable pages, per page.
 
-    Computed on (run, page, count) rows only, so a run with many pages never
-    moves its payloads into one task.
+    A running sum in two levels on (run, page, count) rows: within blocks of
+    ``block`` consecutive page numbers, and over the per-block totals of a run.
+    No task holds more than one block of pages or one run's block totals, and
+    payloads never move.
     """
-    counts = pages.select("run_id", "page", F.coalesce(F.size("items"), F.lit(0)).alias("n")).distinct()
-    w = Window.partitionBy("run_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select("run_id", "page", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("int").alias("offset"))
+    counts = (pages.select("run_id", "page", F.coalesce(F.size("items"), F.lit(0)).alias("n")).distinct()
+              .withColumn("block", F.floor(F.col("page") / block)))
+    before = Window.unboundedPreceding
+    in_block = Window.partitionBy("run_id", "block").orderBy("page").rowsBetween(before, -1)
+    totals = counts.groupBy("run_id", "block").agg(F.sum("n").alias("block_n"))
+    block_offset = totals.select(
+        "run_id", "block",
+        F.coalesce(F.sum("block_n").over(Window.partitionBy("run_id").orderBy("block").rowsBetween(before, -1)),
+                   F.lit(0)).alias("block_offset"))
+    return (counts.withColumn("in_block", F.coalesce(F.sum("n").over(in_block), F.lit(0)))
+            .join(block_offset, ["run_id", "block"])
+            .select("run_id", "page", (F.col("block_offset") + F.col("in_block")).cast("int").alias("offset")))
 
 
 def listing_items(payloads: DataFrame) -> DataFrame:
     """Every item of every parseable page, with its run position and reject reason (NULL if kept).
 
     Pages are parsed where they are read; copies of a page give identical item
-    rows, removed on the item rows partitioned by (``run_id``, ``page``), which
-    the join with the page offsets then reuses.
+    rows, removed with a hash aggregate that combines copies inside each scan
+    task before anything moves.
     """
     pages = listing_pages(payloads)
     items = pages.where(F.col("items").isNotNull()).select(
@@ -63,7 +78,7 @@ def listing_items(payloads: DataFrame) -> DataFrame:
         item.getField("itemname").alias("itemname"),
         item.getField("nav").alias("nav_text"),
         item.getField("marketSum").alias("sum_text"),
-    ).repartition("run_id", "page").distinct()
+    ).distinct()
     bad_number = ((F.col("nav_text").isNotNull() & ~is_number_text("nav_text"))
                   | (F.col("sum_text").isNotNull() & ~is_number_text("sum_text")))
     reason = (F.when(F.col("code").isNull() | (F.col("code") == ""), "item_no_code")

@@ -238,3 +238,25 @@ def test_malformed_chart_payloads(spark):
     rej = sorted((r.ticker, r.pos if r.pos is not None else -1, r.reason) for r in chart.chart_rejects(cp).collect())
     assert rej == [("C00001", 1, "bar_bad_date"), ("C00001", 2, "bar_bad_date"), ("C00001", 3, "bar_short"),
                    ("C00002", -1, "chart_unparseable"), ("C00003", -1, "chart_unparseable")]
+
+
+def test_row_positions_across_partitions(spark):
+    from ladderflow.operators.common import row_positions
+    rows = [(f"T{i:05d}", None if i % 7 == 0 else (i * 37) % 50) for i in range(500)]
+    df = spark.createDataFrame(rows, "ticker string, aum bigint").repartition(8)
+    got = row_positions(df, [F.desc_nulls_last("aum"), F.asc("ticker")], "position").collect()
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert sorted((r.position, r.ticker) for r in got) == [(i + 1, t) for i, (t, _) in enumerate(expected)]
+
+
+def test_item_offsets_in_blocks(spark):
+    from ladderflow.sources.listing import _item_offsets
+    # Made-up page item counts of two runs, with a gap in page numbers.
+    pages = [(1, p, ["x"] * (p % 4)) for p in range(1, 12)] + [(2, p, ["x"] * 2) for p in (1, 5, 9)]
+    df = spark.createDataFrame(pages, "run_id bigint, page int, items array<string>")
+    got = {(r.run_id, r.page): r.offset for r in _item_offsets(df, block=3).collect()}
+    expected, run_total = {}, {}
+    for run, page, items in sorted(pages):
+        expected[(run, page)] = run_total.get(run, 0)
+        run_total[run] = run_total.get(run, 0) + len(items)
+    assert got == expected
