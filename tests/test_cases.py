@@ -32,6 +32,7 @@ def chart_payload(records):
 
 
 def test_flow_and_moving_averages(spark):
+    # Made-up observations of one fund, worked out by hand.
     raw = spark.createDataFrame([
         ("2024-01-02", "A00001", 1000, 100.0, 100000), ("2024-01-03", "A00001", 1030, 101.0, 104030),
         ("2024-01-04", "A00001", 1030, 105.0, 108150), ("2024-01-08", "A00001", 1010, None, 0),
@@ -48,6 +49,7 @@ def test_flow_and_moving_averages(spark):
 
 
 def test_price_move_alone_gives_zero_flow_and_changes_sum(spark):
+    # Made-up observations: NAV moves every day, shares move on a pattern.
     rows = [(f"2024-02-{d:02d}", "B00001", 5000 + (d % 3) * 10, 100.0 + d, 1) for d in range(1, 28)]
     raw = spark.createDataFrame(rows, RAW_DDL)
     master = spark.createDataFrame([("B00001", "X 27-01 국고채", "2027-01-15", "국고채", 1)], MASTER_DDL)
@@ -91,6 +93,7 @@ def test_discovery_rules(spark, name, target, cls):
 
 
 def test_listing_ingest_rules(spark):
+    # Made-up listing items and pages, including a page cut off mid-text.
     items = [
         {"itemcode": "000001", "itemname": "FUND 26-12 회사채", "nav": 10250.5, "marketSum": 1200},
         {"itemcode": "000002", "itemname": "FUND 27-01 회사채", "nav": 0, "marketSum": 10},
@@ -133,6 +136,7 @@ def _bar(day, close):
 
 
 def test_rebase_anchor_today_row_and_first_bar_kept(spark):
+    # Made-up funds and price histories covering each rebase and today-row rule.
     as_of = D(2024, 3, 8)
     funds = [("F00001", "F 26-12 회사채", 200.0, 1), ("F00002", "F 26-11 회사채", 200.0, 1),
              ("F00003", "F 26-10 회사채", 0.0, 1), ("F00004", "F 26-09 회사채", 200.0, 1),
@@ -189,6 +193,7 @@ def test_weekend_runs_restate_false_flows(spark):
 
 
 def test_report_quirks(spark):
+    # Made-up view rows of two funds in two buckets.
     e = 1e8
     view = spark.createDataFrame([
         (D(2024, 1, 1), "A", "Fund A", "회사채", D(2024, 3, 1), 0.2, "0.5Y 이하", 1, 1 * e, 0.0, 0.0, 10, 1.0, 5),
@@ -227,6 +232,7 @@ def test_formatting(spark):
 
 
 def test_malformed_chart_payloads(spark):
+    # Made-up histories, deliberately cut off or replaced by an error page.
     good = chart_payload([_bar(D(2024, 1, 2), 10), "2024010|1|1|1|1|1", "20240230|1|1|1|1|1", "20240103|1|1|1|1"])
     cp = spark.createDataFrame([
         (1, D(2024, 1, 3), "C00001", dt.datetime(2024, 1, 3), 30, good),
@@ -242,6 +248,7 @@ def test_malformed_chart_payloads(spark):
 
 def test_row_positions_across_partitions(spark):
     from ladderflow.operators.common import row_positions
+    # Made-up funds with repeated and missing assets.
     rows = [(f"T{i:05d}", None if i % 7 == 0 else (i * 37) % 50) for i in range(500)]
     df = spark.createDataFrame(rows, "ticker string, aum bigint").repartition(8)
     got = row_positions(df, [F.desc_nulls_last("aum"), F.asc("ticker")], "position").collect()
