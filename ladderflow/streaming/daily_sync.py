@@ -103,7 +103,13 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
         return
     lp = _landed(spark, store, "listing", dates)
     cp = _landed(spark, store, "chart", dates)
-    (payload_rejects(lp, cp).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    # Quarantine what this batch landed; earlier batches quarantined their own rows.
+    mine = spark.read.schema(LANDED_DDL + ", batch_id bigint").parquet(store.landed) \
+        .where(F.col("as_of").isin(dates) & (F.col("batch_id") == batch_id))
+    batch_lp = mine.where(F.col("source") == "listing").select("run_id", "as_of", "page", "landed_at", "payload")
+    batch_cp = mine.where(F.col("source") == "chart").select("run_id", "as_of", "ticker", "landed_at",
+                                                              "bar_count", "payload")
+    (payload_rejects(batch_lp, batch_cp).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.rejects))
 
