@@ -33,10 +33,17 @@ def _run_fund():
     return Window.partitionBy("run_id", "ticker")
 
 
-def chart_snapshot_join(bars: DataFrame, listing: DataFrame) -> DataFrame:
-    """Bars with the live NAV, implied shares and assets of the same run's listing row."""
+def chart_snapshot_join(bars: DataFrame, listing: DataFrame, bounded: bool = False) -> DataFrame:
+    """Bars with the live NAV, implied shares and assets of the same run's listing row.
+
+    The listing has one row per run and fund, a bar per day of history for
+    each, so it is the side shipped to the bars: broadcast after a size check
+    (skipped when the caller knows a bound, ``bounded``), else a shuffle join.
+    The bars then keep their own spread instead of following the listing's.
+    """
     live = listing.select("run_id", "ticker", F.col("nav").alias("live_nav"),
                           F.col("shares_outstanding").alias("live_shares"), F.col("aum").alias("live_aum"))
+    live = F.broadcast(live) if bounded else bounded_broadcast(live)
     return bars.join(live, ["run_id", "ticker"])
 
 
@@ -148,7 +155,7 @@ def collected_rows(listing_payloads: DataFrame, chart_payloads: DataFrame, top_n
         chart_payloads = chart_payloads.where(F.col("as_of") == F.lit(as_of).cast("date"))
     # With top_n the selection holds at most top_n funds per snapshot date.
     bars = run_bars(chart_payloads, selected, bounded=top_n is not None)
-    stamped = snapshot_stamp(chart_snapshot_join(bars, selected))
+    stamped = snapshot_stamp(chart_snapshot_join(bars, selected, bounded=top_n is not None))
     return observation_dedupe(stamped)
 
 

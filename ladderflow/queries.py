@@ -315,7 +315,8 @@ def _joined_all_runs(spark, folder, discovered_only: bool):
     lp, cp = _payloads(spark, folder)
     lst = universe.listing_snapshot(lp)
     if discovered_only:
-        lst = lst.join(universe.discover_universe(lst).select("run_id", "ticker"), ["run_id", "ticker"], "left_semi")
+        # Discovery is a row filter on the listing, so it needs no join back to it.
+        lst = universe.discover_universe(lst, keep_live=True)
     bars = history.run_bars(cp, lp.select("run_id"))
     return history.chart_snapshot_join(bars, lst)
 
