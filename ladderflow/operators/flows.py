@@ -106,3 +106,44 @@ def combined_view(observations: DataFrame, master: DataFrame) -> DataFrame:
     stage instead of being joined back in a second shuffle.
     """
     return flow_frame(observations, master).select(*VIEW_COLUMNS)
+
+
+ATTRIBUTION_COLUMNS = ["ticker", "name", "asset_class", "first_date", "last_date", "rows",
+                       "opening_value", "closing_value", "value_change", "net_flow", "market_move", "unexplained"]
+
+
+def flow_attribution(observations: DataFrame, master: DataFrame, start=None, end=None) -> DataFrame:
+    """Per fund, the change in position value over a period split into net flow and market move.
+
+    A stored row is worth shares x NAV. From one row to the next,
+    ``s1*n1 - s0*n0 = (s1 - s0)*n0 + s1*(n1 - n0)``: the first term is the
+    row's net flow (share change at the previous NAV), the second the market
+    move on the shares held. Summed over the fund's rows with
+    ``start <= date <= end`` (all rows unless both are given) they add up to
+    the change from the opening value (the previous stored row's, or the first
+    row's when the fund starts inside the period) to the last row's value;
+    ``unexplained`` is what rows with a missing NAV or share count leave over.
+
+    The previous row is found before the period filter, so the first row of
+    the period still compares with the row before it. The aggregate groups on
+    the fund, the key of the flows' window, so it adds no shuffle.
+    """
+    rows = net_fund_flow(previous_observation(raw_master_join(observations, master)))
+    if start is not None and end is not None:
+        rows = rows.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    has_prev = F.col("prev_shares").isNotNull() & F.col("prev_nav").isNotNull()
+    value = F.col("shares_outstanding") * F.col("nav")
+    opening = F.when(has_prev, F.col("prev_shares") * F.col("prev_nav")).otherwise(value)
+    market = F.when(has_prev, F.col("shares_outstanding") * (F.col("nav") - F.col("prev_nav")))
+    totals = rows.groupBy("ticker").agg(
+        F.max("name").alias("name"), F.max("asset_class").alias("asset_class"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min_by(opening, "date").alias("opening_value"), F.max_by(value, "date").alias("closing_value"),
+        F.sum("net_fund_flow").alias("net_flow"),
+        F.coalesce(F.sum(market), F.lit(0.0)).alias("market_move"))
+    change = F.col("closing_value") - F.col("opening_value")
+    return totals.select(
+        "ticker", "name", "asset_class", "first_date", "last_date", "rows", "opening_value", "closing_value",
+        change.alias("value_change"), "net_flow", "market_move",
+        (change - F.col("net_flow") - F.col("market_move")).alias("unexplained"))

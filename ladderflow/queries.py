@@ -146,6 +146,11 @@ def ticker_period_flow(spark, folder):
     return reports.ticker_period_flow(_view(spark, folder))
 
 
+def fund_flow_attribution(spark, folder):
+    """Per fund, its whole stored history's change in value as net flow plus market move."""
+    return flows.flow_attribution(*_stored(spark, folder))
+
+
 def ticker_summary(spark, folder):
     return reports.ticker_summary(_view(spark, folder))
 

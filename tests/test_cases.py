@@ -267,3 +267,29 @@ def test_item_offsets_in_blocks(spark):
         expected[(run, page)] = run_total.get(run, 0)
         run_total[run] = run_total.get(run, 0) + len(items)
     assert got == expected
+
+
+def test_flow_attribution_adds_up(spark):
+    # Made-up observations: fund A has a missing NAV in the middle, fund B a single row.
+    raw = spark.createDataFrame([
+        ("2024-03-04", "A00001", 1000, 100.0, 1), ("2024-03-05", "A00001", 1100, 102.0, 1),
+        ("2024-03-06", "A00001", 1050, 101.0, 1), ("2024-03-07", "A00001", 1050, None, 1),
+        ("2024-03-08", "A00001", 1200, 103.0, 1), ("2024-03-05", "B00001", 500, 10.0, 1),
+    ], RAW_DDL)
+    master = spark.createDataFrame([("A00001", "A 26-12 회사채", "2026-12-15", "회사채", 1),
+                                    ("B00001", "B 27-06 국고채", "2027-06-15", "국고채", 1)], MASTER_DDL)
+    cols = ["ticker", "first_date", "last_date", "rows", "opening_value", "closing_value",
+            "value_change", "net_flow", "market_move", "unexplained"]
+    # Whole history of A: flows 100*100, -50*102, 0 (NAV unknown on 03-07), then 0 (previous NAV
+    # unknown); market moves 1100*2, 1050*-1; 03-07 and 03-08 leave 123600 - 106050 unexplained.
+    whole = flows.flow_attribution(raw, master).select(*cols).collect()
+    assert_same_rows(whole, [
+        ("A00001", D(2024, 3, 4), D(2024, 3, 8), 5, 100000.0, 123600.0, 23600.0, 4900.0, 1150.0, 17550.0),
+        ("B00001", D(2024, 3, 5), D(2024, 3, 5), 1, 5000.0, 5000.0, 0.0, 0.0, 0.0, 0.0),
+    ], "whole history")
+    # From 03-05 to 03-06 the opening value is the 03-04 row's; the parts add up exactly.
+    part = flows.flow_attribution(raw, master, "2024-03-05", "2024-03-06").select(*cols).collect()
+    assert_same_rows(part, [
+        ("A00001", D(2024, 3, 5), D(2024, 3, 6), 2, 100000.0, 106050.0, 6050.0, 4900.0, 1150.0, 0.0),
+        ("B00001", D(2024, 3, 5), D(2024, 3, 5), 1, 5000.0, 5000.0, 0.0, 0.0, 0.0, 0.0),
+    ], "period")
