@@ -38,6 +38,13 @@ def test_flows_shuffle_once_on_fund(spark):
     assert windows and all(re.search(r"\], \[ticker#\d+\], \[date#", w) for w in windows)
 
 
+def test_attribution_reuses_the_flow_shuffle(spark):
+    f = folder("sf0.01")
+    df = flows.flow_attribution(read_table(spark, f, "daily_etf_raw"), read_table(spark, f, "etf_master"))
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan_text(df))
+    assert len(shuffles) == 1 and shuffles[0].startswith("ticker")
+
+
 def test_fund_filter_reaches_the_scan(spark):
     f = folder("sf0.01")
     view = flows.combined_view(read_table(spark, f, "daily_etf_raw"), read_table(spark, f, "etf_master"))
