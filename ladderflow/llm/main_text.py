@@ -43,7 +43,7 @@ NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # "has-sidebar" says what a container holds, not what it is.
 ABOUT = frozenset(("has", "with", "no", "without"))
 SPACE = re.compile(r"\s+")
-# Weight of the tie between neighbouring blocks of one parent; it falls with their distance in the tree.
+# Weight of the tie between neighbouring blocks of one parent; it falls with the square of their distance in the tree.
 TIE = 2.0
 
 
@@ -231,7 +231,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     blocks = page.blocks
-    edges = [(i, i + 1, TIE / (1 + _distance(a.parent, b.parent) // 2)) for i, (a, b) in enumerate(zip(blocks, blocks[1:]))]
+    edges = [(i, i + 1, 4 * TIE / max(2, _distance(a.parent, b.parent)) ** 2) for i, (a, b) in enumerate(zip(blocks, blocks[1:]))]
     last: dict[int, int] = {}
     for i, block in enumerate(blocks):  # the next block under the same grandparent, over what lies between
         above = id(block.parent.parent or block.parent)

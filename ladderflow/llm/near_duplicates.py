@@ -236,5 +236,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .select("digest", F.coalesce("root", "node").alias("root")))
     return (signed.drop("signature").join(classes, "digest", "left")
             .select("doc_id", F.col("n").cast("long").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.coalesce("root", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+                    F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
+                    .otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -3,7 +3,8 @@
 Strict patterns find e-mail addresses, IPv4 addresses, payment cards and phone
 numbers. Looser patterns propose further candidates (spelled-out addresses,
 local phone numbers, mistyped cards). Three labelers vote on every candidate:
-its strict form, a gazetteer of endings and prefixes, and cue words before it.
+its strict form (which has no vote on the spelled-out ones), a gazetteer of
+endings and prefixes, and cue words before it.
 Expectation-maximisation estimates how reliable each labeler is without any
 labelled data, and a classifier trained on the resulting probabilities decides
 which loose candidates are added. Strict findings always stay.
@@ -48,7 +49,7 @@ GAZETTEER = {
     "phone": r"^(\+[1-9]|\(?[2-9])",
 }
 CUES = {
-    "email": r"(?i)(e-?mail|mailto|contact|write to|correo|courriel)\W*$",
+    "email": r"(?i)((e-?)?mail|mailto|contact|write to|correo|courriel)\W*$",
     "ip": r"(?i)(\bip|address|host|server|adresse|direcci.n)\W*$",
     "card": r"(?i)(card|visa|mastercard|amex|credit|karte|carte|tarjeta)\W*(no|number|nr)?\W*$",
     "phone": r"(?i)(phone|tel|call|mobile|cell|fax|telefon|t.l.phone|tel.fono)\W*(no|number|nr)?\W*$",
@@ -56,6 +57,9 @@ CUES = {
 # Probability from which a loose candidate is added.
 ACCEPTED = 0.9
 ROUNDS = 12
+# What is believed of a labeler before any data: how often it votes yes on real and on other candidates,
+# and how many candidates that belief weighs.
+BELIEF, BELIEF_WEIGHT = (0.8, 0.2), 10
 
 _SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
@@ -103,17 +107,17 @@ def _loose(text: Column, kind: str) -> Column:
     return F.when(text.rlike(LOOSE[kind]), _located(text, LOOSE[kind])).otherwise(F.array().cast(_SPAN))
 
 
-def _votes(spans: str | Column, kind: str, strict: bool) -> Column:
+def _votes(spans: str | Column, kind: str, strict: Column) -> Column:
     """Spans with their three votes and their shape, by which the classifier tells them apart."""
     return F.transform(spans, lambda span: _voted(span, kind, strict))
 
 
-def _voted(span: Column, kind: str, strict: bool) -> Column:
+def _voted(span: Column, kind: str, strict: Column) -> Column:
     value = span["value"]
     shape = F.concat(F.when(value.contains(" "), "s").otherwise(""), F.when(value.rlike("[.-]"), "p").otherwise(""),
                      F.when(value.rlike(r"[(\[]"), "b").otherwise(""))
     return F.struct(F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
-                    F.lit(int(strict)).alias("strict"), value.rlike(GAZETTEER[kind]).cast("int").alias("listed"),
+                    strict.cast("int").alias("strict"), value.rlike(GAZETTEER[kind]).cast("int").alias("listed"),
                     span["before"].rlike(CUES[kind]).cast("int").alias("cued"), shape.alias("shape"))
 
 
@@ -127,18 +131,20 @@ def fit(candidates: DataFrame) -> DataFrame:
     of_kind, of_shape = Window.partitionBy("kind"), Window.partitionBy("kind", "shape")
     n, p = F.col("n"), F.col("p")
     votes = (candidates.groupBy("kind", *labelers, "shape").agg(F.count("start").alias("n"))
-             .withColumn("p", 0.1 + 0.8 * (F.col("strict") + F.col("listed") + F.col("cued")) / 3))
+             .withColumn("p", 0.1 + 0.8 * F.coalesce(F.col("strict"), (F.col("listed") + F.col("cued")) / 2)))
 
-    def bernoulli(vote: str, weight: Column) -> Column:
-        chance = (F.sum(weight * F.col(vote)).over(of_kind) + 1) / (F.sum(weight).over(of_kind) + 2)
-        return F.when(F.col(vote) == 1, chance).otherwise(1 - chance)
+    def bernoulli(vote: str, weight: Column, belief: float) -> Column:
+        voters = F.coalesce(F.sum(F.when(F.col(vote).isNotNull(), weight)).over(of_kind), F.lit(0))
+        chance = (F.coalesce(F.sum(weight * F.col(vote)).over(of_kind), F.lit(0)) + BELIEF_WEIGHT * belief) / (voters + BELIEF_WEIGHT)
+        return F.when(F.col(vote).isNull(), 1.0).when(F.col(vote) == 1, chance).otherwise(1 - chance)
 
     def posterior(yes: list[Column], no: list[Column]) -> Column:
         a, b = reduce(Column.__mul__, yes), reduce(Column.__mul__, no)
         return a / (a + b)
 
     prior = (F.sum(n * p).over(of_kind) + 1) / (F.sum(n).over(of_kind) + 2)
-    evidence = [prior, *(bernoulli(v, n * p) for v in labelers)], [1 - prior, *(bernoulli(v, n * (1 - p)) for v in labelers)]
+    evidence = ([prior, *(bernoulli(v, n * p, BELIEF[0]) for v in labelers)],
+                [1 - prior, *(bernoulli(v, n * (1 - p), BELIEF[1]) for v in labelers)])
     for _ in range(ROUNDS):
         votes = votes.withColumn("p", posterior(*evidence))
     shaped = [(F.sum(w).over(of_shape) + 1) / (F.sum(w).over(of_kind) + 8) for w in (n * p, n * (1 - p))]
@@ -161,13 +167,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                        for k in KINDS])
 
     found = stored(found.select(
-        "doc_id", F.concat(*[_votes(k, k, True) for k in KINDS]).alias("base"),
-        F.concat(*[_votes(F.filter(f"loose_{k}", free), k, False) for k in LOOSE]).alias("loose")),
+        "doc_id", F.concat(*[_votes(k, k, F.lit(1)) for k in KINDS]).alias("base"),
+        F.concat(*[_votes(F.filter(f"loose_{k}", free), k, F.lit(0 if k == "card" else None)) for k in LOOSE]).alias("loose")),
         "candidates")
     candidates = found.select(F.explode(F.concat("base", "loose")).alias("s")).select("s.*")
     key = ("kind", "listed", "cued", "shape")
     # At most a few dozen vote patterns, however many documents there are.
-    added = [row.key for row in fit(candidates).where((F.col("strict") == 0) & (F.col("probability") >= ACCEPTED))
+    added = [row.key for row in fit(candidates).where((F.coalesce("strict", F.lit(0)) == 0) & (F.col("probability") >= ACCEPTED))
              .select(F.concat_ws("|", *key).alias("key")).collect()]
 
     def listed(spans: Column) -> Column:

@@ -31,7 +31,7 @@ LEAST_DOCUMENTS = 4
 
 
 def features(word: str) -> list[str]:
-    """A word (marked by a final space) and its stems."""
+    """A word, marked by a final space, and its stems."""
     return [word + " ", *(word[:n] for n in STEMS if len(word) >= n)]
 
 
@@ -130,7 +130,7 @@ def score_text(text: str | None, model: dict[str, float]) -> tuple[float, list[d
     for sentence in SENTENCE.finditer(lower):
         found = {}
         for word in TOKEN.findall(sentence[0]):
-            for f in (word + " ", word[:4], word[:5], word[:6]):
+            for f in features(word):
                 weight = known(f)
                 if weight is not None:
                     found[f] = weight
