@@ -8,9 +8,9 @@ two sets of similarity s agree in each coordinate with probability s. Every
 2. Two signatures that agree in at least ``m`` of ``K`` coordinates share a token
    among the ``K - m + 1`` rarest of either, so only those are posted (prefix) and
    tokens of a single class are skipped.
-3. Per token, classes are paired with the smallest one only; a class keeps the
-   partner it collides with most. That joins large groups of copies at a cost
-   linear in their size.
+3. Per token, classes outside the largest group so far are paired with one picked
+   member of it; each keeps the partner it collides with most. A few such rounds
+   join large groups of copies at a cost linear in their size.
 4. Tokens whose classes are all joined are skipped; in the others, each class
    outside the token's largest group is paired with every class of other groups.
 5. Pairs with enough equal coordinates are confirmed on their full shingle sets.
@@ -34,6 +34,8 @@ from ladderflow.llm.tables import stored
 from ladderflow.session import cut
 
 COORDINATES = 48
+# Most rounds in which classes are paired with one member of a large group, before all that is left is compared.
+TURNS = 5
 # Chance that a pair at exactly the wanted similarity has too few equal coordinates.
 MISS = 1e-5
 
@@ -153,6 +155,13 @@ def groups(links: DataFrame) -> DataFrame:
     return labels if labels is not None else links.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0)
 
 
+def _joined(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Groups after further links."""
+    if labels is None:
+        return groups(links)
+    return groups(labels.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
+
+
 def _postings(sets: DataFrame, matches: int) -> DataFrame:
     """(node, n, token): the rarest tokens of each set that it shares with others, as many as the prefix holds."""
     tokens = sets.select("node", "n", F.posexplode("signature").alias("at", "value")).select(
@@ -170,28 +179,33 @@ def _close_in_size(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _first_partners(postings: DataFrame, percent: int) -> DataFrame:
-    """(a, b): each class with the smallest class of its tokens that it collides with most."""
-    first = postings.groupBy("token").agg(F.min("node").alias("b"))
-    sizes = postings.select(F.col("node").alias("b"), F.col("n").alias("b_n")).distinct()
-    return (postings.join(first, "token").where("node <> b")
-            .groupBy(F.col("node").alias("a"), "n", "b").agg(F.count("token").alias("collisions"))
-            .join(sizes, "b").where(_close_in_size("n", "b_n", percent))
-            .groupBy("a").agg(F.max(F.struct("collisions", (-F.col("b")).alias("b"))).alias("best"))
-            .select("a", (-F.col("best.b")).alias("b")))
-
-
-def _other_partners(postings: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """(a, b): the pairs of classes under a common token that are not in the same group yet."""
-    placed = (postings.join(labels, "node", "left")
-              .select("token", "node", "n", F.coalesce("root", "node").alias("root")))
-    mixed = placed.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
-    placed = cut(placed.join(mixed.select("token"), "token"))
-    largest = (placed.groupBy("token", "root").agg(F.count("node").alias("members"))
-               .groupBy("token").agg(F.max_by("root", "members").alias("largest")))
-    outside = (placed.join(largest, "token").where("root <> largest")
-               .select("token", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("root").alias("a_root"), "largest"))
-    return (outside.join(placed, "token")
+def _mixed(postings: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The postings under tokens with classes of several groups, with their group (root) and the token's largest group."""
+    if labels is None:
+        placed = postings.withColumn("root", F.col("node"))
+    else:
+        placed = postings.join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = placed.groupBy("token", "root").agg(F.count("node").alias("members"))
+    largest = (members.groupBy("token").agg(F.max(F.struct("members", (-F.col("root")).alias("root"))).alias("largest"),
+                                            F.count("root").alias("groups"))
+               .where("groups > 1").select("token", (-F.col("largest.root")).alias("largest")))
+    return cut(placed.join(largest, "token").select("token", "node", "n", "root", "largest"))
+
+
+def _likely_partners(mixed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """(a, b): each class outside a largest group with the one of its picked members that it collides with most."""
+    picked = (mixed.where("root = largest").groupBy("token")
+              .agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), F.col("node").alias("b"), F.col("n").alias("b_n"))).alias("p"))
+              .select("token", "p.b", "p.b_n"))
+    return (mixed.where("root <> largest").join(picked, "token").where(_close_in_size("n", "b_n", percent))
+            .groupBy(F.col("node").alias("a"), "b").agg(F.count("token").alias("collisions"))
+            .groupBy("a").agg(F.max(F.struct("collisions", "b")).alias("best")).select("a", "best.b"))
+
+
+def _other_partners(mixed: DataFrame, percent: int) -> DataFrame:
+    """(a, b): the pairs of classes under a common token that are not in the same group."""
+    outside = mixed.where("root <> largest").select("token", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("root").alias("a_root"))
+    return (outside.join(mixed, "token")
             .where((F.col("a_root") != F.col("root")) & ((F.col("root") == F.col("largest")) | (F.col("a") < F.col("node")))
                    & _close_in_size("a_n", "n", percent))
             .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
@@ -227,10 +241,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return cut(near.join(a.drop("a_signature"), "a").join(b.drop("b_signature"), "b")
                    .where(_similar(F.col("a_text"), F.col("b_text"), words, percent)).select("a", "b"))
 
-    links = confirmed(_first_partners(postings, percent))
-    labels = groups(links)
-    more = confirmed(_other_partners(postings, labels, percent))
-    labels = groups(labels.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    labels, mixed = None, _mixed(postings, None)
+    for turn in range(TURNS):
+        links = confirmed(_likely_partners(mixed, turn, percent))
+        labels = _joined(labels, links)
+        outside = mixed.where("root <> largest").select("node").distinct().count()
+        mixed = _mixed(postings, labels)
+        if 10 * links.count() < outside:  # what is left outside is hardly near its group
+            break
+    labels = _joined(labels, confirmed(_other_partners(mixed, percent)))
 
     classes = (sets.select("digest", "node").join(labels, "node", "left")
                .select("digest", F.coalesce("root", "node").alias("root")))
