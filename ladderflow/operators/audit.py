@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.columns import iso_date, landing_order
-from ladderflow.operators.common import bounded_broadcast
 from ladderflow.sources.chart import bar_count, chart_rejects, well_formed
 from ladderflow.sources.listing import _ENVELOPE, listing_rejects
 from ladderflow.sources.tables import raw_scan
@@ -132,7 +131,7 @@ def chart_latest_fetch(chart_payloads: DataFrame) -> DataFrame:
     pick = (keys.groupBy("as_of", "ticker")
             .agg(F.max_by("run_id", order).alias("run_id"), F.max_by("landed_at", order).alias("landed_at"),
                  F.count_distinct("run_id").alias("fetches")))
-    chosen = bounded_broadcast(pick.select("run_id", "ticker"))
+    chosen = pick.select("run_id", "ticker")
     bars = (chart_payloads.join(chosen, ["run_id", "ticker"], "left_semi")
             .select("run_id", "ticker", bar_count().alias("bars"))
             .groupBy("run_id", "ticker").agg(F.max("bars").cast("bigint").alias("bars")))

@@ -8,23 +8,6 @@ from pyspark.sql import functions as F
 from ladderflow.functions.columns import landing_order
 from ladderflow.session import cut
 
-# Largest number of rows a join side may have to be shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The frame is first written to the shared checkpoint folder (so it is
-    computed once and survives the loss of an executor), then counted up to
-    ``max_rows + 1`` rows; beyond the bound it is returned unmarked so the
-    planner falls back to a shuffle join.
-    """
-    df = cut(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def latest_run_per_snapshot(payloads: DataFrame) -> DataFrame:
     """Per ``as_of``, the run of the row that landed last (ties: the larger ``run_id``)."""
     return (payloads.groupBy("as_of")

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderflow.operators.common import bounded_broadcast, latest_run_per_snapshot
+from ladderflow.operators.common import latest_run_per_snapshot
 from ladderflow.operators.universe import discover_universe, listing_snapshot, top_funds_by_aum
 from ladderflow.session import cut
 from ladderflow.sources.chart import chart_bars
@@ -33,17 +33,14 @@ def _run_fund():
     return Window.partitionBy("run_id", "ticker")
 
 
-def chart_snapshot_join(bars: DataFrame, listing: DataFrame, bounded: bool = False) -> DataFrame:
+def chart_snapshot_join(bars: DataFrame, listing: DataFrame) -> DataFrame:
     """Bars with the live NAV, implied shares and assets of the same run's listing row.
 
-    The listing has one row per run and fund, a bar per day of history for
-    each, so it is the side shipped to the bars: broadcast after a size check
-    (skipped when the caller knows a bound, ``bounded``), else a shuffle join.
-    The bars then keep their own spread instead of following the listing's.
+    Both sides meet on (run, fund), the key that the windows over a history
+    need; adaptive execution ships the listing whole when it is small.
     """
     live = listing.select("run_id", "ticker", F.col("nav").alias("live_nav"),
                           F.col("shares_outstanding").alias("live_shares"), F.col("aum").alias("live_aum"))
-    live = F.broadcast(live) if bounded else bounded_broadcast(live)
     return bars.join(live, ["run_id", "ticker"])
 
 
@@ -107,18 +104,16 @@ def observation_dedupe(stamped: DataFrame) -> DataFrame:
             .select("run_id", "as_of", "date", "ticker", "shares_outstanding", "nav", "aum"))
 
 
-def run_bars(chart_payloads: DataFrame, wanted: DataFrame | None = None, bounded: bool = False) -> DataFrame:
+def run_bars(chart_payloads: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Accepted bars of the landed histories, optionally only of ``wanted`` runs or (run, fund) pairs.
 
     ``wanted`` holds ``run_id`` and, optionally, ``ticker``. Restricting happens
-    before the histories are parsed and shuffled, behind a size check of the
-    wanted keys (skipped when the caller knows a bound, ``bounded``); histories
-    of monitor runs, which land no listing, drop here.
+    before the histories are parsed; histories of monitor runs, which land no
+    listing, drop here.
     """
     if wanted is not None:
         cols = ["run_id", "ticker"] if "ticker" in wanted.columns else ["run_id"]
         keys = wanted.select(*cols).distinct()
-        keys = F.broadcast(keys) if bounded else bounded_broadcast(keys)
         chart_payloads = chart_payloads.join(keys, cols, "left_semi")
     return chart_bars(chart_payloads)
 
@@ -153,9 +148,7 @@ def collected_rows(listing_payloads: DataFrame, chart_payloads: DataFrame, top_n
         selected = cut(snapshot_selection(listing_payloads, top_n, as_of))
     if as_of is not None:
         chart_payloads = chart_payloads.where(F.col("as_of") == F.lit(as_of).cast("date"))
-    # With top_n the selection holds at most top_n funds per snapshot date.
-    bars = run_bars(chart_payloads, selected, bounded=top_n is not None)
-    stamped = snapshot_stamp(chart_snapshot_join(bars, selected, bounded=top_n is not None))
+    stamped = snapshot_stamp(chart_snapshot_join(run_bars(chart_payloads, selected), selected))
     return observation_dedupe(stamped)
 
 

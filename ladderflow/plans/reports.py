@@ -287,7 +287,7 @@ def formatted_report(rows: DataFrame) -> DataFrame:
     """Display text of the fund table: duration, assets, shares and period flow."""
     proj = summary_projection(rows)
     duration = F.when(F.col("duration").isNull(), F.lit("-")).otherwise(
-        F.concat(F.format_number(F.col("duration"), 2), F.lit("년")))
+        F.concat(F.expr("format_number(duration, '0.00')"), F.lit("년")))
     return proj.select(
         "ticker",
         duration.alias("duration_text"),

@@ -10,26 +10,29 @@ set aside with a reason.
 
 from __future__ import annotations
 
+from xml.parsers import expat
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ladderflow.functions.columns import compact_date, is_number_text
-from ladderflow.sources.tables import spread_small_input
-
-# The XML reader only needs to confirm that the document is well formed; a
-# document that is not lands in the corrupt-record column.
-_WELL_FORMED = T.StructType([T.StructField("_corrupt_record", T.StringType())])
-_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
-# The data attribute of every element named item, in document order.
-ITEM_DATA_PATTERN = r'<item\s[^>]*?\bdata\s*=\s*"([^"]*)"'
+def items_of(payload: str | None) -> list[str] | None:
+    """The data attributes of all elements named item, in document order; None if the text is not well-formed XML."""
+    found: list[str] = []
 
+    def start(name: str, attributes: dict[str, str]) -> None:
+        if name == "item" and "data" in attributes:
+            found.append(attributes["data"])
 
-def well_formed(payload: str = "payload"):
-    """True when the payload parses as an XML document."""
-    parsed = F.from_xml(F.col(payload), _WELL_FORMED, _XML_OPTIONS)
-    return parsed.isNotNull() & parsed.getField("_corrupt_record").isNull()
+    parser = expat.ParserCreate("utf-8")
+    parser.StartElementHandler = start
+    try:
+        parser.Parse(payload or "", True)
+    except expat.ExpatError:
+        return None
+    return found
 
 
 def _reason(n_fields: Column, date: Column, close_text: Column) -> Column:
@@ -45,14 +48,21 @@ def record_reason(data: Column) -> Column:
 
 
 def item_data(payload: str = "payload") -> Column:
-    """The data attributes of all item elements, in document order."""
-    return F.regexp_extract_all(F.col(payload), F.lit(ITEM_DATA_PATTERN), 1)
+    """``items_of`` for a payload column. Spark's own XML functions accept text after the root element."""
+    @F.arrow_udf("array<string>")
+    def items(payloads: pa.Array) -> pa.Array:
+        return pa.array([items_of(p.as_py()) for p in payloads], pa.list_(pa.string()))
+    return items(F.col(payload))
+
+
+def well_formed(payload: str = "payload") -> Column:
+    """True when the payload parses as an XML document."""
+    return item_data(payload).isNotNull()
 
 
 def bar_count(payload: str = "payload") -> Column:
     """Number of accepted bar records of a payload (0 when it is not well-formed XML)."""
-    good = F.size(F.filter(item_data(payload), lambda d: record_reason(d).isNull()))
-    return F.when(well_formed(payload), good).otherwise(F.lit(0))
+    return F.coalesce(F.size(F.filter(item_data(payload), lambda d: record_reason(d).isNull())), F.lit(0))
 
 
 def chart_records(payloads: DataFrame) -> DataFrame:
@@ -61,7 +71,7 @@ def chart_records(payloads: DataFrame) -> DataFrame:
     Payloads are parsed where they are read; copies of a landing yield the
     same records and are removed afterwards on the much smaller record rows.
     """
-    recs = spread_small_input(payloads).where(well_formed()).select(
+    recs = payloads.select(
         "run_id", "as_of", "ticker", F.posexplode(item_data()).alias("pos", "data"))
     fields = F.split("data", r"\|", -1)
     recs = recs.select("run_id", "as_of", "ticker", F.col("pos").cast("int").alias("pos"),
@@ -91,10 +101,10 @@ def chart_ingest(payloads: DataFrame) -> DataFrame:
 
 def chart_rejects(payloads: DataFrame) -> DataFrame:
     """Histories that are not well-formed XML and bar records that were skipped, with the reason."""
-    docs = spread_small_input(payloads).where(~well_formed()).select(
-        F.lit("chart").alias("source"), "run_id", F.lit(None).cast("int").alias("page"), "ticker",
-        F.lit(None).cast("int").alias("pos"), F.lit("chart_unparseable").alias("reason"))
-    recs = chart_records(payloads).where(F.col("reason").isNotNull()).select(
-        F.lit("chart").alias("source"), "run_id", F.lit(None).cast("int").alias("page"), "ticker",
-        "pos", "reason")
-    return docs.unionByName(recs).distinct()
+    nowhere = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit("chart_unparseable").alias("reason")))
+    skipped = F.filter(F.transform("items", lambda d, i: F.struct(i.alias("pos"), record_reason(d).alias("reason"))),
+                       lambda r: r["reason"].isNotNull())
+    return (payloads.select("run_id", "ticker", item_data().alias("items"))
+            .select("run_id", "ticker", F.explode(F.when(F.col("items").isNull(), nowhere).otherwise(skipped)).alias("r"))
+            .select(F.lit("chart").alias("source"), "run_id", F.lit(None).cast("int").alias("page"), "ticker", "r.pos", "r.reason")
+            .distinct())

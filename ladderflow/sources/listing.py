@@ -4,18 +4,18 @@ One landed page holds ``{"result": {"etfItemList": [item, ...]}}``. A run's
 pages, in page order, form the listing in order; ``pos`` numbers the items of
 a run across its parseable pages. Copies of a page (same ``run_id`` and
 ``page``) count once. Pages that are not JSON or carry no item list, and
-items without a code or with a non-numeric NAV or market value, are set aside
+items without a code or with a NAV or market value that is no number or gives
+assets or shares beyond a bigint, are set aside
 with a reason instead of failing the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladderflow.functions.columns import is_number_text
-from ladderflow.sources.tables import spread_small_input
 
 # Every leaf is read as text so that numbers, numeric strings and bad values
 # can be told apart after parsing.
@@ -29,11 +29,15 @@ _ITEM = T.StructType([T.StructField(n, T.StringType()) for n in ("itemcode", "it
 
 def listing_pages(payloads: DataFrame) -> DataFrame:
     """Every landed page with its item list (NULL when unparseable); copies are not removed here."""
-    return spread_small_input(payloads).select(
-        "run_id", "as_of", "page", "landed_at",
-        F.from_json("payload", _ENVELOPE).getField("result").getField("etfItemList").alias("items"),
-    )
+    # In brackets, text after the page's JSON makes the whole invalid or a longer list.
+    parsed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(_ENVELOPE))
+    page = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    return payloads.select("run_id", "as_of", "page", "landed_at",
+                           page.getField("result").getField("etfItemList").alias("items"))
+
 
+# KRW in an eok, and the bound of a bigint.
+EOK, MOST = 100_000_000.0, 2.0 ** 63
 
 # Pages per block of the two-level running count of items.
 PAGE_BLOCK = 4096
@@ -61,6 +65,13 @@ def _item_offsets(pages: DataFrame, block: int = PAGE_BLOCK) -> DataFrame:
             .select("run_id", "page", (F.col("block_offset") + F.col("in_block")).cast("int").alias("offset")))
 
 
+def _countable(nav: str, market_sum: str) -> Column:
+    """Whether assets and implied shares are whole numbers that a bigint holds."""
+    nav, assets = (F.coalesce(F.trim(c).try_cast("double"), F.lit(0.0)) for c in (nav, market_sum))
+    assets = F.abs(assets) * EOK
+    return (assets < MOST) & ((nav <= 0) | (assets < MOST * nav))
+
+
 def listing_items(payloads: DataFrame) -> DataFrame:
     """Every item of every parseable page, with its run position and reject reason (NULL if kept).
 
@@ -80,7 +91,7 @@ def listing_items(payloads: DataFrame) -> DataFrame:
         item.getField("marketSum").alias("sum_text"),
     ).distinct()
     bad_number = ((F.col("nav_text").isNotNull() & ~is_number_text("nav_text"))
-                  | (F.col("sum_text").isNotNull() & ~is_number_text("sum_text")))
+                  | (F.col("sum_text").isNotNull() & ~is_number_text("sum_text")) | ~_countable("nav_text", "sum_text"))
     reason = (F.when(F.col("code").isNull() | (F.col("code") == ""), "item_no_code")
                .when(bad_number, "item_bad_number"))
     return (parsed.join(_item_offsets(pages), ["run_id", "page"])
@@ -104,7 +115,7 @@ def implied_shares(items: DataFrame) -> DataFrame:
 
     Both truncate toward zero; shares are 0 when the NAV is not positive.
     """
-    aum = (F.col("market_sum") * F.lit(100_000_000.0)).cast("bigint")
+    aum = (F.col("market_sum") * F.lit(EOK)).cast("bigint")
     return items.withColumn("aum", aum).withColumn(
         "shares_outstanding",
         F.when(F.col("nav") > 0, (F.col("aum") / F.col("nav")).cast("bigint")).otherwise(F.lit(0).cast("bigint")),

@@ -32,19 +32,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when a scan yields fewer partitions than cores.
-
-    Landed payload files hold one row group each when they are small, which
-    would leave their parsing to a single task. Large inputs split into many
-    partitions on their own and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read a stored table, or an empty one with its declared schema if none was written yet."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)

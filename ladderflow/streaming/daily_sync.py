@@ -29,10 +29,10 @@ from ladderflow.operators.audit import payload_rejects
 from ladderflow.operators.flows import process_flows
 from ladderflow.operators.history import collected_rows, selected_master, snapshot_selection
 from ladderflow.operators.store import (
-    merge_master, read_flows, read_master, read_observations, replace_fund_flows, write_flows,
-    write_master, write_observations,
+    merge_master, overwrite_parts, read_flows, read_master, read_observations, read_rows, replace_fund_flows,
+    write_flows, write_master, write_observations,
 )
-from ladderflow.session import cut, scratch_dir
+from ladderflow.session import cut
 from ladderflow.sources.tables import read_or_empty
 
 LANDED_DDL = ("source string, run_id bigint, as_of date, page int, ticker string, "
@@ -65,13 +65,6 @@ def _landed(spark: SparkSession, store: SyncStore, source: str, dates: list) ->
     return rows.select("run_id", "as_of", "ticker", "landed_at", "bar_count", "payload")
 
 
-def _overwrite(spark: SparkSession, df: DataFrame, path: str, part: str) -> None:
-    stage = scratch_dir(spark, "sync-stage")
-    df.write.partitionBy(part).parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(path))
-
-
 def initialise(spark: SparkSession, store: SyncStore, master: DataFrame, raw: DataFrame) -> None:
     """Seed a new store with the stored master and observations and their flows (once)."""
     if read_or_empty(spark, store.ready, "ok int").limit(1).count():
@@ -113,20 +106,21 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.rejects))
 
-    old_rows = read_or_empty(spark, store.snapshots, SNAPSHOT_DDL).where(F.col("as_of").isin(dates))
+    old_rows = read_rows(spark, store.snapshots, SNAPSHOT_DDL).where(F.col("as_of").isin(dates))
     old_keys = cut(old_rows.select("date", "ticker"))
     selected = cut(snapshot_selection(lp, top_n))
     rows = collected_rows(lp, cp, top_n, selected=selected)
-    _overwrite(spark, rows.select(*[c.split()[0] for c in SNAPSHOT_DDL.split(", ")]), store.snapshots, "as_of")
-    _overwrite(spark, selected.select("as_of", "ticker", "name", "target_date", "asset_class"),
-               store.selections, "as_of")
+    # A date whose chosen run has nothing to report any more loses its earlier rows.
+    overwrite_parts(spark, rows.select(*[c.split()[0] for c in SNAPSHOT_DDL.split(", ")]), store.snapshots, "as_of", dates)
+    overwrite_parts(spark, selected.select("as_of", "ticker", "name", "target_date", "asset_class"),
+                    store.selections, "as_of", dates)
 
-    new_keys = spark.read.parquet(store.snapshots).where(F.col("as_of").isin(dates)).select("date", "ticker")
+    new_keys = read_rows(spark, store.snapshots, SNAPSHOT_DDL).where(F.col("as_of").isin(dates)).select("date", "ticker")
     keys = cut(old_keys.unionByName(new_keys).distinct())
     months = [r[0] for r in keys.select(_month_text("date")).distinct().collect()]
 
     # Master: base rows overridden by every selected fund's latest description.
-    selections = read_or_empty(spark, store.selections, SELECTION_DDL)
+    selections = read_rows(spark, store.selections, SELECTION_DDL)
     master = merge_master(read_master(spark, store.base_master),
                           selected_master(selections))
     old_master = read_master(spark, store.etf_master)
@@ -137,15 +131,15 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
         .select("ticker")
 
     # Observations of affected months: base overridden by the replayed history.
-    snaps = spark.read.parquet(store.snapshots).where(_month_text("date").isin(months))
+    snaps = read_rows(spark, store.snapshots, SNAPSHOT_DDL).where(_month_text("date").isin(months))
     replayed = (snaps.groupBy("date", "ticker")
                 .agg(F.max_by(F.struct("shares_outstanding", "nav", "aum"), "as_of").alias("v"))
                 .select(F.date_format("date", "yyyy-MM-dd").alias("date"), "ticker",
                         "v.shares_outstanding", "v.nav", "v.aum"))
-    base = read_or_empty(spark, store.base_raw, "date string, ticker string, shares_outstanding bigint, "
+    base = read_rows(spark, store.base_raw, "date string, ticker string, shares_outstanding bigint, "
                          "nav double, aum bigint, month string").where(F.col("month").isin(months)).drop("month")
     merged = base.join(replayed.select("date", "ticker"), ["date", "ticker"], "left_anti").unionByName(replayed)
-    _overwrite(spark, merged.withColumn("month", F.substring("date", 1, 7)), store.daily_etf_raw, "month")
+    overwrite_parts(spark, merged.withColumn("month", F.substring("date", 1, 7)), store.daily_etf_raw, "month", months)
 
     touched = cut(keys.select("ticker").unionByName(changed).distinct())
     observations = read_observations(spark, store.daily_etf_raw).join(touched, "ticker", "left_semi")
