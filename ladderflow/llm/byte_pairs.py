@@ -24,7 +24,7 @@ from ladderflow.llm.pieces import pieces
 NO_RANK = np.iinfo(np.int32).max
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Pieces that a worker remembers, and bytes of text whose pieces are merged together.
-REMEMBERED, TOGETHER = 400_000, 2 << 20
+REMEMBERED, TOGETHER = 200_000, 1 << 20
 
 
 def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -102,8 +102,8 @@ class BytePairs:
         for bucket in np.unique(buckets[sizes > 0]):
             members = np.flatnonzero((buckets == bucket) & (sizes > 0))
             width = int(sizes[members].max())
-            for part in range(0, len(members), max(1, (1 << 20) // width)):
-                self._merge_bucket(rows, members[part:part + max(1, (1 << 20) // width)], sizes, width, out)
+            for part in range(0, len(members), max(1, (1 << 18) // width)):
+                self._merge_bucket(rows, members[part:part + max(1, (1 << 18) // width)], sizes, width, out)
         return out
 
     def _merge_bucket(self, rows, members, sizes, width, out) -> None:

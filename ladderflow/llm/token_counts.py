@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ladderflow.llm.pieces import pieces
 
 # Prefixes, pieces and neighbouring tokens that a worker remembers, and the longest prefix in bytes.
-REMEMBERED, LONGEST = 400_000, 32
+REMEMBERED, LONGEST = 200_000, 32
 
 
 class _Memo(dict):
