@@ -53,8 +53,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     """A toxicity model from the labelled documents that are not held out."""
-    marks = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return tox.train(docs.select("doc_id", "text").join(marks, "doc_id"))
+    return tox.train(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

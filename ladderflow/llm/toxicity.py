@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,13 +60,14 @@ def _bags(known: dict[str, int]):
     return run
 
 
-def _fit(bags: list[list[list[int]]], plain: np.ndarray, label: np.ndarray, n: int,
-         steps: int = 300, rate: float = 0.1, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
+def _fit(rows: pa.Table, n: int, steps: int = 300, rate: float = 0.1, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and bias that maximise the noisy-or likelihood of the labels (Adam on the whole sample)."""
-    sentences = [s for doc in bags for s in doc]
-    doc_of = np.repeat(np.arange(len(bags)), [len(doc) for doc in bags])
-    feature = np.concatenate([np.asarray(s, np.int64) for s in sentences] or [np.zeros(0, np.int64)])
-    sentence_of = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
+    bags, plain, label = (rows.column(c).combine_chunks() for c in ("bags", "plain", "label"))
+    plain, label = plain.to_numpy().astype(float), label.to_numpy()
+    sentences = bags.flatten()
+    doc_of = np.repeat(np.arange(len(bags)), pc.list_value_length(bags).to_numpy())
+    sentence_of = np.repeat(np.arange(len(sentences)), pc.list_value_length(sentences).to_numpy())
+    feature = sentences.flatten().to_numpy().astype(np.int64)
     theta, m, v = np.zeros(n + 1), np.zeros(n + 1), np.zeros(n + 1)
     theta[-1] = -4.0
     for step in range(1, steps + 1):
@@ -83,21 +85,22 @@ def _fit(bags: list[list[list[int]]], plain: np.ndarray, label: np.ndarray, n: i
     return theta[:-1], float(theta[-1])
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
           sample: int = SAMPLE_DOCUMENTS) -> dict[str, float]:
     """Sentence weights by feature, the bias under the empty key.
 
-    Fits on at most ``sample`` labelled rows, picked by a hash of the id. Rows
-    without a label are left out; null texts count as empty. The model holds
-    the features of at least ``LEAST_DOCUMENTS`` documents whose share of toxic
-    documents stands out, ``MOST_FEATURES`` at most. Without any label, or
-    with labels of one kind, every text gets the score that the bias gives.
+    Fits on the documents of at most ``sample`` rows of ``labels``, picked by a
+    hash of the id; only their ids are sent to the documents. Rows without a
+    label are left out; null texts count as empty. The model holds the features
+    of at least ``LEAST_DOCUMENTS`` documents whose share of toxic documents
+    stands out, ``MOST_FEATURES`` at most. Without any label, or with labels of
+    one kind, every text gets the score that the bias gives.
     """
-    picked = cut(labelled.where(F.col(label_col).isNotNull())
-                 .select(F.col(text_col).alias("text"), (F.col(label_col) > 0).cast("int").alias("label"),
-                         F.xxhash64(F.col(id_col), F.lit(5)).alias("pick"))
-                 .orderBy("pick").limit(sample).select("text", "label")
-                 .repartition(labelled.sparkSession.sparkContext.defaultParallelism))
+    marks = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+             .select(F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("label"))
+             .orderBy(F.xxhash64("id", F.lit(5)), "id").limit(sample))
+    picked = cut(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                 .join(F.broadcast(marks), "id").select("text", "label"))
     total, toxic = picked.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < total:
         return {"": 8.0 if toxic else -20.0}
@@ -111,8 +114,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     names = chosen.column("feature").to_pylist()
     rows = picked.mapInArrow(_bags({f: i for i, f in enumerate(names)}),
                              "bags array<array<int>>, plain int, label int").toArrow()
-    weights, bias = _fit(rows.column("bags").to_pylist(), rows.column("plain").to_numpy().astype(float),
-                         rows.column("label").to_numpy(), len(names))
+    weights, bias = _fit(rows, len(names))
     return {"": bias, **{f: float(w) for f, w in zip(names, weights)}}
 
 

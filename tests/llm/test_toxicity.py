@@ -19,8 +19,12 @@ def made_up(spark, n=400):
     return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
 
 
+def fitted(rows):
+    return tox.train(rows.drop("toxic"), rows.drop("text"))
+
+
 def test_offending_sentences_are_found_from_document_labels(spark):
-    model = tox.train(made_up(spark))
+    model = fitted(made_up(spark))
     text = "All is well here. What a gromblesome idea! Plain words again."
     score, offending = tox.score_text(text, model)
     assert score > 0.5 and [text[s["start"]:s["end"]].strip() for s in offending] == ["What a gromblesome idea"]
@@ -28,13 +32,13 @@ def test_offending_sentences_are_found_from_document_labels(spark):
 
 
 def test_empty_texts_and_missing_labels(spark):
-    model = tox.train(made_up(spark))
+    model = fitted(made_up(spark))
     assert tox.score_text(None, model) == (0.0, []) and tox.score_text("", model) == (0.0, [])
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "İ gromble. x")], "doc_id long, text string")
     rows = docs.select("doc_id", tox.toxicity(F.col("text"), model).alias("t")).orderBy("doc_id").collect()
     assert [r.t.score for r in rows[:2]] == [0, 0] and rows[2].t.offending[0].end == 9
-    nothing = tox.train(made_up(spark).where("false"))
-    clean = tox.train(made_up(spark).where("toxic = 0"))
+    nothing = fitted(made_up(spark).where("false"))
+    clean = fitted(made_up(spark).where("toxic = 0"))
     assert tox.score_text("gromble", nothing)[0] < 0.5 and tox.score_text("gromble", clean)[0] < 0.5
 
 
