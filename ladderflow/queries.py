@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderflow.functions.columns import asset_class
-from ladderflow.operators import audit, flows, history, universe
+from ladderflow.operators import audit, flows, history, trading_days, universe
 from ladderflow.operators.store import read_master, upsert_observations, write_master, write_observations
-from ladderflow.plans import jobs, reports
+from ladderflow.plans import jobs, market, reports
 from ladderflow.session import cut, scratch_dir
 from ladderflow.sources import chart, listing, tables
 
@@ -120,6 +120,14 @@ def weekend_observations(spark, folder):
     return audit.weekend_observations(_t(spark, folder, "daily_etf_raw"))
 
 
+def calendar_audit(spark, folder):
+    return trading_days.calendar_audit(_t(spark, folder, "daily_etf_raw"), _t(spark, folder, "trading_calendar"))
+
+
+def trading_day_flows(spark, folder):
+    return trading_days.trading_day_flows(*_stored(spark, folder), _t(spark, folder, "trading_calendar"))
+
+
 # ------------------------------------------------------------------ reports ----
 
 def date_range_filter(spark, folder):
@@ -247,6 +255,14 @@ def bucket_migration(spark, folder):
     return reports.bucket_migration(_frame(spark, folder))
 
 
+def maturity_ladder(spark, folder):
+    return market.maturity_ladder(_view(spark, folder))
+
+
+def flow_signal(spark, folder):
+    return market.flow_signal(_frame(spark, folder))
+
+
 def bucket_report(spark, folder):
     return reports.bucket_report(_view(spark, folder))["daily"]
 

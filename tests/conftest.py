@@ -11,7 +11,7 @@ import pytest
 
 from ladderflow.session import build_session
 
-TABLES = ("listing_payloads", "chart_payloads", "etf_master", "daily_etf_raw")
+TABLES = ("listing_payloads", "chart_payloads", "etf_master", "daily_etf_raw", "trading_calendar")
 
 
 def data_root() -> str:
