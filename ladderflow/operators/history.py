@@ -25,6 +25,7 @@ from ladderflow.operators.common import latest_run_per_snapshot
 from ladderflow.operators.universe import discover_universe, listing_snapshot, top_funds_by_aum
 from ladderflow.session import cut
 from ladderflow.sources.chart import chart_bars
+from ladderflow.sources.tables import raw_scan
 
 OBSERVATION_COLUMNS = ["date", "ticker", "shares_outstanding", "nav", "aum"]
 
@@ -196,3 +197,22 @@ def restate_drift(collected: DataFrame) -> DataFrame:
             .select("date", "ticker", "snapshots", "first_as_of", "last_as_of", "first_shares", "last_shares",
                     (F.col("last_shares") - F.col("first_shares")).alias("shares_drift"),
                     "first_nav", "last_nav", (F.col("last_nav") - F.col("first_nav")).alias("nav_drift")))
+
+
+def repaired_history(raw: DataFrame, listing_payloads: DataFrame) -> DataFrame:
+    """Stored observations with the shares, NAV and assets that the listing of their own day reported.
+
+    ``status`` is 'agrees' or 'corrected', or 'unchecked' where that day's
+    listing has no positive NAV and assets for the fund.
+    """
+    chosen = listing_payloads.join(latest_run_per_snapshot(listing_payloads), ["as_of", "run_id"], "left_semi")
+    values = ("shares_outstanding", "nav", "aum")
+    seen = (listing_snapshot(chosen).where("nav > 0 AND aum > 0")
+            .select(F.col("as_of").alias("date"), "ticker", F.struct(*values).alias("seen")))
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"seen.{c}"))
+    status = F.when(F.col("seen").isNull(), "unchecked").when(same, "agrees").otherwise("corrected")
+    return (raw_scan(raw).join(seen, ["date", "ticker"], "left")
+            .select("date", "ticker", *[F.when(F.col("seen").isNull(), F.col(c)).otherwise(F.col(f"seen.{c}")).alias(c) for c in values],
+                    status.alias("status")))

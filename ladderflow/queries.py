@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.columns import asset_class
 from ladderflow.operators import audit, flows, history, trading_days, universe
-from ladderflow.operators.store import read_master, upsert_observations, write_master, write_observations
+from ladderflow.operators.store import read_master, write_master, write_observations
 from ladderflow.plans import jobs, market, reports
 from ladderflow.session import cut, scratch_dir
 from ladderflow.sources import chart, listing, tables
@@ -87,7 +87,8 @@ def duration_bucket(spark, folder):
 
 
 def process_flows(spark, folder):
-    return _flows(spark, folder)
+    """Flows computed from a store and saved in it, with undated observations kept aside."""
+    return jobs.process_store(spark, _seeded_store(spark, folder, "flows"))
 
 
 def combined_view(spark, folder):
@@ -243,8 +244,17 @@ def formatted_kpis(spark, folder):
     return reports.formatted_kpis(_view(spark, folder))
 
 
+def _saved_report(spark, parts, main):
+    """Save all parts of a report in one folder and return its main table."""
+    folder = scratch_dir(spark, "report")
+    for name, part in parts.items():
+        part.write.parquet(f"{folder}/{name}")
+    return spark.read.schema(parts[main].schema).parquet(f"{folder}/{main}")
+
+
 def fund_report(spark, folder):
-    return reports.fund_report(_view(spark, folder))["summary"]
+    """The ranked fund summary; the KPI row and the default fund's series are saved beside it."""
+    return _saved_report(spark, reports.fund_report(cut(_view(spark, folder)), ticker=DEFAULT_TICKER), "summary")
 
 
 def ordered_history(spark, folder):
@@ -370,19 +380,29 @@ def observation_dedupe(spark, folder):
         "run_id", "date", "ticker", "shares_outstanding", "nav", "aum")
 
 
+def _seeded_store(spark, folder, label):
+    """A new store that starts with the folder's master and observations."""
+    store = scratch_dir(spark, label)
+    raw, master = _stored(spark, folder)
+    jobs.seed_store(store, master, raw)
+    return store
+
+
 def collect_snapshot(spark, folder):
-    """The latest snapshot date's collection; writes master, observations and rejects to a scratch store."""
+    """The latest snapshot date's observations, collected into a store."""
     lp, cp = _payloads(spark, folder)
     as_of = lp.agg(F.max("as_of")).first()[0]
-    store = scratch_dir(spark, "collect")
-    selected = cut(history.snapshot_selection(lp, 10, as_of))
-    rows = cut(history.collected_rows(lp, cp, 10, as_of, selected).select(*history.OBSERVATION_COLUMNS))
-    if selected.limit(1).count():
-        audit.payload_rejects(lp.where(F.col("as_of") == as_of), cp.where(F.col("as_of") == as_of)) \
-            .write.parquet(jobs.store_path(store, jobs.REJECTS))
-        write_master(history.selected_master(selected), jobs.store_path(store, jobs.MASTER))
-        upsert_observations(spark, jobs.store_path(store, jobs.OBSERVATIONS), rows)
-    return rows
+    return jobs.collect_to_store(spark, _seeded_store(spark, folder, "collect"), lp, cp, as_of)[1]
+
+
+def store_refresh(spark, folder):
+    """The reporting view after the latest snapshot's daily batch."""
+    return jobs.refresh_store(spark, _seeded_store(spark, folder, "refresh"), *_payloads(spark, folder))
+
+
+def store_repair(spark, folder):
+    """Stored observations corrected by the listing of their own day."""
+    return jobs.repair_store(spark, _seeded_store(spark, folder, "repair"), _t(spark, folder, "listing_payloads"))
 
 
 def history_restate(spark, folder):

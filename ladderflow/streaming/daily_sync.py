@@ -29,8 +29,8 @@ from ladderflow.operators.audit import payload_rejects
 from ladderflow.operators.flows import process_flows
 from ladderflow.operators.history import collected_rows, selected_master, snapshot_selection
 from ladderflow.operators.store import (
-    merge_master, overwrite_parts, read_flows, read_master, read_observations, read_rows, replace_fund_flows,
-    write_flows, write_master, write_observations,
+    merge_master, read_flows, read_master, read_observations, read_rows, replace_fund_flows,
+    write_flows, write_master, write_observations, write_parts,
 )
 from ladderflow.session import cut
 from ladderflow.sources.tables import read_or_empty
@@ -106,14 +106,17 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.rejects))
 
-    old_rows = read_rows(spark, store.snapshots, SNAPSHOT_DDL).where(F.col("as_of").isin(dates))
+    # What a batch changes is told from the state before it, also when it is
+    # replayed after a crash: its own versions carry its label and are left out.
+    mark = f"batch{batch_id}"
+    old_rows = read_rows(spark, store.snapshots, SNAPSHOT_DDL, without=mark).where(F.col("as_of").isin(dates))
     old_keys = cut(old_rows.select("date", "ticker"))
     selected = cut(snapshot_selection(lp, top_n))
     rows = collected_rows(lp, cp, top_n, selected=selected)
     # A date whose chosen run has nothing to report any more loses its earlier rows.
-    overwrite_parts(spark, rows.select(*[c.split()[0] for c in SNAPSHOT_DDL.split(", ")]), store.snapshots, "as_of", dates)
-    overwrite_parts(spark, selected.select("as_of", "ticker", "name", "target_date", "asset_class"),
-                    store.selections, "as_of", dates)
+    write_parts(rows.select(*[c.split()[0] for c in SNAPSHOT_DDL.split(", ")]), store.snapshots, "as_of", dates, mark)
+    write_parts(selected.select("as_of", "ticker", "name", "target_date", "asset_class"),
+                store.selections, "as_of", dates, mark)
 
     new_keys = read_rows(spark, store.snapshots, SNAPSHOT_DDL).where(F.col("as_of").isin(dates)).select("date", "ticker")
     keys = cut(old_keys.unionByName(new_keys).distinct())
@@ -123,8 +126,8 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
     selections = read_rows(spark, store.selections, SELECTION_DDL)
     master = merge_master(read_master(spark, store.base_master),
                           selected_master(selections))
-    old_master = read_master(spark, store.etf_master)
-    write_master(master, store.etf_master)
+    old_master = read_master(spark, store.etf_master, without=mark)
+    write_master(master, store.etf_master, mark)
     master = read_master(spark, store.etf_master)
     changed = master.select("ticker", "name", "target_date", "asset_class", "is_active") \
         .exceptAll(old_master.select("ticker", "name", "target_date", "asset_class", "is_active")) \
@@ -139,7 +142,7 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
     base = read_rows(spark, store.base_raw, "date string, ticker string, shares_outstanding bigint, "
                          "nav double, aum bigint, month string").where(F.col("month").isin(months)).drop("month")
     merged = base.join(replayed.select("date", "ticker"), ["date", "ticker"], "left_anti").unionByName(replayed)
-    overwrite_parts(spark, merged.withColumn("month", F.substring("date", 1, 7)), store.daily_etf_raw, "month", months)
+    write_parts(merged.withColumn("month", F.substring("date", 1, 7)), store.daily_etf_raw, "month", months)
 
     touched = cut(keys.select("ticker").unionByName(changed).distinct())
     observations = read_observations(spark, store.daily_etf_raw).join(touched, "ticker", "left_semi")
