@@ -10,29 +10,17 @@ set aside with a reason.
 
 from __future__ import annotations
 
-from xml.parsers import expat
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.columns import compact_date, is_number_text
 
-def items_of(payload: str | None) -> list[str] | None:
-    """The data attributes of all elements named item, in document order; None if the text is not well-formed XML."""
-    found: list[str] = []
-
-    def start(name: str, attributes: dict[str, str]) -> None:
-        if name == "item" and "data" in attributes:
-            found.append(attributes["data"])
-
-    parser = expat.ParserCreate("utf-8")
-    parser.StartElementHandler = start
-    try:
-        parser.Parse(payload or "", True)
-    except expat.ExpatError:
-        return None
-    return found
+# A byte order mark, the XML declaration and a plain document type may stand only at the start of a document.
+_HEAD = (r"""^\x{FEFF}?(<\?xml\s+version\s*=\s*(["'])1\.[0-9]+\2(\s+encoding\s*=\s*(["'])[A-Za-z][A-Za-z0-9._-]*\4)?"""
+         r"""(\s+standalone\s*=\s*(["'])(yes|no)\6)?\s*\?>)?(\s*<!DOCTYPE\s+[A-Za-z_][\w.-]*\s*>)?""")
+# Put around a payload, so that what stands beside its root element can be seen.
+_OUTER = "landed-payload"
+_ONE_ROOT = f"/{_OUTER}[count(*) = 1 and not(text()[normalize-space()])]"
 
 
 def _reason(n_fields: Column, date: Column, close_text: Column) -> Column:
@@ -48,11 +36,24 @@ def record_reason(data: Column) -> Column:
 
 
 def item_data(payload: str = "payload") -> Column:
-    """``items_of`` for a payload column. Spark's own XML functions accept text after the root element."""
-    @F.arrow_udf("array<string>")
-    def items(payloads: pa.Array) -> pa.Array:
-        return pa.array([items_of(p.as_py()) for p in payloads], pa.list_(pa.string()))
-    return items(F.col(payload))
+    """The data attributes of all elements named item, in document order; NULL if the text is not well-formed XML.
+
+    Spark's XML functions ignore what follows the root element, and XPath fails
+    on broken markup. So the payload is wrapped in an outer element, checked,
+    and only then searched; the outer element's own attribute comes first in
+    the result if the payload has a single root and no text beside it. Document
+    types that define entities are not accepted; white space beside the root may
+    also be written as CDATA or character references.
+    """
+    wrapped = F.concat(F.lit(f'<{_OUTER} one-root="">'), F.regexp_replace(payload, _HEAD, ""), F.lit(f"</{_OUTER}>"))
+    # The check lets pass what XPath fails on: noncharacters, names with characters beyond U+FFFF (a reference
+    # in their place is an error in names only), and payloads that close the outer element themselves.
+    checked = F.regexp_replace(wrapped, r"[\x{10000}-\x{10FFFF}]", "&#x10000;")
+    parsed = F.from_xml(checked, "broken string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken"})
+    safe = ~F.col(payload).rlike(rf"[\x{{FFFE}}\x{{FFFF}}]|</{_OUTER}") & parsed["broken"].isNull()
+    found = F.xpath(wrapped, F.lit(f"{_ONE_ROOT}/@one-root | {_ONE_ROOT}//*[name() = 'item']/@*[name() = 'data']"))
+    found = F.when(safe, found)
+    return F.when(F.size(found) > 0, F.slice(found, F.lit(2), F.size(found)))
 
 
 def well_formed(payload: str = "payload") -> Column:
@@ -71,8 +72,9 @@ def chart_records(payloads: DataFrame) -> DataFrame:
     Payloads are parsed where they are read; copies of a landing yield the
     same records and are removed afterwards on the much smaller record rows.
     """
-    recs = payloads.select(
-        "run_id", "as_of", "ticker", F.posexplode(item_data()).alias("pos", "data"))
+    # In a projection of its own a payload is parsed once; the outer form keeps the planner from adding a filter that parses it again.
+    recs = (payloads.select("run_id", "as_of", "ticker", item_data().alias("items"))
+            .select("run_id", "as_of", "ticker", F.posexplode_outer("items").alias("pos", "data")).where("pos IS NOT NULL"))
     fields = F.split("data", r"\|", -1)
     recs = recs.select("run_id", "as_of", "ticker", F.col("pos").cast("int").alias("pos"),
                        F.size(fields).alias("n_fields"),
@@ -105,6 +107,7 @@ def chart_rejects(payloads: DataFrame) -> DataFrame:
     skipped = F.filter(F.transform("items", lambda d, i: F.struct(i.alias("pos"), record_reason(d).alias("reason"))),
                        lambda r: r["reason"].isNotNull())
     return (payloads.select("run_id", "ticker", item_data().alias("items"))
-            .select("run_id", "ticker", F.explode(F.when(F.col("items").isNull(), nowhere).otherwise(skipped)).alias("r"))
+            .select("run_id", "ticker", F.explode_outer(F.when(F.col("items").isNull(), nowhere).otherwise(skipped)).alias("r"))
+            .where("r IS NOT NULL")
             .select(F.lit("chart").alias("source"), "run_id", F.lit(None).cast("int").alias("page"), "ticker", "r.pos", "r.reason")
             .distinct())

@@ -6,17 +6,30 @@ import datetime as dt
 
 from ladderflow.operators.store import read_observations, upsert_observations
 from ladderflow.session import scratch_dir
-from ladderflow.sources.chart import chart_ingest, chart_rejects, items_of
+from ladderflow.sources.chart import chart_ingest, chart_rejects, item_data
 from ladderflow.sources.listing import implied_shares, listing_ingest, listing_rejects
 
 BAR = "20240102|1|2|3|4|5"
 
 
-def test_items_of_price_histories():
-    assert items_of(f"<a><item data='{BAR}'/><b><item x='1' data=\"{BAR.replace('|', '&#124;')}\"></item></b></a>") == [BAR, BAR]
-    assert items_of(f'<a><!-- <item data="{BAR}"/> --><item other-data="{BAR}"/><items data="{BAR}"/></a>') == []
-    for bad in (f'<a><item data="{BAR}"/></a> more', f'<a><item data="{BAR}"/>', "", None, "x", f'<a/><item data="{BAR}"/>'):
-        assert items_of(bad) is None
+def test_items_of_price_histories(spark):
+    item = f'<item data="{BAR}"/>'
+    cases = [
+        (f"<a><item data='{BAR}'/><b><item x='1' data=\"{BAR.replace('|', '&#124;')}\"></item></b></a>", [BAR, BAR]),
+        (f'<a><!-- {item} --><item other-data="{BAR}"/><items data="{BAR}"/></a>', []),
+        (f'<?xml version="1.0" encoding="EUC-KR" ?>\n<!DOCTYPE a>\n<a>{item}</a>\n<!-- end -->\n', [BAR]),
+        (f"<a><![CDATA[{item}]]></a>", []),
+        (f'<a xmlns:n="u"><n:item data="{BAR}"/>{item}</a>', [BAR]),
+        (f'<a xmlns:n="u"><item n:data="{BAR}"/></a>', []),
+        ('<a><item data="\U0001F600|1"/></a>', ["\U0001F600|1"]),
+        (item, [BAR]),
+    ]
+    cases += [(bad, None) for bad in (f"<a>{item}</a> more", f"<a>{item}", "", None, "x", f"<a/>{item}", f"more <a>{item}</a>",
+                                      f"<a>{item}</b>", f"<a>&none;{item}</a>", f' <?xml version="1.0"?><a>{item}</a>',
+                                      f'<?xml version="1.0?><a>{item}</a>', f"<a>\uffff{item}</a>", f"<a\U0001F600>{item}</a\U0001F600>",
+                                      f"<a>{item}</a></landed-payload><landed-payload>")]
+    df = spark.createDataFrame([(i, payload) for i, (payload, _) in enumerate(cases)], "i int, payload string")
+    assert [r.found for r in df.select("i", item_data().alias("found")).orderBy("i").collect()] == [found for _, found in cases]
 
 
 def test_bars_and_rejects(spark):
