@@ -31,10 +31,10 @@ DEPTHS = (0.25, 0.5, 1.0)
 
 
 def scaled(vector: Column, factor: int = 256) -> Column:
-    """Whole-number components floor(factor * x); null for a vector that is null or holds a null or non-finite component."""
+    """Whole-number components floor(factor * x); null for a vector that is null, empty or holds a null or non-finite component."""
     whole = F.transform(vector, lambda x: F.floor(F.lit(factor) * x.cast("double")))
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.when(vector.isNotNull() & ~bad, whole)
+    return F.when((F.size(vector) > 0) & ~bad, whole)
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +97,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     """(query_id, rank, vec_id, score): the ``k`` best partners of each query row, ties to the smaller id.
 
     Components become floor(factor * x); rows without an id and vectors that are
-    null or hold null or non-finite components take no part. A query is compared
+    null, empty or hold null or non-finite components take no part. A query is compared
     with all rows of its length but those with its own id; rows that repeat an
     id count as often as they occur. Without partners a query has no rows.
     """

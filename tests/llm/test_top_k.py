@@ -34,3 +34,9 @@ def test_odd_vectors(spark):
     check(spark, [(0, [1.0])])
     check(spark, [(0, [0.0, 0.0]), *((i, [0.0, 0.0]) for i in range(1, 40))])
     assert top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).isEmpty()
+
+
+def test_empty_vectors_take_no_part(spark):
+    rows = [(0, [1.0, 0.5]), (1, [0.5, 0.5]), (7, []), (8, []), (14, [1.0, 1.0])]
+    got = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 7 == 0).collect()
+    assert {(r.query_id, r.vec_id) for r in got} == {(0, 1), (0, 14), (14, 0), (14, 1)}
