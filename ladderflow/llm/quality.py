@@ -1,10 +1,10 @@
 """Quality rules from lines that many documents of a host share.
 
-Every document's lines are normalised and hashed; a line that more than
-``MOST_DOCUMENTS`` different documents of one host hold is boilerplate. Such
-lines are removed, and a document that loses most of its words is rejected, as
-is one that is short or repeats itself. Lines are counted and joined as hashes,
-combined before each shuffle; texts stay where they were read.
+Every document's lines are normalised and hashed; a line that a large share of
+the different documents of one host hold is boilerplate. Such lines are removed,
+and a document that loses most of its words is rejected, as is one that is short
+or repeats itself. Lines are counted as hashes, combined before each shuffle, and
+each host's boilerplate is sent to its texts, which stay where they were read.
 """
 
 from __future__ import annotations
@@ -19,33 +19,25 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 SYMBOLS = "#*$%&|<>"
 SPACE = " \t\n\x0b\f\r"
-# Different documents of a host that may hold a line before it is boilerplate.
-MOST_DOCUMENTS = 200
+# Percentage of a host's different documents that may hold a line before it is boilerplate,
+# and the number of them that may in any case, so that chance does not decide on small hosts.
+MOST_SHARE = 5
+MOST_DOCUMENTS = 5
 # Percentage of words that must remain without boilerplate.
 LEAST_LEFT = 20
 
 
-def _line_words(line: Column) -> Column:
-    return F.size(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))
+def _line_hash(line: Column) -> Column:
+    """Hash of a line without differences in case, digits and spacing."""
+    normal = F.regexp_replace(F.lower(F.btrim(line, F.lit(SPACE))), "[0-9]+", "0")
+    return F.xxhash64(F.regexp_replace(normal, r"[\x20\x09-\x0D]+", " "))
 
 
-def _normal(line: Column) -> Column:
-    """A line without differences in case, digits and spacing."""
-    return F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[\x20\x09-\x0D]+", " ")
-
-
-def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Per row: doc_id, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, a text hash and its lines.
-
-    ``lines`` holds the distinct normalised lines with a word as (hash, words),
-    words counted over all their copies in the text.
-    """
+def text_measures(docs: DataFrame) -> DataFrame:
+    """``docs`` with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of its ``text``."""
     text = F.col("text")
-    read = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host"),
-                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    split = read.select(
-        "doc_id", "host", F.xxhash64("text").alias("text_hash"),
-        F.length(F.translate(text, SPACE, "")).alias("word_chars"),
+    split = docs.select(
+        *docs.columns, F.length(F.translate(text, SPACE, "")).alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).alias("n_symbols"),
         F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)).alias("words"),
         F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD)).alias("rows"))
@@ -61,38 +53,56 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.array_sort(F.transform(twice, lambda x: x["i"])), F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")),
         lambda done, i: F.struct((i + 3).alias("end"), (done["words"] + i + 3 - F.greatest(done["end"], i)).alias("words")),
         lambda done: done["words"])
-    lines = F.transform("rows", lambda line: F.struct(F.xxhash64(_normal(F.btrim(line, F.lit(SPACE)))).alias("line"),
-                                                      _line_words(line).alias("words")))
     return seen.select(
-        "doc_id", "host", "text_hash", *[F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols")],
+        *docs.columns, *[F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols")],
         (F.size("rows") - F.size(F.array_distinct("rows"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"), lines.alias("lines"))
+        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def boilerplate(measures: DataFrame, most: int = MOST_DOCUMENTS) -> DataFrame:
-    """(host, line) of the lines that more than ``most`` different texts of a host hold; exact copies count once."""
-    texts = measures.groupBy("host", "text_hash").agg(F.first("lines.line").alias("lines"))
-    return (texts.select("host", F.explode(F.array_distinct("lines")).alias("line"))
+def boilerplate(docs: DataFrame, most: int = MOST_DOCUMENTS, share: float = MOST_SHARE) -> DataFrame:
+    """(of_host, common): hashes of the lines that more than ``share`` percent of a host's different texts hold.
+
+    More than ``most`` texts must hold a line; exact copies of a text count once.
+    A host has at most 100 / ``share`` times as many such lines as its texts have on average.
+    """
+    rows = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(WORD))
+    texts = stored(docs.select("host", F.xxhash64("text").alias("text_hash"),
+                               F.array_distinct(F.transform(rows, _line_hash)).alias("lines"))
+                   .groupBy("host", "text_hash").agg(F.first("lines").alias("lines")), "lines")
+    sizes = texts.groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("size"))
+    return (texts.select("host", F.explode("lines").alias("line"))
             .groupBy("host", "line").agg(F.count("line").alias("texts")).where(F.col("texts") > most)
-            .select("host", "line"))
+            .join(sizes, F.col("host").eqNullSafe(F.col("of_host")))
+            .where(100 * F.col("texts") > share * F.col("size"))
+            .groupBy("of_host").agg(F.collect_list("line").alias("common")))
+
+
+def without_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``clean``: its ``text`` without the lines whose hashes are in ``common``, which is dropped."""
+    hashed = (docs.withColumn("rows", F.when(F.col("common").isNotNull(), F.split("text", "\n", -1)))
+              .withColumn("hashes", F.transform("rows", _line_hash))
+              .withColumn("found", F.array_intersect("hashes", "common")))
+    left = F.filter("rows", lambda line, i: ~F.array_contains("found", F.get("hashes", i)))
+    return (hashed.withColumn("clean", F.when(F.size("found") > 0, F.array_join(left, "\n")).otherwise(F.col("text")))
+            .drop("common", "rows", "hashes", "found"))
 
 
 def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-            most: int = MOST_DOCUMENTS, least_left: int = LEAST_LEFT) -> DataFrame:
-    """Per row of ``docs``: its measures, base_failed, n_boilerplate_words and kept.
+            most: int = MOST_DOCUMENTS, share: float = MOST_SHARE, least_left: int = LEAST_LEFT) -> DataFrame:
+    """Per row of ``docs``: its measures, n_boilerplate_words, base_failed and kept.
 
-    A null text counts as empty and fails; documents without a host share one.
-    Repeated rows are judged alike.
+    The measures are those of the whole text. A null text counts as empty and
+    fails; documents without a host share one. Repeated rows are judged alike.
     """
-    measures = stored(text_measures(docs, id_col, text_col, host_col)
-                      .withColumn("row", F.monotonically_increasing_id()), "measures")
-    common = stored(boilerplate(measures, most), "boilerplate").withColumnRenamed("host", "of_host")
-    lost = (measures.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
-            .join(common.withColumnRenamed("line", "common"),
-                  F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("common")))
-            .groupBy("row").agg(F.sum("words").alias("n_boilerplate_words")))
+    read = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host"),
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    common = stored(boilerplate(read, most, share), "boilerplate")
+    cleaned = without_lines(read.join(common, F.col("host").eqNullSafe(F.col("of_host")), "left").drop("host", "of_host"))
+    words_left = F.when(F.col("clean") == F.col("text"), F.col("n_words")).otherwise(
+        F.size(F.regexp_extract_all("clean", F.lit(WORD), F.lit(0))))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return (measures.drop("lines", "text_hash").join(lost, "row", "left").drop("row", "host")
-            .withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)).cast("long"))
+    return (text_measures(cleaned).withColumn("n_boilerplate_words", F.col("n_words") - words_left)
             .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (100 * (F.col("n_words") - F.col("n_boilerplate_words")) >= least_left * F.col("n_words"))))
+            .withColumn("kept", ~failed & (100 * (F.col("n_words") - F.col("n_boilerplate_words")) >= least_left * F.col("n_words")))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words",
+                    "base_failed", "kept"))
