@@ -89,7 +89,7 @@ def without_lines(docs: DataFrame) -> DataFrame:
 
 def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
             most: int = MOST_DOCUMENTS, share: float = MOST_SHARE, least_left: int = LEAST_LEFT) -> DataFrame:
-    """Per row of ``docs``: its measures, n_boilerplate_words, base_failed and kept.
+    """Per row of ``docs``: its measures, n_boilerplate_words, base_failed, kept and the text without boilerplate.
 
     The measures are those of the whole text. A null text counts as empty and
     fails; documents without a host share one. Repeated rows are judged alike.
@@ -104,5 +104,6 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
     return (text_measures(cleaned).withColumn("n_boilerplate_words", F.col("n_words") - words_left)
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (100 * (F.col("n_words") - F.col("n_boilerplate_words")) >= least_left * F.col("n_words")))
+            .drop("text").withColumnRenamed("clean", "text")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words",
-                    "base_failed", "kept"))
+                    "base_failed", "kept", "text"))

@@ -40,7 +40,7 @@ def test_documents_made_of_common_lines_are_rejected(spark, documents):
     assert kept == {i: i % 5 != 0 for i in range(30)} | {100 + i: True for i in range(40)}
 
 
-def test_common_lines_are_found_at_every_host_size(spark, documents):
+def test_common_lines_are_removed_at_every_host_size(spark, documents):
     """Made-up documents: a tenth of each host's texts hold its notice, a fiftieth another line."""
     letters = lambda n: "".join(chr(97 + int(c)) for c in str(n))
     notice, rare = "Example notice  of 2024", "seldom seen"
@@ -50,8 +50,8 @@ def test_common_lines_are_found_at_every_host_size(spark, documents):
             own = [f"{size} own {letters(i)} {letters(j)}" for j in range(3)]
             lines = [own[0], *[notice.upper() if i % 20 else notice] * (i % 10 == 0), "", own[1], *[rare] * (i % 50 == 0), own[2], ""]
             rows.append((size * 10 + i, "\n".join(lines), f"host{size}"))
-            expected[size * 10 + i] = 4 * (i % 10 == 0)
-    assert {r.doc_id: r.n_boilerplate_words for r in quality(documents(rows)).collect()} == expected
+            expected[size * 10 + i] = ("\n".join(x for x in lines if x.lower() != notice.lower()), 4 * (i % 10 == 0))
+    assert {r.doc_id: (r.text, r.n_boilerplate_words) for r in quality(documents(rows)).collect()} == expected
 
 
 def test_empty_table(spark, documents):
