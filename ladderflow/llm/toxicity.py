@@ -4,6 +4,10 @@ Labels say only that a document is toxic, not where. Each sentence gets a
 probability from its words, and a document is toxic unless every sentence is
 clean: p = 1 - prod(1 - p_sentence). Training that on document labels leaves
 the weight on the sentences that explain them, which then can be located.
+
+In training, the bias takes up what no known word explains. That is no evidence
+about a text and would add up with its length, so a text is scored only by what
+the words of its sentences add to the bias.
 """
 
 from __future__ import annotations
@@ -121,10 +125,12 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 def score_text(text: str | None, model: dict[str, float]) -> tuple[float, list[dict[str, int]]]:
     """Score of a whole text and the start and end (code points) of its offending sentences.
 
-    A text without sentences scores 0.
+    Sentences whose words do not speak for toxicity add nothing, however many
+    there are, unless the bias alone does. A text without sentences scores 0.
     """
     clean, offending = 0.0, []
     known, bias = model.get, model[""]
+    unexplained = math.log1p(math.exp(bias)) if bias < 0 else 0.0
     text = text or ""
     lower = text.lower()
     if len(lower) != len(text):  # a few letters grow in lower case, which would shift the positions
@@ -137,7 +143,7 @@ def score_text(text: str | None, model: dict[str, float]) -> tuple[float, list[d
                 if weight is not None:
                     found[f] = weight
         logit = bias + sum(found.values())
-        clean -= math.log1p(math.exp(logit)) if logit < 30 else logit
+        clean -= max(0.0, (math.log1p(math.exp(logit)) if logit < 30 else logit) - unexplained)
         if logit >= 0:
             offending.append({"start": sentence.start(), "end": sentence.end()})
     return -math.expm1(clean), offending

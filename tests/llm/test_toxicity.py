@@ -31,6 +31,14 @@ def test_offending_sentences_are_found_from_document_labels(spark):
     assert tox.score_text("Plain words stand here. " * 500, model)[0] < 0.5
 
 
+def test_clean_texts_stay_clean_at_any_length(spark):
+    model = fitted(made_up(spark))
+    assert tox.score_text("Plain words stand here. " * 100_000, model)[0] < 0.5
+    assert tox.score_text("Plain words stand here. " * 100_000 + "What a gromble.", model)[0] > 0.5
+    toxic_only = fitted(made_up(spark).where("toxic = 1"))
+    assert tox.score_text("Plain words stand here.", toxic_only)[0] > 0.5
+
+
 def test_empty_texts_and_missing_labels(spark):
     model = fitted(made_up(spark))
     assert tox.score_text(None, model) == (0.0, []) and tox.score_text("", model) == (0.0, [])
