@@ -24,8 +24,9 @@ from ladderflow.llm.tables import stored
 
 # Vectors in a block.
 BLOCK = 4096
-# Groups into which candidate blocks are dealt; every query block is sent to each of them once.
+# Candidate blocks up to which there are as many groups as blocks, and blocks to a group in large tables.
 SHARDS = 64
+GROUPED = 16
 # Shares of each list that have been read when the bounds are compared.
 DEPTHS = (0.25, 0.5, 1.0)
 
@@ -92,6 +93,11 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ca
     return query_ids[row], ids[column], (queries[row] * candidates[column]).sum(axis=1)
 
 
+def shards(blocks: int) -> int:
+    """Groups into which candidate blocks are dealt; every query block is sent to each of them once."""
+    return max(1, min(blocks, SHARDS), blocks // GROUPED)
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
           factor: int = 256) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` best partners of each query row, ties to the smaller id.
@@ -106,10 +112,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
             .where(F.col("id").isNotNull() & F.col("vector").isNotNull()))
     schema = "length int, ids binary, matrix binary"
     blocks = stored(rows.select("id", "vector").mapInArrow(_packed, schema), "vectors")
-    asked = stored(rows.where("asks").select("id", "vector").coalesce(4).mapInArrow(_packed, schema), "queries")
+    groups = shards(blocks.count())
+    # Few tasks fill the query blocks; the shuffle leaves the search for queries to all tasks of the scan.
+    asked = stored(rows.where("asks").select("id", "vector").repartition(max(4, groups // 4)).mapInArrow(_packed, schema), "queries")
     asked = asked.select("length", F.col("ids").alias("q_ids"), F.col("matrix").alias("q_matrix"),
-                         F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))).alias("shard"))
-    blocks = blocks.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(SHARDS)).cast("int"))
+                         F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("shard"))
+    blocks = blocks.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

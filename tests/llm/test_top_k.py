@@ -3,6 +3,8 @@ import random
 
 from pyspark.sql import functions as F
 
+from ladderflow.llm import top_k as module
+from ladderflow.llm.tables import stored
 from ladderflow.llm.top_k import top_k
 
 
@@ -40,3 +42,16 @@ def test_empty_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.5]), (1, [0.5, 0.5]), (7, []), (8, []), (14, [1.0, 1.0])]
     got = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 7 == 0).collect()
     assert {(r.query_id, r.vec_id) for r in got} == {(0, 1), (0, 14), (14, 0), (14, 1)}
+
+
+def test_tasks_grow_with_the_table(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, label)
+
+    monkeypatch.setattr(module, "stored", noted)
+    check(spark, [(i, [float(i), 1.0]) for i in range(50)])
+    assert "Repartition 4, true" in plans["queries"]  # true: with a shuffle, so that the scan keeps its tasks
+    assert [module.shards(n) for n in (0, 1, 40, 500, 16_000)] == [1, 1, 40, 64, 1000]
