@@ -274,7 +274,8 @@ def flow_signal(spark, folder):
 
 
 def bucket_report(spark, folder):
-    return reports.bucket_report(_view(spark, folder))["daily"]
+    """Daily flows per bucket; the KPIs, top bucket, series and recent-date matrix are saved beside them."""
+    return _saved_report(spark, reports.bucket_report(cut(_view(spark, folder)), ticker=DEFAULT_TICKER), "daily")
 
 
 # ------------------------------------------------------------------ listing ----

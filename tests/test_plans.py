@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
@@ -57,3 +58,10 @@ def test_scan_reads_only_needed_columns(spark):
     text = plan_text(queries.weekend_observations(spark, f).select("date", "ticker"))
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", text).group(1)
     assert "aum" not in schema and "nav" not in schema
+
+
+def test_bucket_report_saves_all_parts(spark):
+    daily = queries.bucket_report(spark, folder("sf0.001"))
+    report = os.path.dirname(os.path.dirname(daily.inputFiles()[0]))
+    for part in ("kpis", "top_bucket", "daily", "series", "matrix", "matrix_totals", "ticker_series"):
+        assert not spark.read.parquet(f"{report}/{part}").isEmpty(), part
