@@ -14,7 +14,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderflow.llm import byte_pairs, main_text, mixing, near_duplicates, personal_data, quality, secrets, token_counts, top_k
+from ladderflow.llm import (
+    byte_pairs, filter_audit, main_text, manifest, mixing, multi_index, near_duplicates, personal_data, quality, secrets,
+    token_counts, top_k,
+)
 from ladderflow.llm import toxicity as tox
 from ladderflow.llm.tables import table
 
@@ -121,3 +124,27 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best partners of every fiftieth vector by inner product."""
     return top_k.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    return multi_index.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of applying them."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def altered(docs: DataFrame) -> DataFrame:
+    """Documents as a careless copy would hand them on: half of them, by a checksum of the id, have lost their line breaks."""
+    loses = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.lit(False))
+    return docs.withColumn("text", F.when(loses, F.translate("text", "\n", "")).otherwise(F.col("text")))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the hash tree of its source and of the table, and whether an altered copy is told apart."""
+    docs = table(spark, folder, "documents")
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    changed = altered(docs.withColumn("leaf", manifest.row_digest(*map(F.col, columns))))
+    return manifest.prove(changed.select(F.col("source").alias("group"), "doc_id", "leaf", manifest.row_digest(*map(F.col, columns)).alias("claimed")))
