@@ -3,28 +3,29 @@
 The distinct pieces of a slice of texts are laid out in matrices, one row per
 piece, in buckets of similar length. In every round each row merges its leftmost
 pair of lowest rank, found in a hash table of all mergeable pairs; the rest of
-the row moves up, and finished rows leave the matrix. Decoding gathers the bytes
-of all tokens of a slice in one step.
+the row moves up, and finished rows leave the matrix. A piece too long for a row
+merges by the same rule, with its pairs in a heap. Decoding gathers the bytes of
+all tokens of a slice in one step.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ladderflow.llm.pieces import pieces
+from ladderflow.llm.pieces import all_pieces
 
 NO_RANK = np.iinfo(np.int32).max
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-# Pieces that a worker remembers, and bytes of text whose pieces are merged together.
-REMEMBERED, TOGETHER = 200_000, 1 << 20
+# Pieces that a worker remembers, bytes of text whose pieces are merged together, and of the longest piece in a matrix.
+REMEMBERED, TOGETHER, LONGEST = 200_000, 1 << 20, 1024
 
 
 def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -88,23 +89,51 @@ class BytePairs:
         self.lengths = np.array([len(t) for t in by_rank], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.buffer = np.frombuffer(b"".join(by_rank), np.uint8)
-        self._forget()
-
-    def merge(self, rows: list[bytes]) -> list[np.ndarray]:
-        """Tokens of each piece."""
-        out: list[np.ndarray] = [np.zeros(0, np.int32)] * len(rows)
-        whole = [self.tokens.get(row) for row in rows]
-        sizes = np.array([len(row) if token is None else 0 for row, token in zip(rows, whole)])
-        for i, token in enumerate(whole):
-            if token is not None:
-                out[i] = np.array([token], np.int32)
-        buckets = np.ceil(np.log2(np.maximum(sizes, 1)) * 2).astype(int)
-        for bucket in np.unique(buckets[sizes > 0]):
-            members = np.flatnonzero((buckets == bucket) & (sizes > 0))
+        self.known: dict[bytes, int] = {}
+        self.held, self.sizes, self.uses = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def merge(self, rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens of all pieces in one run, and of each piece in the run its place in ``rows`` and its number of tokens."""
+        whole = np.fromiter((self.tokens.get(row, -1) for row in rows), np.int32, len(rows))
+        sizes = np.where(whole < 0, np.fromiter(map(len, rows), np.int64, len(rows)), 0)
+        known = np.flatnonzero(whole >= 0)
+        out = [(whole[known], known, np.ones(len(known), np.int64))]
+        for i in np.flatnonzero(sizes > LONGEST):
+            tokens = self._merge_long(rows[i])
+            out.append((tokens, np.array([i]), np.array([len(tokens)])))
+        buckets = np.where(sizes > LONGEST, 0, np.ceil(np.log2(np.maximum(sizes, 1)) * 2).astype(int) + (sizes > 0))
+        for bucket in np.unique(buckets[buckets > 0]):
+            members = np.flatnonzero(buckets == bucket)
             width = int(sizes[members].max())
             for part in range(0, len(members), max(1, (1 << 18) // width)):
                 self._merge_bucket(rows, members[part:part + max(1, (1 << 18) // width)], sizes, width, out)
-        return out
+        return tuple(np.concatenate(x) for x in zip(*out))
+
+    def _merge_long(self, row: bytes) -> np.ndarray:
+        """Tokens of one long piece: the lowest rank first, of equal ones the leftmost."""
+        following, before = list(range(1, len(row) + 2)), list(range(-1, len(row)))
+        rank = self.tokens.get
+        heap = [(found, i, i + 2) for i in range(len(row) - 1) if (found := rank(row[i:i + 2])) is not None]
+        heapq.heapify(heap)
+        end = len(row)
+        while heap:
+            _, i, stop = heapq.heappop(heap)
+            middle = following[i]
+            # Either part has merged with another one meanwhile.
+            if middle < 0 or middle >= end or following[middle] != stop:
+                continue
+            following[i], following[middle] = stop, -1
+            if stop < end:
+                before[stop] = i
+                if (found := rank(row[i:following[stop]])) is not None:
+                    heapq.heappush(heap, (found, i, following[stop]))
+            if i and (found := rank(row[before[i]:stop])) is not None:
+                heapq.heappush(heap, (found, before[i], stop))
+        out, i = [], 0
+        while i < end:
+            out.append(rank(row[i:following[i]]))
+            i = following[i]
+        return np.array(out, np.int32)
 
     def _merge_bucket(self, rows, members, sizes, width, out) -> None:
         length = sizes[members]
@@ -119,9 +148,7 @@ class BytePairs:
             done = best == NO_RANK
             if done.any():
                 ended = np.flatnonzero(done)
-                tokens = ids[ended][np.arange(width + 1) < length[ended, None]]
-                for i, part in zip(members[ended], np.split(tokens, np.cumsum(length[ended])[:-1])):
-                    out[i] = part
+                out.append((ids[ended][np.arange(width + 1) < length[ended, None]], members[ended], length[ended]))
                 keep = ~done
                 members, length, at, best = members[keep], length[keep], at[keep], best[keep]
                 if not len(members):
@@ -140,26 +167,36 @@ class BytePairs:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts in one run, and how many belong to each."""
-        cut = [pieces(text) for text in texts]
+        cut, counts = all_pieces(texts)
+        cut = cut.dictionary_encode()
+        distinct = cut.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
             self._forget()
-        new = list(set().union(*cut).difference(self.known))
+        new = [piece for piece in distinct if piece not in self.known]
         if new:
-            merged = self.merge([p.encode() for p in new])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, merged), np.int64, len(merged))])
-            self.held = np.concatenate([self.held, *merged])
-        counts = [len(row) for row in cut]
-        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, sum(counts))
+            merged, order, sizes = self.merge(new)
+            self.known.update(zip(map(new.__getitem__, order.tolist()), range(len(self.known), len(self.known) + len(new))))
+            self.sizes, self.held = np.concatenate([self.sizes, sizes]), np.concatenate([self.held, merged])
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
+        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[cut.indices.to_numpy()]
+        self.uses += np.bincount(at, minlength=len(self.uses))
         sizes = self.sizes[at]
         ids = self.held[_ragged((np.cumsum(self.sizes) - self.sizes)[at], sizes)]
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
         return ids, np.diff(ends)
 
     def _forget(self) -> None:
-        """Drop the pieces met so far: ``held`` has their tokens, ``sizes`` how many each."""
-        self.known: dict[str, int] = {}
-        self.held, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        """Drop pieces met once since the last time, or all if most of them were met again.
+
+        ``held`` has the tokens of the known pieces, ``sizes`` how many each and ``uses`` how often it was met.
+        """
+        kept = np.flatnonzero(self.uses > 1)
+        if len(kept) > REMEMBERED // 2:
+            kept = kept[:0]
+        self.held = self.held[_ragged((np.cumsum(self.sizes) - self.sizes)[kept], self.sizes[kept])]
+        pieces = list(self.known)
+        self.known = {pieces[i]: n for n, i in enumerate(kept.tolist())}
+        self.sizes, self.uses = self.sizes[kept], np.zeros(len(kept), np.int64)
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """Bytes of a run of tokens."""

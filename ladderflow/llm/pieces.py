@@ -15,12 +15,14 @@ import unicodedata
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # The characters with the White_Space property.
 WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 APOSTROPHE, BLANK = 0x27, 0x20
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
+_FIRST_OF_ENDING = np.isin(np.arange(128), [ord(e[0]) for e in ENDINGS])
 
 
 @lru_cache(maxsize=1)
@@ -44,7 +46,7 @@ def piece_starts(text: str) -> np.ndarray:
     begins[last] = True
     begins[last + 1] = codes[last] != BLANK
     quotes = np.flatnonzero((codes == APOSTROPHE) & begins)
-    for at in quotes[np.isin(codes[np.minimum(quotes + 1, len(codes) - 1)], [ord(e[0]) for e in ENDINGS])]:
+    for at in quotes[_FIRST_OF_ENDING[np.minimum(codes[np.minimum(quotes + 1, len(codes) - 1)], 127)]]:
         ending = next((e for e in ENDINGS if text.startswith(e, at + 1)), None)
         if ending:
             begins[at + 1] = False
@@ -57,3 +59,19 @@ def pieces(text: str) -> list[str]:
     """The pieces of a text; together they are the text."""
     cuts = piece_starts(text).tolist()
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+
+
+def all_pieces(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts as one array of bytes, and how many belong to each text."""
+    parts, starts, base = [], [], 0
+    for text in texts:
+        data, begins = text.encode(), piece_starts(text)
+        if len(data) > len(text):  # from code points to bytes
+            first_bytes = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+            begins = first_bytes[begins]
+        parts.append(data)
+        starts.append(begins + base)
+        base += len(data)
+    offsets = np.concatenate([*starts, [base]]).astype(np.int64)
+    return (pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(parts))]),
+            np.fromiter(map(len, starts), np.int64, len(starts)))

@@ -1,4 +1,6 @@
 import base64
+import random
+import time
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ladderflow.llm import byte_pairs
 from ladderflow.llm.byte_pairs import BytePairs, decoded, encoded
 from ladderflow.llm.pieces import pieces
 from ladderflow.llm.token_counts import PrefixCounts, token_count, truncated
@@ -77,3 +80,26 @@ def test_counting_and_truncating_columns(spark, documents, counted):
     for row in rows.collect():
         assert row.n == counted(row.text or "")
         assert row.cut is None if row.text is None else row.text.startswith(row.cut) and counted(row.cut) <= 4
+
+
+def test_a_very_long_word_takes_seconds(library):
+    """One made-up word of a million letters, and shorter ones around the length where matrices end."""
+    rng = random.Random(8)
+    words = ["".join(rng.choice("etaoinshrdlu") for _ in range(n)) for n in (1_000_000, byte_pairs.LONGEST, byte_pairs.LONGEST + 1, 20_000)]
+    words += ["a" * 5000, "ab" * 3000 + "é" * 999]
+    started = time.process_time()
+    coder = BytePairs(open(tokenizer(RANKS), "rb").read())
+    ids, sizes = coder.encode(words)
+    assert time.process_time() - started < 60
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [library.encode_ordinary(word) for word in words]
+
+
+def test_forgetting_pieces_changes_nothing(monkeypatch, library):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 50)
+    rng = random.Random(9)
+    one = BytePairs(open(tokenizer(RANKS), "rb").read())
+    for _ in range(30):
+        texts = [" ".join(rng.choice("abc") * rng.randrange(1, 9) + str(rng.randrange(60)) for _ in range(20)) for _ in range(3)]
+        ids, _ = one.encode(texts)
+        assert ids.tolist() == [i for text in texts for i in library.encode_ordinary(text)]
+    assert len(one.known) < 500
