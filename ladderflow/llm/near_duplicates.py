@@ -58,7 +58,7 @@ def fewest_matches(similarity: float, coordinates: int = COORDINATES, miss: floa
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
