@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,9 +87,7 @@ class BytePairs:
         by_rank = [b""] * (max(self.tokens.values()) + 1)
         for token, rank in self.tokens.items():
             by_rank[rank] = token
-        self.lengths = np.array([len(t) for t in by_rank], np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.buffer = np.frombuffer(b"".join(by_rank), np.uint8)
+        self.by_rank = pa.array(by_rank, pa.large_binary())
         self.known: dict[bytes, int] = {}
         self.held, self.sizes, self.uses = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -198,9 +197,12 @@ class BytePairs:
         self.known = {pieces[i]: n for n, i in enumerate(kept.tolist())}
         self.sizes, self.uses = self.sizes[kept], np.zeros(len(kept), np.int64)
 
-    def decode(self, ids: np.ndarray) -> np.ndarray:
-        """Bytes of a run of tokens."""
-        return self.buffer[_ragged(self.starts[ids], self.lengths[ids])]
+    def decode(self, ids: pa.Array, counts: np.ndarray) -> pa.Array:
+        """Bytes of texts, given the tokens of all in one run and how many belong to each."""
+        _, starts, data = self.by_rank.take(ids).buffers()
+        ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+        offsets = np.frombuffer(starts, np.int64)[ends] if len(ids) else np.zeros(len(ends), np.int64)
+        return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), data])
 
 
 @lru_cache(maxsize=2)
@@ -245,8 +247,7 @@ def decoded(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         coder = _coder(content.value)
-        return pa.array([coder.decode(row.values.to_numpy(zero_copy_only=False)).tobytes() if row.is_valid else b""
-                         for row in rows], pa.binary())
+        return coder.decode(rows.flatten(), pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False))
     return decode(ids)
 
 

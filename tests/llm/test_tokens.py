@@ -3,6 +3,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -52,7 +53,7 @@ def test_encoding_equals_the_library_and_round_trips(library, small_documents):
     ids, sizes = coder.encode(texts)
     for text, own in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
         assert own.tolist() == library.encode_ordinary(text)
-        assert coder.decode(own).tobytes() == text.encode()
+    assert coder.decode(pa.array(ids), sizes).to_pylist() == [text.encode() for text in texts]
 
 
 def test_encoding_columns(spark, documents, library):
