@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.columns import iso_date, landing_order
 from ladderflow.sources.chart import bar_count, chart_rejects, well_formed
-from ladderflow.sources.listing import _ENVELOPE, listing_rejects
+from ladderflow.sources.listing import item_list, listing_rejects
 from ladderflow.sources.tables import raw_scan
 
 AUDIT_RULES = ("master_duplicate_ticker", "master_null_name", "master_null_target_date",
@@ -29,35 +29,22 @@ def _rule_rows(counts: DataFrame, rules: list[str]) -> DataFrame:
 
 def constraint_audit(master: DataFrame, raw: DataFrame) -> DataFrame:
     """Violations of the stored tables' keys, required columns and ticker references, per rule."""
-    m = master.agg(
-        F.count_if(F.col("name").isNull()).alias("master_null_name"),
-        F.count_if(F.col("target_date").isNull()).alias("master_null_target_date"),
-        F.count_if(F.col("asset_class").isNull()).alias("master_null_asset_class"),
-        F.count_if(F.col("target_date").isNotNull() & iso_date("target_date").isNull()).alias("master_bad_target_date"),
-    )
-    r = raw.agg(
-        F.count_if(F.col("date").isNull() | F.col("ticker").isNull()).alias("raw_null_key"),
-        F.count_if(F.col("date").isNotNull() & iso_date("date").isNull()).alias("raw_bad_date"),
-    )
-    dup_master = (master.groupBy("ticker").count().where("count > 1")
-                  .agg(F.count(F.lit(1)).alias("master_duplicate_ticker")))
-    dup_raw = (raw.groupBy("date", "ticker").count().where("count > 1")
-               .agg(F.count(F.lit(1)).alias("raw_duplicate_key")))
-    orphans = (raw.select("ticker").where(F.col("ticker").isNotNull()).distinct()
-               .join(master.select("ticker"), "ticker", "left_anti")
-               .agg(F.count(F.lit(1)).alias("raw_orphan_ticker")))
-    parts = [
-        _rule_rows(dup_master, ["master_duplicate_ticker"]),
-        _rule_rows(m, ["master_null_name", "master_null_target_date", "master_null_asset_class",
-                       "master_bad_target_date"]),
-        _rule_rows(dup_raw, ["raw_duplicate_key"]),
-        _rule_rows(r, ["raw_null_key", "raw_bad_date"]),
-        _rule_rows(orphans, ["raw_orphan_ticker"]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # Each table is read once: violations are counted per key, then per ticker, where the two tables meet.
+    bad_target = F.col("target_date").isNotNull() & iso_date("target_date").isNull()
+    masters = master.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("funds"), (F.count(F.lit(1)) > 1).cast("long").alias("master_duplicate_ticker"),
+        *[F.count_if(F.col(c).isNull()).alias(f"master_null_{c}") for c in ("name", "target_date", "asset_class")],
+        F.count_if(bad_target).alias("master_bad_target_date"))
+    bad_date, null_key = F.col("date").isNotNull() & iso_date("date").isNull(), F.col("date").isNull() | F.col("ticker").isNull()
+    keys = raw.groupBy("date", "ticker").agg(F.count(F.lit(1)).alias("rows"))
+    rows = keys.groupBy("ticker").agg(
+        F.sum("rows").alias("rows"), F.count_if(F.col("rows") > 1).alias("raw_duplicate_key"),
+        F.sum(F.when(null_key, F.col("rows"))).alias("raw_null_key"), F.sum(F.when(bad_date, F.col("rows"))).alias("raw_bad_date"))
+    orphan = F.col("ticker").isNotNull() & (F.sum("rows") > 0) & F.sum("funds").isNull()
+    counted = [rule for rule in AUDIT_RULES if rule != "raw_orphan_ticker"]
+    tickers = (masters.unionByName(rows, allowMissingColumns=True).groupBy("ticker")
+               .agg(*[F.sum(rule).alias(rule) for rule in counted], orphan.cast("long").alias("raw_orphan_ticker")))
+    return _rule_rows(tickers.agg(*[F.sum(rule).alias(rule) for rule in AUDIT_RULES]), list(AUDIT_RULES))
 
 
 def orphan_observations(master: DataFrame, raw: DataFrame) -> DataFrame:
@@ -114,8 +101,7 @@ def _landing_counts(landed: DataFrame, source: str, key: str, bad) -> DataFrame:
 
 def landing_audit(listing_payloads: DataFrame, chart_payloads: DataFrame) -> DataFrame:
     """Per source and snapshot date: landed rows, byte-for-byte repeats, late landings, runs, unparseable."""
-    listing_bad = F.from_json("payload", _ENVELOPE).getField("result").getField("etfItemList").isNull()
-    return (_landing_counts(listing_payloads, "listing", "page", listing_bad)
+    return (_landing_counts(listing_payloads, "listing", "page", item_list().isNull())
             .unionByName(_landing_counts(chart_payloads, "chart", "ticker", ~well_formed())))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.functions.columns import duration_bucket, residual_duration
+from ladderflow.session import cut
 from ladderflow.sources.tables import master_scan, raw_scan
 
 FLOW_COLUMNS = ["date", "ticker", "duration", "duration_bucket", "net_shares_change",
@@ -93,6 +94,42 @@ def flow_frame(observations: DataFrame, master: DataFrame) -> DataFrame:
     return flow_moving_averages(net_fund_flow(previous_observation(with_duration(joined))))
 
 
+# Stored rows after a changed one whose flow or averages it can alter, and before it that these are computed from.
+REACH = 5
+_EVER = ("0001-01-01", "9999-12-31")
+
+
+def changed_spans(keys: DataFrame, funds: DataFrame | None = None) -> DataFrame:
+    """(ticker, first, last): from the first to the last changed observation of each fund.
+
+    ``keys`` are changed (date, ticker) pairs. ``funds`` are tickers whose master
+    row changed, which alters their whole history.
+    """
+    spans = keys.select("ticker", F.col("date").alias("first"), F.col("date").alias("last"))
+    if funds is not None:
+        spans = spans.unionByName(funds.select("ticker", *[F.lit(day).cast("date").alias(name) for name, day in zip(("first", "last"), _EVER)]))
+    return spans.where(F.col("first").isNotNull()).groupBy("ticker").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def flows_of_spans(observations: DataFrame, master: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Flows that changes to observations can alter, and the spans that they replace.
+
+    A changed row alters its own flow, the next one, and averages up to five rows
+    on; these need five rows before the first change. Only such rows take part, so
+    a daily batch costs a few rows a fund, however long its history. Changed
+    rows that are no longer stored leave a span without flows.
+    """
+    side = F.when(F.col("date") < F.col("first"), -1).when(F.col("date") > F.col("last"), 1).otherwise(0)
+    away = F.abs(F.datediff("date", F.when(F.col("side") < 0, F.col("first")).otherwise(F.col("last"))))
+    near = (raw_master_join(observations, master).join(spans, "ticker").withColumn("side", side)
+            .withColumn("place", F.row_number().over(Window.partitionBy("ticker", "side").orderBy(away)))
+            .where((F.col("side") == 0) | (F.col("place") <= REACH)))
+    found = cut(flow_moving_averages(net_fund_flow(previous_observation(with_duration(near)))).where(F.col("side") >= 0))
+    reached = found.groupBy("ticker").agg(F.max("date").alias("reached"))
+    return (found.select(*FLOW_COLUMNS),
+            spans.join(reached, "ticker", "left").select("ticker", "first", F.greatest("last", "reached").alias("last")))
+
+
 def process_flows(observations: DataFrame, master: DataFrame) -> DataFrame:
     """The daily flow table: one row per kept observation, keyed by date and ticker."""
     return flow_frame(observations, master).select(*FLOW_COLUMNS)

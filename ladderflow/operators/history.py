@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ladderflow.operators.common import latest_run_per_snapshot
 from ladderflow.operators.universe import discover_universe, listing_snapshot, top_funds_by_aum
 from ladderflow.session import cut
-from ladderflow.sources.chart import chart_bars
+from ladderflow.sources.chart import chart_ingest
 from ladderflow.sources.tables import raw_scan
 
 OBSERVATION_COLUMNS = ["date", "ticker", "shares_outstanding", "nav", "aum"]
@@ -116,7 +116,7 @@ def run_bars(chart_payloads: DataFrame, wanted: DataFrame | None = None) -> Data
         cols = ["run_id", "ticker"] if "ticker" in wanted.columns else ["run_id"]
         keys = wanted.select(*cols).distinct()
         chart_payloads = chart_payloads.join(keys, cols, "left_semi")
-    return chart_bars(chart_payloads)
+    return chart_ingest(chart_payloads)
 
 
 def snapshot_selection(listing_payloads: DataFrame, top_n: int | None = 10,

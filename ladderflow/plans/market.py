@@ -49,3 +49,44 @@ def flow_signal(frame: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
         F.count("nav_return").alias("pairs"), F.when(varied, F.corr("flow_rate", "nav_return")).alias("correlation"),
         F.avg(F.when(F.col("flow_rate") > 0, F.col("nav_return"))).alias("after_inflow"),
         F.avg(F.when(F.col("flow_rate") < 0, F.col("nav_return"))).alias("after_outflow"))
+
+
+def flow_alerts(view: DataFrame, rows: int = 20, min_flow: float = 100_000_000.0) -> DataFrame:
+    """Flows larger than all of the fund's last ``rows`` ones in the same direction.
+
+    Market values come in whole eok, so flows up to ``min_flow`` may be rounding
+    and raise no alert. ``last_as_large`` is the last earlier date with a flow at
+    least as large. Later observations never change earlier alerts.
+    """
+    flows = view.where("net_fund_flow IS NOT NULL").select("date", "ticker", "name", "net_fund_flow")
+    in_order = Window.partitionBy("ticker").orderBy("date")
+    last, flow = in_order.rowsBetween(-rows, -1), F.col("net_fund_flow")
+    alerts = (flows.withColumns({"earlier": F.count("date").over(last), "most": F.max(flow).over(last), "least": F.min(flow).over(last)})
+              .where((F.col("earlier") == rows) & (F.abs(flow) > min_flow)
+                     & (((flow > 0) & (flow > F.col("most"))) | ((flow < 0) & (flow < F.col("least"))))))
+    # A fund has one row a day at most, so its alerts meet no more rows than the calendar has days.
+    before = flows.select("ticker", F.col("date").alias("seen"), flow.alias("seen_flow"))
+    as_large = F.when(flow > 0, F.col("seen_flow") >= flow).otherwise(F.col("seen_flow") <= flow)
+    found = (alerts.select("ticker", "date", "net_fund_flow").join(before, "ticker").where((F.col("seen") < F.col("date")) & as_large)
+             .groupBy("ticker", "date").agg(F.max("seen").alias("last_as_large")))
+    return (alerts.join(found, ["ticker", "date"], "left")
+            .select("date", "ticker", "name", F.when(flow > 0, "inflow").otherwise("outflow").alias("direction"), "net_fund_flow", "last_as_large"))
+
+
+def maturity_rollover(view: DataFrame, days: int = 20) -> DataFrame:
+    """Flows into the remaining funds in the ``days`` days up to each target date and in those after it, per bucket.
+
+    ``funds`` and ``repaid`` are the maturing funds and their last assets. Target
+    dates whose two windows the view does not cover are left out.
+    """
+    target, date = F.col("target_date"), F.col("date")
+    covered = (F.date_sub("due", days - 1) >= view.agg(F.min("date")).scalar()) & (F.date_add("due", days) <= view.agg(F.max("date")).scalar())
+    due = (view.where(date <= target).groupBy("ticker").agg(F.max("target_date").alias("due"), F.max_by("aum", "date").alias("aum"))
+           .groupBy("due").agg(F.count("ticker").alias("funds"), F.coalesce(F.sum("aum"), F.lit(0)).alias("repaid")).where(covered))
+    # A day lies in the windows of the target dates around it; only daily sums are compared with them.
+    daily = (view.groupBy("date", "target_date", "duration_bucket").agg(F.coalesce(F.sum("net_fund_flow"), F.lit(0.0)).alias("flow"))
+             .withColumn("due", F.explode(F.sequence(F.date_sub("date", days), F.date_add("date", days - 1)))).where(target > F.col("due")))
+    flow = lambda side: F.sum(F.when(side, F.col("flow")).otherwise(0.0))
+    return (daily.join(due, "due").groupBy(F.col("due").alias("target_date"), "duration_bucket")
+            .agg(F.first("funds").alias("funds"), F.first("repaid").alias("repaid"),
+                 flow(date <= F.col("due")).alias("flow_before"), flow(date > F.col("due")).alias("flow_after")))

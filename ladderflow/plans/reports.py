@@ -18,6 +18,7 @@ from ladderflow.functions.columns import (
     BUCKET_LABELS, bucket_series_no, flow_direction, in_eok, money_text,
 )
 from ladderflow.operators.common import row_positions
+from ladderflow.session import cut
 
 RECENT_DATES = 5
 LOOKBACK_DAYS = 20
@@ -315,17 +316,22 @@ def formatted_kpis(rows: DataFrame) -> DataFrame:
     )
 
 
+def _range(view: DataFrame, start, end) -> tuple:
+    """The chosen range, or the default one if neither end is given."""
+    if start is None and end is None:
+        chosen = default_date_range(view)
+        return chosen.select("start_date").scalar(), chosen.select("end_date").scalar()
+    return start, end
+
+
 def fund_report(view: DataFrame, start=None, end=None, asset_class: str | None = None,
                 sort: str = "aum_desc", ticker: str | None = None) -> dict[str, DataFrame]:
     """The per-fund report: ranked summary, KPI row and, if asked, one fund's series.
 
     With neither ``start`` nor ``end`` the range is the default one; with only
-    one of them, all dates.
+    one of them, all dates. Only the report's own rows are kept for its parts.
     """
-    if start is None and end is None:
-        rng = default_date_range(view)
-        start, end = rng.select("start_date").scalar(), rng.select("end_date").scalar()
-    rows = report_rows(view, start, end, asset_class)
+    rows = cut(report_rows(view, *_range(view, start, end), asset_class))
     summary = row_positions(ticker_summary(rows), _sort_order(sort), "rank")
     table = summary.select(
         "rank", "name", "ticker", "target_date", "duration", "aum", "shares_outstanding",
@@ -348,12 +354,14 @@ def bucket_report(view: DataFrame, start=None, end=None, asset_class: str | None
                   ticker: str | None = None, n_recent: int = RECENT_DATES) -> dict[str, DataFrame]:
     """The bucket report: KPIs, daily bucket flows with the market average, series and matrix.
 
-    The five-date matrix ignores the range and class filters and reads the whole view.
+    The recent-date matrix ignores the range and class filters. Only the rows of
+    the report and of these dates are kept for its parts.
     """
-    if start is None and end is None:
-        rng = default_date_range(view)
-        start, end = rng.select("start_date").scalar(), rng.select("end_date").scalar()
-    rows = report_rows(view, start, end, asset_class)
+    s, e = map(_as_date, _range(view, start, end))
+    recent = F.col("date") >= recent_dates(view, n_recent).agg(F.min("date")).scalar()
+    ranged = s is not None and e is not None
+    kept = cut(view.where(recent | F.col("date").between(s, e)) if ranged else view)
+    rows = report_rows(kept, s, e, asset_class)
     kpis = rows.agg(
         in_eok(_flow_sum()).alias("flow_eok"),
         F.count_distinct("ticker").alias("funds"),
@@ -366,8 +374,8 @@ def bucket_report(view: DataFrame, start=None, end=None, asset_class: str | None
         "top_bucket": top_bucket(rows),
         "daily": daily.select("date", "duration_bucket", "flow_krw", "flow_eok", "market_flow_eok", "market_ma3_eok"),
         "series": bucket_series(rows),
-        "matrix": recent_bucket_pivot(view, n_recent),
-        "matrix_totals": recent_bucket_totals(view, n_recent),
+        "matrix": recent_bucket_pivot(kept, n_recent),
+        "matrix_totals": recent_bucket_totals(kept, n_recent),
     }
     if ticker is not None:
         out["ticker_series"] = ticker_series(rows, ticker)

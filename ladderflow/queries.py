@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderflow.functions.columns import asset_class
-from ladderflow.operators import audit, flows, history, trading_days, universe
+from ladderflow.operators import audit, flows, history, prices, trading_days, universe
 from ladderflow.operators.store import read_master, write_master, write_observations
 from ladderflow.plans import jobs, market, reports
-from ladderflow.session import cut, scratch_dir
+from ladderflow.session import scratch_dir
 from ladderflow.sources import chart, listing, tables
 
 # The default fund and class of the single-fund and single-class reports.
@@ -55,7 +55,8 @@ def master_scan(spark, folder):
 
 
 def raw_scan(spark, folder):
-    return tables.raw_scan(_t(spark, folder, "daily_etf_raw"))
+    """Dated observations; those without a real date are kept beside them."""
+    return tables.raw_split(_t(spark, folder, "daily_etf_raw"))[0]
 
 
 def raw_master_join(spark, folder):
@@ -87,8 +88,8 @@ def duration_bucket(spark, folder):
 
 
 def process_flows(spark, folder):
-    """Flows computed from a store and saved in it, with undated observations kept aside."""
-    return jobs.process_store(spark, _seeded_store(spark, folder, "flows"))
+    """Flows of stored observations, saved in a store with undated observations kept aside."""
+    return jobs.process_observations(spark, scratch_dir(spark, "flows"), *_stored(spark, folder))
 
 
 def combined_view(spark, folder):
@@ -254,7 +255,7 @@ def _saved_report(spark, parts, main):
 
 def fund_report(spark, folder):
     """The ranked fund summary; the KPI row and the default fund's series are saved beside it."""
-    return _saved_report(spark, reports.fund_report(cut(_view(spark, folder)), ticker=DEFAULT_TICKER), "summary")
+    return _saved_report(spark, reports.fund_report(_view(spark, folder), ticker=DEFAULT_TICKER), "summary")
 
 
 def ordered_history(spark, folder):
@@ -265,6 +266,14 @@ def bucket_migration(spark, folder):
     return reports.bucket_migration(_frame(spark, folder))
 
 
+def flow_alerts(spark, folder):
+    return market.flow_alerts(_view(spark, folder))
+
+
+def maturity_rollover(spark, folder):
+    return market.maturity_rollover(_view(spark, folder))
+
+
 def maturity_ladder(spark, folder):
     return market.maturity_ladder(_view(spark, folder))
 
@@ -275,7 +284,7 @@ def flow_signal(spark, folder):
 
 def bucket_report(spark, folder):
     """Daily flows per bucket; the KPIs, top bucket, series and recent-date matrix are saved beside them."""
-    return _saved_report(spark, reports.bucket_report(cut(_view(spark, folder)), ticker=DEFAULT_TICKER), "daily")
+    return _saved_report(spark, reports.bucket_report(_view(spark, folder), ticker=DEFAULT_TICKER), "daily")
 
 
 # ------------------------------------------------------------------ listing ----
@@ -285,7 +294,8 @@ def _listing(spark, folder):
 
 
 def listing_ingest(spark, folder):
-    return listing.listing_ingest(_t(spark, folder, "listing_payloads"))
+    """Typed listing items; rejected pages and items are kept beside them."""
+    return listing.listing_split(_t(spark, folder, "listing_payloads"))[0]
 
 
 def implied_shares(spark, folder):
@@ -328,7 +338,20 @@ def universe_history(spark, folder):
 # -------------------------------------------------------------------- chart ----
 
 def chart_ingest(spark, folder):
-    return chart.chart_ingest(_t(spark, folder, "chart_payloads"))
+    """Dated closing prices; rejected histories and records are kept beside them."""
+    return chart.chart_split(_t(spark, folder, "chart_payloads"))[0]
+
+
+def price_history(spark, folder):
+    return chart.price_history(_t(spark, folder, "chart_payloads"))
+
+
+def refetch_plan(spark, folder):
+    return prices.refetch_plan(*_payloads(spark, folder), _t(spark, folder, "trading_calendar"))
+
+
+def price_premium(spark, folder):
+    return prices.price_premium(*_payloads(spark, folder))
 
 
 def chart_latest_fetch(spark, folder):

@@ -58,3 +58,11 @@ def cut(df: DataFrame) -> DataFrame:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/ladderflow-{label}-{uuid.uuid4().hex}"
+
+
+def split_rejects(rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """Rows without and with a ``reason``, computed once: one write keeps both apart in the shared checkpoint folder."""
+    path = scratch_dir(rows.sparkSession, label)
+    rows.withColumn("rejected", rows["reason"].isNotNull()).write.partitionBy("rejected").parquet(path)
+    kept = rows.sparkSession.read.schema(f"{rows.schema.toDDL()}, rejected boolean").parquet(path)
+    return kept.where("NOT rejected").drop("rejected"), kept.where("rejected").drop("rejected")

@@ -10,10 +10,11 @@ set aside with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.functions.columns import compact_date, is_number_text
+from ladderflow.session import split_rejects
 
 # A byte order mark, the XML declaration and a plain document type may stand only at the start of a document.
 _HEAD = (r"""^\x{FEFF}?(<\?xml\s+version\s*=\s*(["'])1\.[0-9]+\2(\s+encoding\s*=\s*(["'])[A-Za-z][A-Za-z0-9._-]*\4)?"""
@@ -23,16 +24,18 @@ _OUTER = "landed-payload"
 _ONE_ROOT = f"/{_OUTER}[count(*) = 1 and not(text()[normalize-space()])]"
 
 
-def _reason(n_fields: Column, date: Column, close_text: Column) -> Column:
-    return (F.when(n_fields < 6, "bar_short")
-             .when(date.isNull(), "bar_bad_date")
-             .when(~is_number_text(close_text), "bar_bad_close"))
+# The form that the source sends: two elements around items whose data is printable ASCII. Anything else goes through the XML functions.
+_VALUE = r'"[\x20-\x7E&&[^"<&]]*"'
+_PLAIN = (r'^(<\?xml version="1\.0"( encoding="[A-Za-z][A-Za-z0-9._-]*")? \?>[ \t\r\n]*)?<protocol>[ \t\r\n]*<chartdata'
+          + "".join(f"( {name}={_VALUE})?" for name in ("symbol", "count", "timeframe", "precision", "origintime"))
+          + rf">[ \t\r\n]*(<item data={_VALUE} ?/>[ \t\r\n]*)*+</chartdata>[ \t\r\n]*</protocol>[ \t\r\n]*\z")
 
 
-def record_reason(data: Column) -> Column:
-    """Why a bar record is skipped: short, bad date or bad close; NULL for a good record."""
-    fields = F.split(data, r"\|", -1)
-    return _reason(F.size(fields), compact_date(F.get(fields, 0)), F.get(fields, 4))
+def _reason(fields: Column) -> Column:
+    """Why a record is skipped: short, bad date or bad close; NULL for a good one."""
+    return (F.when(F.size(fields) < 6, "bar_short")
+             .when(compact_date(F.get(fields, 0)).isNull(), "bar_bad_date")
+             .when(~is_number_text(F.get(fields, 4)), "bar_bad_close"))
 
 
 def item_data(payload: str = "payload") -> Column:
@@ -44,6 +47,8 @@ def item_data(payload: str = "payload") -> Column:
     the result if the payload has a single root and no text beside it. Document
     types that define entities are not accepted; white space beside the root may
     also be written as CDATA or character references.
+
+    Nearly all payloads have the form that ``_PLAIN`` recognises in one pass; they skip all this.
     """
     wrapped = F.concat(F.lit(f'<{_OUTER} one-root="">'), F.regexp_replace(payload, _HEAD, ""), F.lit(f"</{_OUTER}>"))
     # The check lets pass what XPath fails on: noncharacters, names with characters beyond U+FFFF (a reference
@@ -53,7 +58,8 @@ def item_data(payload: str = "payload") -> Column:
     safe = ~F.col(payload).rlike(rf"[\x{{FFFE}}\x{{FFFF}}]|</{_OUTER}") & parsed["broken"].isNull()
     found = F.xpath(wrapped, F.lit(f"{_ONE_ROOT}/@one-root | {_ONE_ROOT}//*[name() = 'item']/@*[name() = 'data']"))
     found = F.when(safe, found)
-    return F.when(F.size(found) > 0, F.slice(found, F.lit(2), F.size(found)))
+    found = F.when(F.size(found) > 0, F.slice(found, F.lit(2), F.size(found)))
+    return F.when(F.col(payload).rlike(_PLAIN), F.regexp_extract_all(payload, F.lit('<item data="([^"]*)"'))).otherwise(found)
 
 
 def well_formed(payload: str = "payload") -> Column:
@@ -63,51 +69,86 @@ def well_formed(payload: str = "payload") -> Column:
 
 def bar_count(payload: str = "payload") -> Column:
     """Number of accepted bar records of a payload (0 when it is not well-formed XML)."""
-    return F.coalesce(F.size(F.filter(item_data(payload), lambda d: record_reason(d).isNull())), F.lit(0))
+    return F.coalesce(F.size(F.filter(item_data(payload), lambda d: _reason(F.split(d, r"\|", -1)).isNull())), F.lit(0))
 
 
-def chart_records(payloads: DataFrame) -> DataFrame:
-    """Every bar record of every well-formed landed history, with its reject reason (NULL if kept).
+def chart_records(payloads: DataFrame, count: int | None = None) -> DataFrame:
+    """Every bar record of every landed history with its fields, date and reject reason (NULL if kept).
 
-    Payloads are parsed where they are read; copies of a landing yield the
-    same records and are removed afterwards on the much smaller record rows.
+    A history that is not well-formed has one row without a position. With
+    ``count`` only the last records of each history are given. Payloads are parsed
+    once, where they are read; copies of a landing yield the same records and are
+    removed afterwards on the much smaller record rows.
     """
     # In a projection of its own a payload is parsed once; the outer form keeps the planner from adding a filter that parses it again.
-    recs = (payloads.select("run_id", "as_of", "ticker", item_data().alias("items"))
-            .select("run_id", "as_of", "ticker", F.posexplode_outer("items").alias("pos", "data")).where("pos IS NOT NULL"))
-    fields = F.split("data", r"\|", -1)
-    recs = recs.select("run_id", "as_of", "ticker", F.col("pos").cast("int").alias("pos"),
-                       F.size(fields).alias("n_fields"),
-                       compact_date(F.get(fields, 0)).alias("date"),
-                       F.get(fields, 4).alias("close_text"))
-    return recs.withColumn("reason", _reason(F.col("n_fields"), F.col("date"), F.col("close_text")))
+    items = payloads.withColumn("items", item_data())
+    recs = (items.select("run_id", "as_of", "ticker", "landed_at", F.col("items").isNotNull().alias("parsed"), F.size("items").alias("n"),
+                         F.posexplode_outer("items").alias("pos", "data"))
+            .where("pos IS NOT NULL OR NOT parsed"))
+    if count is not None:
+        recs = recs.where(F.coalesce(F.col("pos") >= F.col("n") - count, F.lit(True)))
+    recs = recs.withColumn("fields", F.split("data", r"\|", -1))
+    return recs.select("run_id", "as_of", "ticker", "landed_at", F.col("pos").cast("int").alias("pos"), "fields",
+                       compact_date(F.get("fields", F.lit(0))).alias("date"),
+                       F.when(~F.col("parsed"), "chart_unparseable").otherwise(_reason(F.col("fields"))).alias("reason"))
+
 
+def number(fields: str, at: int) -> Column:
+    """One field of a record as a number, NULL if it is none."""
+    text = F.get(fields, F.lit(at))
+    return F.when(is_number_text(text), F.trim(text).try_cast("double"))
 
-def chart_bars(payloads: DataFrame) -> DataFrame:
-    """Accepted bars, copies removed: ``run_id, as_of, ticker, pos, date, close``.
+
+def _closes(payloads: DataFrame, count: int | None) -> DataFrame:
+    """All records with their close, copies removed.
 
     Copies are removed by a hash aggregate that first combines them inside each
     scan task, so even a landing copied many times never lands in one task.
     """
-    bars = chart_records(payloads).where(F.col("reason").isNull()).select(
-        "run_id", "as_of", "ticker", "pos", "date",
-        F.trim("close_text").try_cast("double").alias("close"),
-    )
-    return bars.distinct()
+    return chart_records(payloads, count).select("run_id", "as_of", "ticker", "pos", "date", number("fields", 4).alias("close"), "reason").distinct()
+
+
+def _accepted(closes: DataFrame) -> DataFrame:
+    return closes.where(F.col("reason").isNull()).drop("reason")
+
+
+def _rejected(closes: DataFrame) -> DataFrame:
+    return (closes.where(F.col("reason").isNotNull())
+            .select(F.lit("chart").alias("source"), "run_id", F.lit(None).cast("int").alias("page"), "ticker", "pos", "reason"))
 
 
-def chart_ingest(payloads: DataFrame) -> DataFrame:
-    """One dated closing price per accepted bar record, in payload order."""
-    return chart_bars(payloads)
+def chart_ingest(payloads: DataFrame, count: int | None = None) -> DataFrame:
+    """Accepted bars: ``run_id, as_of, ticker, pos, date, close``; with ``count`` from the last records of each history only."""
+    return _accepted(_closes(payloads, count))
 
 
 def chart_rejects(payloads: DataFrame) -> DataFrame:
     """Histories that are not well-formed XML and bar records that were skipped, with the reason."""
-    nowhere = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit("chart_unparseable").alias("reason")))
-    skipped = F.filter(F.transform("items", lambda d, i: F.struct(i.alias("pos"), record_reason(d).alias("reason"))),
-                       lambda r: r["reason"].isNotNull())
-    return (payloads.select("run_id", "ticker", item_data().alias("items"))
-            .select("run_id", "ticker", F.explode_outer(F.when(F.col("items").isNull(), nowhere).otherwise(skipped)).alias("r"))
-            .where("r IS NOT NULL")
-            .select(F.lit("chart").alias("source"), "run_id", F.lit(None).cast("int").alias("page"), "ticker", "r.pos", "r.reason")
-            .distinct())
+    return _rejected(_closes(payloads, None))
+
+
+def chart_split(payloads: DataFrame, count: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``chart_ingest`` and ``chart_rejects`` of landed histories that are parsed once for both."""
+    good, bad = split_rejects(_closes(payloads, count), "charts")
+    return _accepted(good), _rejected(bad)
+
+
+def price_history(payloads: DataFrame, count: int | None = None) -> DataFrame:
+    """One bar per fund and date out of all its fetched histories, with prices and volume.
+
+    The bar of the latest snapshot, landing and run wins, and of several in one
+    history the first; ``fetches`` is the number of runs that report the date, and
+    ``revised`` tells whether their closes differ. Bars without a positive close
+    do not count. ``count`` keeps the latest dates of each fund only.
+    """
+    values = {name: number("fields", at) for name, at in (("open", 1), ("high", 2), ("low", 3), ("close", 4), ("volume", 5))}
+    bars = chart_records(payloads).where(F.col("reason").isNull()).withColumns(values).where("close > 0")
+    latest = F.struct("as_of", "landed_at", "run_id", -F.col("pos"))
+    # Each scan task combines the fetches of a much-watched fund before anything moves.
+    history = bars.groupBy("date", "ticker").agg(
+        F.max(F.struct(latest.alias("at"), *values)).alias("bar"), F.count_distinct("run_id").alias("fetches"),
+        (F.min("close") < F.max("close")).alias("revised")).select("date", "ticker", *[f"bar.{name}" for name in values], "fetches", "revised")
+    if count is None:
+        return history
+    newest = Window.partitionBy("ticker").orderBy(F.col("date").desc())
+    return history.withColumn("place", F.row_number().over(newest)).where(F.col("place") <= count).drop("place")

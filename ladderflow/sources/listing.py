@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladderflow.functions.columns import is_number_text
+from ladderflow.session import split_rejects
 
 # Every leaf is read as text so that numbers, numeric strings and bad values
 # can be told apart after parsing.
@@ -27,13 +28,20 @@ _ENVELOPE = T.StructType([
 _ITEM = T.StructType([T.StructField(n, T.StringType()) for n in ("itemcode", "itemname", "nav", "marketSum")])
 
 
+# Only what the JSON standard allows.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def item_list(payload: str = "payload") -> Column:
+    """The items of a landed page as texts; NULL if it is not JSON or has no item list."""
+    # In brackets, text after the page's JSON makes the whole invalid or a longer list.
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(_ENVELOPE), _STRICT)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))).getField("result").getField("etfItemList")
+
+
 def listing_pages(payloads: DataFrame) -> DataFrame:
     """Every landed page with its item list (NULL when unparseable); copies are not removed here."""
-    # In brackets, text after the page's JSON makes the whole invalid or a longer list.
-    parsed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(_ENVELOPE))
-    page = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
-    return payloads.select("run_id", "as_of", "page", "landed_at",
-                           page.getField("result").getField("etfItemList").alias("items"))
+    return payloads.select("run_id", "as_of", "page", "landed_at", item_list().alias("items"))
 
 
 # KRW in an eok, and the bound of a bigint.
@@ -73,18 +81,18 @@ def _countable(nav: str, market_sum: str) -> Column:
 
 
 def listing_items(payloads: DataFrame) -> DataFrame:
-    """Every item of every parseable page, with its run position and reject reason (NULL if kept).
+    """Every item of every page, with its run position and reject reason (NULL if kept).
 
-    Pages are parsed where they are read; copies of a page give identical item
-    rows, removed with a hash aggregate that combines copies inside each scan
-    task before anything moves.
+    An unparseable page has one row without a position. Pages are parsed where
+    they are read; copies of a page give identical item rows, removed with a hash
+    aggregate that combines copies inside each scan task before anything moves.
     """
     pages = listing_pages(payloads)
-    items = pages.where(F.col("items").isNotNull()).select(
-        "run_id", "as_of", "page", F.posexplode("items").alias("page_pos", "item_text"))
-    item = F.from_json("item_text", _ITEM)
+    items = pages.select("run_id", "as_of", "page", F.col("items").isNotNull().alias("parsed"),
+                         F.posexplode_outer("items").alias("page_pos", "item_text")).where("page_pos IS NOT NULL OR NOT parsed")
+    item = F.from_json("item_text", _ITEM, _STRICT)
     parsed = items.select(
-        "run_id", "as_of", "page", F.col("page_pos").cast("int").alias("page_pos"),
+        "run_id", "as_of", "page", "parsed", F.col("page_pos").cast("int").alias("page_pos"),
         item.getField("itemcode").alias("code"),
         item.getField("itemname").alias("itemname"),
         item.getField("nav").alias("nav_text"),
@@ -92,16 +100,16 @@ def listing_items(payloads: DataFrame) -> DataFrame:
     ).distinct()
     bad_number = ((F.col("nav_text").isNotNull() & ~is_number_text("nav_text"))
                   | (F.col("sum_text").isNotNull() & ~is_number_text("sum_text")) | ~_countable("nav_text", "sum_text"))
-    reason = (F.when(F.col("code").isNull() | (F.col("code") == ""), "item_no_code")
+    reason = (F.when(~F.col("parsed"), "listing_unparseable")
+               .when(F.col("code").isNull() | (F.col("code") == ""), "item_no_code")
                .when(bad_number, "item_bad_number"))
     return (parsed.join(_item_offsets(pages), ["run_id", "page"])
             .withColumn("pos", F.col("offset") + F.col("page_pos"))
-            .withColumn("reason", reason))
+            .withColumn("reason", reason).drop("parsed", "offset"))
 
 
-def listing_ingest(payloads: DataFrame) -> DataFrame:
-    """One typed row per accepted listing item, in run order (``pos``)."""
-    return listing_items(payloads).where(F.col("reason").isNull()).select(
+def _accepted(items: DataFrame) -> DataFrame:
+    return items.where(F.col("reason").isNull()).select(
         "run_id", "as_of", "page", "pos",
         F.col("code").alias("ticker"),
         F.coalesce("itemname", F.lit("")).alias("name"),
@@ -110,6 +118,28 @@ def listing_ingest(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _rejected(items: DataFrame) -> DataFrame:
+    return items.where(F.col("reason").isNotNull()).select(
+        F.lit("listing").alias("source"), "run_id", "page", F.when(F.col("code") != "", F.col("code")).alias("ticker"),
+        F.col("page_pos").alias("pos"), "reason")
+
+
+def listing_ingest(payloads: DataFrame) -> DataFrame:
+    """One typed row per accepted listing item, in run order (``pos``)."""
+    return _accepted(listing_items(payloads))
+
+
+def listing_rejects(payloads: DataFrame) -> DataFrame:
+    """Unparseable pages and rejected items, with the reason."""
+    return _rejected(listing_items(payloads))
+
+
+def listing_split(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``listing_ingest`` and ``listing_rejects`` of landed pages that are parsed once for both."""
+    good, bad = split_rejects(listing_items(payloads), "listings")
+    return _accepted(good), _rejected(bad)
+
+
 def implied_shares(items: DataFrame) -> DataFrame:
     """Assets in KRW from the market value in eok, and shares implied by the NAV.
 
@@ -120,16 +150,3 @@ def implied_shares(items: DataFrame) -> DataFrame:
         "shares_outstanding",
         F.when(F.col("nav") > 0, (F.col("aum") / F.col("nav")).cast("bigint")).otherwise(F.lit(0).cast("bigint")),
     )
-
-
-def listing_rejects(payloads: DataFrame) -> DataFrame:
-    """Unparseable pages and rejected items, with the reason."""
-    pages = listing_pages(payloads).where(F.col("items").isNull()).select(
-        F.lit("listing").alias("source"), "run_id", "page",
-        F.lit(None).cast("string").alias("ticker"), F.lit(None).cast("int").alias("pos"),
-        F.lit("listing_unparseable").alias("reason")).distinct()
-    items = listing_items(payloads).where(F.col("reason").isNotNull()).select(
-        F.lit("listing").alias("source"), "run_id", "page",
-        F.when(F.col("code") != "", F.col("code")).alias("ticker"),
-        F.col("page_pos").alias("pos"), "reason")
-    return pages.unionByName(items)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderflow.functions.columns import iso_date
+from ladderflow.session import split_rejects
 
 MASTER_COLUMNS = ["ticker", "name", "target_date", "asset_class", "is_active"]
 RAW_COLUMNS = ["date", "ticker", "shares_outstanding", "nav", "aum"]
@@ -68,3 +69,10 @@ def raw_rejects(raw: DataFrame) -> DataFrame:
     """Observations set aside by ``raw_scan``, with the reason."""
     return (raw.where(iso_date("date").isNull())
                .select(*RAW_COLUMNS, F.lit("raw_bad_date").alias("reason")))
+
+
+def raw_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``raw_scan`` and ``raw_rejects`` of a table in one pass over it."""
+    day = iso_date("date")
+    good, bad = split_rejects(raw.select(*RAW_COLUMNS, day.alias("day"), F.when(day.isNull(), "raw_bad_date").alias("reason")), "observations")
+    return good.select(F.col("day").alias("date"), *RAW_COLUMNS[1:]), bad.select(*RAW_COLUMNS, "reason")

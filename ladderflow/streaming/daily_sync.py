@@ -13,7 +13,9 @@ micro-batch (``foreachBatch``):
    date and fund, so late and out-of-order snapshots apply by ``as_of``;
 4. the master is the stored base with every selected fund described as in
    its latest selecting snapshot and active;
-5. flows are recomputed for the touched funds only, over their whole history.
+5. flows are recomputed from a fund's first changed date to five rows after
+   its last, or over its whole history if its master row changed;
+6. before a new batch, data that earlier ones superseded is removed.
 
 The stream keeps its progress in a checkpoint inside the store, so a restart
 neither skips nor repeats landed rows, and rerunning over the same rows
@@ -26,11 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderflow.operators.audit import payload_rejects
-from ladderflow.operators.flows import process_flows
+from ladderflow.operators.flows import changed_spans, flows_of_spans, process_flows
 from ladderflow.operators.history import collected_rows, selected_master, snapshot_selection
 from ladderflow.operators.store import (
-    merge_master, read_flows, read_master, read_observations, read_rows, replace_fund_flows,
-    write_flows, write_master, write_observations, write_parts,
+    merge_master, read_flows, read_master, read_observations, read_rows, remove_superseded, replace_flows,
+    versions, write_flows, write_master, write_observations, write_parts,
 )
 from ladderflow.session import cut
 from ladderflow.sources.tables import read_or_empty
@@ -109,6 +111,9 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
     # What a batch changes is told from the state before it, also when it is
     # replayed after a crash: its own versions carry its label and are left out.
     mark = f"batch{batch_id}"
+    if not any(version.endswith(f"-{mark}") for version in versions(spark, store.snapshots)):
+        for table in (store.snapshots, store.selections, store.etf_master, store.daily_etf_raw, store.duration_flow_daily):
+            remove_superseded(spark, table)
     old_rows = read_rows(spark, store.snapshots, SNAPSHOT_DDL, without=mark).where(F.col("as_of").isin(dates))
     old_keys = cut(old_rows.select("date", "ticker"))
     selected = cut(snapshot_selection(lp, top_n))
@@ -129,8 +134,8 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
     old_master = read_master(spark, store.etf_master, without=mark)
     write_master(master, store.etf_master, mark)
     master = read_master(spark, store.etf_master)
-    changed = master.select("ticker", "name", "target_date", "asset_class", "is_active") \
-        .exceptAll(old_master.select("ticker", "name", "target_date", "asset_class", "is_active")) \
+    changed = master.select("ticker", "target_date", "is_active") \
+        .exceptAll(old_master.select("ticker", "target_date", "is_active")) \
         .select("ticker")
 
     # Observations of affected months: base overridden by the replayed history.
@@ -144,9 +149,8 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
     merged = base.join(replayed.select("date", "ticker"), ["date", "ticker"], "left_anti").unionByName(replayed)
     write_parts(merged.withColumn("month", F.substring("date", 1, 7)), store.daily_etf_raw, "month", months)
 
-    touched = cut(keys.select("ticker").unionByName(changed).distinct())
-    observations = read_observations(spark, store.daily_etf_raw).join(touched, "ticker", "left_semi")
-    replace_fund_flows(spark, store.duration_flow_daily, process_flows(observations, master), touched)
+    observations = read_observations(spark, store.daily_etf_raw)
+    replace_flows(spark, store.duration_flow_daily, *flows_of_spans(observations, master, cut(changed_spans(keys, changed))))
 
 
 def _file_stream(spark: SparkSession, path: str, ddl: str, max_files: int | None = None) -> DataFrame:
