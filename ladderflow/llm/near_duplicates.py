@@ -11,12 +11,14 @@ two sets of similarity s agree in each coordinate with probability s. Every
 3. Per token, classes outside the largest group so far are paired with one picked
    member of it; each keeps the partner it collides with most. A few such rounds
    join large groups of copies at a cost linear in their size.
-4. Tokens whose classes are all joined are skipped; in the others, each class
-   outside the token's largest group is paired with every class of other groups.
+4. Tokens whose classes are all joined are skipped. The classes under the others
+   are gathered around the largest group of each token and described by the
+   shingles in which they differ from its centre. Classes near the centre are
+   linked by that alone; others are paired only with those that differ alike.
 5. Pairs with enough equal coordinates are confirmed on their full shingle sets.
 
-No pair within a group of joined copies is needed after step 3, and no pair
-between groups is left out in step 4, so the groups are those of all links.
+No pair within a group of joined copies is needed after step 3, and no similar
+pair between groups is left out in step 4, so the groups are those of all links.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.llm.tables import stored
@@ -36,6 +38,8 @@ from ladderflow.session import cut
 COORDINATES = 48
 # Most rounds in which classes are paired with one member of a large group, before all that is left is compared.
 TURNS = 5
+# Most texts from which the centre of a group is taken; any centre gives the same links, a good one fewer pairs.
+PICKED = 31
 # Chance that a pair at exactly the wanted similarity has too few equal coordinates.
 MISS = 1e-5
 
@@ -202,13 +206,89 @@ def _likely_partners(mixed: DataFrame, turn: int, percent: int) -> DataFrame:
             .groupBy("a").agg(F.max(F.struct("collisions", "b")).alias("best")).select("a", "best.b"))
 
 
-def _other_partners(mixed: DataFrame, percent: int) -> DataFrame:
-    """(a, b): the pairs of classes under a common token that are not in the same group."""
-    outside = mixed.where("root <> largest").select("token", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("root").alias("a_root"))
-    return (outside.join(mixed, "token")
-            .where((F.col("a_root") != F.col("root")) & ((F.col("root") == F.col("largest")) | (F.col("a") < F.col("node")))
-                   & _close_in_size("a_n", "n", percent))
-            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+def _centres(places: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """(hub, centre, common) from up to ``PICKED`` texts in and as many outside the largest group of a hub.
+
+    ``centre`` has the shingles of more than half of the inner texts; ``common``
+    the others that stand in several outer texts, the most frequent last.
+    """
+    def describe(members: pa.Table) -> pa.Table:
+        hashes = _WordHashes()
+        inner, outer = [], []
+        for text, inside in zip(members["text"], members["inside"]):
+            (inner if inside.as_py() else outer).append(shingles(text.as_py(), words, hashes))
+        found, counts = np.unique(np.concatenate(inner), return_counts=True)
+        centre = found[2 * counts > len(inner)]
+        found, counts = np.unique(np.concatenate([*outer, centre[:0]]), return_counts=True)
+        common = found[np.argsort(counts, kind="stable")][np.count_nonzero(counts == 1):]
+        common = common[~np.isin(common, centre)]
+        return pa.table({"hub": members["hub"][:1], "centre": pa.array([centre.view(np.int64)], pa.list_(pa.int64())),
+                         "common": pa.array([common.view(np.int64)], pa.list_(pa.int64()))})
+    inside = F.col("root") == F.col("hub")
+    drawn = F.row_number().over(Window.partitionBy("hub", "inside").orderBy(F.xxhash64("node"), "node"))
+    picked = places.withColumn("inside", inside).select("hub", "inside", "node", drawn.alias("draw")).where(F.col("draw") <= PICKED)
+    return (picked.join(texts, "node").select("hub", "inside", "text")
+            .groupBy("hub").applyInArrow(describe, "hub long, centre array<long>, common array<long>"))
+
+
+def _apart(text: Column, centre: Column, common: Column, words: int, percent: int) -> Column:
+    """How many shingles stand in only one of a text and a centre, and the first of them.
+
+    The text's own come first, the common ones among them last, then those of
+    the centre. A similar text lacks fewer of them than the returned ones are.
+    """
+    @F.arrow_udf("size int, first array<long>")
+    def apart(texts: pa.Array, centres: pa.Array, commons: pa.Array) -> pa.Array:
+        hashes, sizes, firsts = _WordHashes(), [], []
+        for one, other, frequent in zip(texts, centres, commons):
+            found = shingles(one.as_py(), words, hashes)
+            middle, frequent = (x.values.to_numpy().view(np.uint64) for x in (other, frequent))
+            own = np.setdiff1d(found, middle, assume_unique=True)
+            lacking = np.setdiff1d(middle, found, assume_unique=True)
+            ordered = np.concatenate([own[~np.isin(own, frequent)], frequent[np.isin(frequent, own)], lacking])
+            sizes.append(len(ordered))
+            firsts.append(ordered[:(100 - percent) * len(found) // percent + 1].view(np.int64))
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(firsts, pa.list_(pa.int64()))], ["size", "first"])
+    return apart(text, centre, common)
+
+
+def _around_centres(mixed: DataFrame, texts: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) that need no comparison, and the pairs (a, b) of different groups that do.
+
+    With D the shingles in only one of a set and the centre, two sets of n1 and
+    n2 shingles are similar if and only if
+
+        2 * (100 + percent) * |D1 and D2 in common| >= excess1 + excess2,
+        excess = (100 + percent) * |D| - (100 - percent) * n.
+
+    So all sets whose excess is made up for by that of the set nearest to the
+    centre are linked with it. Any other set must share what the right side asks
+    for with a partner, hence one of the first |D| - shared + 1 of each.
+    """
+    places = stored(mixed.select("node", "n", "root", F.col("largest").alias("hub")).distinct(), "places")
+    apart = _apart(F.col("text"), F.col("centre"), F.col("common"), words, percent)
+    placed = stored(places.join(texts, "node").join(stored(_centres(places, texts, words), "centres"), "hub")
+                    .select("hub", "node", "n", "root", apart.alias("apart")).select("hub", "node", "n", "root", "apart.*")
+                    .withColumn("excess", (100 + percent) * F.col("size").cast("long") - (100 - percent) * F.col("n")), "placed")
+    nearest = placed.groupBy("hub").agg(F.min(F.struct("excess", "node")).alias("nearest"))
+    placed = placed.join(nearest, "hub").withColumn("inside", F.col("excess") + F.col("nearest.excess") <= 0)
+    links = placed.where("inside AND node <> nearest.node").select(F.col("node").alias("a"), F.col("nearest.node").alias("b"))
+
+    def needed(other: str) -> Column:  # how many of the first are enough beside a partner of at least this excess
+        return F.col("size") + 1 - F.ceil((F.col("excess") + F.col(other)) / (2 * (100 + percent)))
+    outermost = placed.where("NOT inside").groupBy("hub").agg(F.min("excess").alias("outside"))
+    tokens = stored(placed.join(outermost, "hub").withColumn("few", needed("outside"))
+                    .withColumn("many", F.when(F.col("inside"), F.col("few")).otherwise(needed("nearest.excess")))
+                    .select("hub", "node", "n", "root", "inside", "few",
+                            F.posexplode(F.slice("first", F.lit(1), F.greatest("many", F.lit(0)).cast("int"))).alias("at", "token"))
+                    .select("hub", "token", "node", "n", "root", "inside", (F.col("at") < F.col("few")).alias("early")), "apart")
+    outside = tokens.where("NOT inside").select("hub", "token", F.col("node").alias("a"), F.col("n").alias("a_n"),
+                                                F.col("root").alias("a_root"), F.col("early").alias("a_early"))
+    pairs = (outside.join(tokens.where("early"), ["hub", "token"])
+             .where((F.col("a_root") != F.col("root")) & (F.col("inside") | (F.col("a_early") & (F.col("a") < F.col("node"))))
+                    & _close_in_size("a_n", "n", percent))
+             .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+    return links, pairs
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -249,7 +329,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         mixed = _mixed(postings, labels)
         if 10 * links.count() < outside:  # what is left outside is hardly near its group
             break
-    labels = _joined(labels, confirmed(_other_partners(mixed, percent)))
+    links, pairs = _around_centres(mixed, posted.select(F.col("doc_id").alias("node"), "text"), words, percent)
+    labels = _joined(labels, links.unionByName(confirmed(pairs)))
 
     classes = (sets.select("digest", "node").join(labels, "node", "left")
                .select("digest", F.coalesce("root", "node").alias("root")))
