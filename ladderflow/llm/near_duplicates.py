@@ -15,6 +15,7 @@ two sets of similarity s agree in each coordinate with probability s. Every
    are gathered around the largest group of each token and described by the
    shingles in which they differ from its centre. Classes near the centre are
    linked by that alone; others are paired only with those that differ alike.
+   Where only a few classes are gathered, each is paired with those of other groups.
 5. Pairs with enough equal coordinates are confirmed on their full shingle sets.
 
 No pair within a group of joined copies is needed after step 3, and no similar
@@ -37,7 +38,9 @@ from ladderflow.session import cut
 
 COORDINATES = 48
 # Most rounds in which classes are paired with one member of a large group, before all that is left is compared.
-TURNS = 5
+TURNS = 2
+# Around a group, up to this many classes are compared pair by pair, more through their centre.
+FEW = 16
 # Most texts from which the centre of a group is taken; any centre gives the same links, a good one fewer pairs.
 PICKED = 31
 # Chance that a pair at exactly the wanted similarity has too few equal coordinates.
@@ -206,6 +209,22 @@ def _likely_partners(mixed: DataFrame, turn: int, percent: int) -> DataFrame:
             .groupBy("a").agg(F.max(F.struct("collisions", "b")).alias("best")).select("a", "best.b"))
 
 
+def _by_size(mixed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The postings around largest groups with at most ``FEW`` classes in all, and those around others."""
+    sizes = mixed.groupBy("largest").agg(F.countDistinct("node").alias("classes"))
+    sized = stored(mixed.join(sizes, "largest"), "sized")
+    return sized.where(F.col("classes") <= FEW).drop("classes"), sized.where(F.col("classes") > FEW).drop("classes")
+
+
+def _other_partners(mixed: DataFrame, percent: int) -> DataFrame:
+    """(a, b): the pairs of classes under a common token that are not in the same group."""
+    outside = mixed.where("root <> largest").select("token", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("root").alias("a_root"))
+    return (outside.join(mixed, "token")
+            .where((F.col("a_root") != F.col("root")) & ((F.col("root") == F.col("largest")) | (F.col("a") < F.col("node")))
+                   & _close_in_size("a_n", "n", percent))
+            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+
+
 def _centres(places: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """(hub, centre, common) from up to ``PICKED`` texts in and as many outside the largest group of a hub.
 
@@ -318,7 +337,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         b = posted.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text"), F.col("signature").alias("b_signature"))
         equal = F.size(F.filter(F.zip_with("a_signature", "b_signature", lambda x, y: x == y), lambda same: same))
         near = stored(pairs.join(a.drop("a_text"), "a").join(b.drop("b_text"), "b").where(equal >= matches).select("a", "b"), "pairs")
-        return cut(near.join(a.drop("a_signature"), "a").join(b.drop("b_signature"), "b")
+        partners = b.drop("b_signature").join(near.select("b").distinct(), "b", "left_semi")  # before texts are moved
+        return cut(near.join(a.drop("a_signature"), "a").join(partners, "b")
                    .where(_similar(F.col("a_text"), F.col("b_text"), words, percent)).select("a", "b"))
 
     labels, mixed = None, _mixed(postings, None)
@@ -329,8 +349,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         mixed = _mixed(postings, labels)
         if 10 * links.count() < outside:  # what is left outside is hardly near its group
             break
-    links, pairs = _around_centres(mixed, posted.select(F.col("doc_id").alias("node"), "text"), words, percent)
-    labels = _joined(labels, links.unionByName(confirmed(pairs)))
+    small, large = _by_size(mixed)
+    links, pairs = _around_centres(large, posted.select(F.col("doc_id").alias("node"), "text"), words, percent)
+    labels = _joined(labels, links.unionByName(confirmed(pairs.unionByName(_other_partners(small, percent)).distinct())))
 
     classes = (sets.select("digest", "node").join(labels, "node", "left")
                .select("digest", F.coalesce("root", "node").alias("root")))
