@@ -12,8 +12,9 @@ two sets of similarity s agree in each coordinate with probability s. Every
    member of it; each keeps the partner it collides with most. A few such rounds
    join large groups of copies at a cost linear in their size.
 4. Tokens whose classes are all joined are skipped. The classes under the others
-   are gathered around the largest group of each token and described by the
-   shingles in which they differ from its centre. Classes near the centre are
+   are gathered around the largest group of each token. Those that agree with all
+   others there in too few coordinates are left out, the rest are described by the
+   shingles in which they differ from the centre. Classes near the centre are
    linked by that alone; others are paired only with those that differ alike.
    Where only a few classes are gathered, each is paired with those of other groups.
 5. Pairs with enough equal coordinates are confirmed on their full shingle sets.
@@ -216,6 +217,23 @@ def _by_size(mixed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sized.where(F.col("classes") <= FEW).drop("classes"), sized.where(F.col("classes") > FEW).drop("classes")
 
 
+def _agreeing(mixed: DataFrame, sets: DataFrame, matches: int) -> DataFrame:
+    """The postings of classes that agree with other groups around the same largest group in ``matches`` coordinates.
+
+    The coordinates are counted over all those groups together, so a class
+    left out here has too few with any single one of them.
+    """
+    places = mixed.select("largest", "node", "root").distinct()
+    values = (places.join(sets.select("node", "signature"), "node")
+              .select("largest", "node", "root", F.posexplode("signature").alias("at", "value"))
+              .repartition("largest", "at", "value"))
+    shared = (values.groupBy("largest", "at", "value").agg(F.min("root").alias("first"), F.max("root").alias("last"))
+              .where("first <> last").select("largest", "at", "value"))
+    enough = (values.join(shared, ["largest", "at", "value"]).groupBy("largest", "node").agg(F.count("at").alias("agreeing"))
+              .where(F.col("agreeing") >= matches).select("largest", "node"))
+    return mixed.join(enough, ["largest", "node"], "left_semi")
+
+
 def _other_partners(mixed: DataFrame, percent: int) -> DataFrame:
     """(a, b): the pairs of classes under a common token that are not in the same group."""
     outside = mixed.where("root <> largest").select("token", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("root").alias("a_root"))
@@ -236,8 +254,9 @@ def _centres(places: DataFrame, texts: DataFrame, words: int) -> DataFrame:
         inner, outer = [], []
         for text, inside in zip(members["text"], members["inside"]):
             (inner if inside.as_py() else outer).append(shingles(text.as_py(), words, hashes))
-        found, counts = np.unique(np.concatenate(inner), return_counts=True)
-        centre = found[2 * counts > len(inner)]
+        middle = inner or outer  # the members of the group itself may all be left out by now
+        found, counts = np.unique(np.concatenate(middle), return_counts=True)
+        centre = found[2 * counts > len(middle)]
         found, counts = np.unique(np.concatenate([*outer, centre[:0]]), return_counts=True)
         common = found[np.argsort(counts, kind="stable")][np.count_nonzero(counts == 1):]
         common = common[~np.isin(common, centre)]
@@ -327,18 +346,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stored(signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("digest")
                   .agg(F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("signature").alias("signature")), "sets")
     postings = stored(_postings(sets, matches), "postings")
-    # The only texts that are moved: those of classes with a posting.
-    posted = stored(texts.join(postings.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
-                    .groupBy("doc_id").agg(F.min("text").alias("text"))
-                    .join(sets.select(F.col("node").alias("doc_id"), "signature"), "doc_id"), "posted")
+    signatures = sets.select("node", "signature")
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        wanted = nodes.select(F.col("node").alias("doc_id")).distinct()
+        return stored(texts.join(wanted, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("node")).agg(F.min("text").alias("text")), "texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        a = posted.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text"), F.col("signature").alias("a_signature"))
-        b = posted.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text"), F.col("signature").alias("b_signature"))
+        a, b = (signatures.select(F.col("node").alias(end), F.col("signature").alias(f"{end}_signature")) for end in ("a", "b"))
         equal = F.size(F.filter(F.zip_with("a_signature", "b_signature", lambda x, y: x == y), lambda same: same))
-        near = stored(pairs.join(a.drop("a_text"), "a").join(b.drop("b_text"), "b").where(equal >= matches).select("a", "b"), "pairs")
-        partners = b.drop("b_signature").join(near.select("b").distinct(), "b", "left_semi")  # before texts are moved
-        return cut(near.join(a.drop("a_signature"), "a").join(partners, "b")
+        near = stored(pairs.join(a, "a").join(b, "b").where(equal >= matches).select("a", "b"), "pairs")
+        # Only texts of pairs with enough equal coordinates are moved.
+        compared = texts_of(near.select(F.col("a").alias("node")).unionByName(near.select(F.col("b").alias("node"))))
+        a, b = (compared.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text")) for end in ("a", "b"))
+        return cut(near.join(a, "a").join(b, "b")
                    .where(_similar(F.col("a_text"), F.col("b_text"), words, percent)).select("a", "b"))
 
     labels, mixed = None, _mixed(postings, None)
@@ -350,8 +371,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if 10 * links.count() < outside:  # what is left outside is hardly near its group
             break
     small, large = _by_size(mixed)
-    links, pairs = _around_centres(large, posted.select(F.col("doc_id").alias("node"), "text"), words, percent)
-    labels = _joined(labels, links.unionByName(confirmed(pairs.unionByName(_other_partners(small, percent)).distinct())))
+    thinned, large = _by_size(_agreeing(large, sets, matches))
+    links, pairs = _around_centres(large, texts_of(large), words, percent)
+    pairs = pairs.unionByName(_other_partners(small, percent)).unionByName(_other_partners(thinned, percent))
+    labels = _joined(labels, links.unionByName(confirmed(pairs.distinct())))
 
     classes = (sets.select("digest", "node").join(labels, "node", "left")
                .select("digest", F.coalesce("root", "node").alias("root")))
