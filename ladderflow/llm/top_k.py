@@ -38,6 +38,15 @@ def scaled(vector: Column, factor: int = 256) -> Column:
     return F.when((F.size(vector) > 0) & ~bad, whole)
 
 
+def _narrow(matrix: np.ndarray) -> np.ndarray:
+    """Whole numbers in the fewest bytes that hold all of them."""
+    return matrix.astype(np.result_type(np.min_scalar_type(min(matrix.min(), -1)), np.min_scalar_type(-1 - max(matrix.max(), 0))))
+
+
+def _matrix(packed: bytes, rows: int, length: int) -> np.ndarray:
+    return np.frombuffer(packed, f"i{len(packed) // (rows * length)}").reshape(rows, length).astype(np.int64)
+
+
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of vectors of one length: ids and components as bytes."""
     for batch in batches:
@@ -51,7 +60,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 matrix = values[starts[part][:, None] + np.arange(length)].astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(length)], pa.int32()), pa.array([ids[part].tobytes()], pa.binary()),
-                     pa.array([matrix.tobytes()], pa.binary())], ["length", "ids", "matrix"])
+                     pa.array([_narrow(matrix).tobytes()], pa.binary())], ["length", "ids", "matrix"])
 
 
 def _product(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -124,12 +133,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
             for row in range(batch.num_rows):
                 one = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
                 ids, query_ids = (np.frombuffer(one[c], np.int64) for c in ("ids", "q_ids"))
-                matrix, queries = (np.frombuffer(one[c], np.int64).reshape(-1, one["length"]) for c in ("matrix", "q_matrix"))
+                matrix, queries = (_matrix(one[c], len(n), one["length"]) for c, n in (("matrix", ids), ("q_matrix", query_ids)))
                 yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in search_block(query_ids, queries, ids, matrix, k)],
                                                  ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (blocks.join(asked, ["length", "shard"])
+    # There is a copy of every query block per group, too much to broadcast in large tables.
+    # The merge join keeps only the few candidate blocks of a group in memory.
+    return (asked.hint("merge").join(blocks, ["length", "shard"])
             .mapInArrow(search, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ladderflow.llm import top_k as module
@@ -55,3 +56,16 @@ def test_tasks_grow_with_the_table(spark, monkeypatch):
     check(spark, [(i, [float(i), 1.0]) for i in range(50)])
     assert "Repartition 4, true" in plans["queries"]  # true: with a shuffle, so that the scan keeps its tasks
     assert [module.shards(n) for n in (0, 1, 40, 500, 16_000)] == [1, 1, 40, 64, 1000]
+
+
+def test_query_blocks_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(50)], "vec_id long, embedding array<double>")
+    plan = top_k(rows, F.col("vec_id") % 7 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_blocks_take_few_bytes():
+    for most, size in ((127, 1), (128, 2), (-129, 2), (40_000, 4), (2 ** 40, 8)):
+        matrix = np.array([[most, 0], [-1, 1]])
+        packed = module._narrow(matrix).tobytes()
+        assert len(packed) == 4 * size and (module._matrix(packed, 2, 2) == matrix).all()
