@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.functions.columns import compact_date, is_number_text
-from ladderflow.session import split_rejects
+from ladderflow.session import cut, split_rejects
+
+# Histories landed more than once up to which their keys are sent to every task (about 100 bytes each).
+MOST_REPEATED = 500_000
 
 # A byte order mark, the XML declaration and a plain document type may stand only at the start of a document.
 _HEAD = (r"""^\x{FEFF}?(<\?xml\s+version\s*=\s*(["'])1\.[0-9]+\2(\s+encoding\s*=\s*(["'])[A-Za-z][A-Za-z0-9._-]*\4)?"""
@@ -102,10 +105,21 @@ def number(fields: str, at: int) -> Column:
 def _closes(payloads: DataFrame, count: int | None) -> DataFrame:
     """All records with their close, copies removed.
 
-    Copies are removed by a hash aggregate that first combines them inside each
-    scan task, so even a landing copied many times never lands in one task.
+    Only histories that landed more than once can have copies. Their records go
+    through a hash aggregate that first combines them inside each scan task, so
+    even a landing copied many times never lands in one task. The records of all
+    other histories are neither moved nor held in memory.
     """
-    return chart_records(payloads, count).select("run_id", "as_of", "ticker", "pos", "date", number("fields", 4).alias("close"), "reason").distinct()
+    def closes(histories: DataFrame) -> DataFrame:
+        return chart_records(histories, count).select("run_id", "as_of", "ticker", "pos", "date", number("fields", 4).alias("close"), "reason")
+
+    repeated = cut(payloads.groupBy(F.col("run_id").alias("again_run"), F.col("ticker").alias("again_ticker"))
+                   .agg(F.count(F.lit(1)).alias("landings")).where("landings > 1"))
+    if repeated.count() > MOST_REPEATED:
+        return closes(payloads).distinct()
+    same = F.col("run_id").eqNullSafe(F.col("again_run")) & F.col("ticker").eqNullSafe(F.col("again_ticker"))
+    once, again = (payloads.join(F.broadcast(repeated), same, how) for how in ("left_anti", "left_semi"))
+    return closes(once).unionByName(closes(again).distinct())
 
 
 def _accepted(closes: DataFrame) -> DataFrame:

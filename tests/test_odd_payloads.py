@@ -6,6 +6,7 @@ import datetime as dt
 
 from ladderflow.operators.store import read_observations, upsert_observations
 from ladderflow.session import scratch_dir
+from ladderflow.sources import chart
 from ladderflow.sources.chart import chart_ingest, chart_rejects, item_data
 from ladderflow.sources.listing import implied_shares, listing_ingest, listing_rejects
 
@@ -41,6 +42,24 @@ def test_bars_and_rejects(spark):
     assert {(r.run_id, r.pos, r.reason) for r in chart_rejects(df).collect()} == {(0, 1, "bar_short"), (1, None, "chart_unparseable")}
 
 
+def _landed(spark, rows):
+    """Histories (run, fund, closes) of one snapshot; the bars of a history are one a day."""
+    at = dt.datetime(2024, 1, 31)
+    items = [(run, fund, "".join(f"<item data='202401{i:02}|1|1|1|{c}|1'/>" for i, c in enumerate(closes, 1))) for run, fund, closes in rows]
+    return spark.createDataFrame([(run, at.date(), fund, at, 30, f"<a>{x}</a>") for run, fund, x in items],
+                                 "run_id long, as_of date, ticker string, landed_at timestamp, bar_count int, payload string")
+
+
+def test_only_repeated_histories_are_aggregated(spark, monkeypatch):
+    df = _landed(spark, [(1, "A", [5, 6]), (1, "B", [7]), (1, "B", [7]), (None, "C", [8]), (None, "C", [8]), (2, None, [9]), (2, None, [9, 4])])
+    expected = [("A", 0, 5.0), ("A", 1, 6.0), ("B", 0, 7.0), ("C", 0, 8.0), ("None", 0, 9.0), ("None", 1, 4.0)]
+    bars = chart_ingest(df)
+    assert sorted((str(r.ticker), r.pos, r.close) for r in bars.collect()) == expected
+    assert bars._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
+    monkeypatch.setattr(chart, "MOST_REPEATED", 2)
+    assert sorted((str(r.ticker), r.pos, r.close) for r in chart_ingest(df).collect()) == expected
+
+
 def test_one_bad_listing_item_leaves_the_others(spark):
     at = dt.datetime(2024, 1, 3)
     item = '{"itemcode":"%s","itemname":"n","nav":%s,"marketSum":%s}'
