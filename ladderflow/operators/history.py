@@ -28,6 +28,8 @@ from ladderflow.sources.chart import chart_ingest
 from ladderflow.sources.tables import raw_scan
 
 OBSERVATION_COLUMNS = ["date", "ticker", "shares_outstanding", "nav", "aum"]
+# Price histories whose bars one task sorts and groups.
+HISTORIES = 2000
 
 
 def _run_fund():
@@ -110,13 +112,17 @@ def run_bars(chart_payloads: DataFrame, wanted: DataFrame | None = None) -> Data
 
     ``wanted`` holds ``run_id`` and, optionally, ``ticker``. Restricting happens
     before the histories are parsed; histories of monitor runs, which land no
-    listing, drop here.
+    listing, drop here. The bars of many histories are partitioned by (run, fund)
+    into as many parts as their number asks for.
     """
     if wanted is not None:
         cols = ["run_id", "ticker"] if "ticker" in wanted.columns else ["run_id"]
         keys = wanted.select(*cols).distinct()
         chart_payloads = chart_payloads.join(keys, cols, "left_semi")
-    return chart_ingest(chart_payloads)
+    bars, parts = chart_ingest(chart_payloads), 1 + chart_payloads.count() // HISTORIES
+    # Adaptive execution merges small compressed partitions, whose bars take many times that space; few it may merge.
+    few = parts <= chart_payloads.sparkSession.sparkContext.defaultParallelism
+    return bars if few else bars.repartition(parts, "run_id", "ticker")
 
 
 def snapshot_selection(listing_payloads: DataFrame, top_n: int | None = 10,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from ladderflow.operators import history
 from ladderflow.operators.store import read_observations, upsert_observations
 from ladderflow.session import scratch_dir
 from ladderflow.sources import chart
@@ -60,6 +61,12 @@ def test_only_repeated_histories_are_aggregated(spark, monkeypatch):
     assert sorted((str(r.ticker), r.pos, r.close) for r in chart_ingest(df).collect()) == expected
 
 
+def test_parts_grow_with_the_number_of_histories(spark, monkeypatch):
+    monkeypatch.setattr(history, "HISTORIES", 2)
+    bars = history.run_bars(_landed(spark, [(run, "A", [5, 6]) for run in range(40)]))
+    assert bars.rdd.getNumPartitions() == 21 and bars.count() == 80
+
+
 def test_one_bad_listing_item_leaves_the_others(spark):
     at = dt.datetime(2024, 1, 3)
     item = '{"itemcode":"%s","itemname":"n","nav":%s,"marketSum":%s}'
