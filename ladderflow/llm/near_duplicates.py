@@ -1,13 +1,14 @@
-"""Near-duplicate documents by an inverted join on min-hash signature coordinates.
+"""Near-duplicate documents by an inverted join on bands of min-hash coordinates.
 
-Texts are sets of word shingles. A signature has one minimum per coordinate, and
-two sets of similarity s agree in each coordinate with probability s. Every
-(coordinate, value) pair is a token under which documents are posted:
+Texts are sets of word shingles. Each coordinate is a minimum over the set, and
+two sets of similarity s agree in it with probability s. Coordinates are taken
+together in bands, and each band with its values is a token under which
+documents are posted:
 
 1. Documents with equal sets are one class from the start.
-2. Two signatures that agree in at least ``m`` of ``K`` coordinates share a token
-   among the ``K - m + 1`` rarest of either, so only those are posted (prefix) and
-   tokens of a single class are skipped.
+2. There are so many bands that similar sets agree in one of them, and the bands
+   are so wide that sets with little in common, of which a large table has very
+   many pairs, hardly ever do. Tokens of a single class are skipped.
 3. Per token, classes outside the largest group so far are paired with one picked
    member of it; each keeps the partner it collides with most. A few such rounds
    join large groups of copies at a cost linear in their size.
@@ -37,20 +38,21 @@ from pyspark.sql import functions as F
 from ladderflow.llm.tables import stored
 from ladderflow.session import cut
 
-COORDINATES = 48
+# Coordinates that are kept to estimate a similarity, and most of them that are cut into bands.
+COORDINATES, BANDED = 48, 256
 # Most rounds in which classes are paired with one member of a large group, before all that is left is compared.
 TURNS = 2
 # Around a group, up to this many classes are compared pair by pair, more through their centre.
 FEW = 16
 # Most texts from which the centre of a group is taken; any centre gives the same links, a good one fewer pairs.
 PICKED = 31
-# Chance that a pair at exactly the wanted similarity has too few equal coordinates.
-MISS = 1e-5
+# Chance that a pair at exactly the wanted similarity has no equal band, and that it has too few equal coordinates.
+MISS = 5e-6
 
 _LOWER = bytes(range(256)).replace(bytes(range(65, 91)), bytes(range(97, 123)))
 _RANDOM = np.random.default_rng(20)
-_FACTORS = _RANDOM.integers(0, 2 ** 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _RANDOM.integers(0, 2 ** 63, COORDINATES, dtype=np.uint64)
+_FACTORS = _RANDOM.integers(0, 2 ** 31, BANDED, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _RANDOM.integers(0, 2 ** 32, BANDED, dtype=np.uint32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio as a 64-bit fraction
 
 
@@ -64,6 +66,24 @@ def fewest_matches(similarity: float, coordinates: int = COORDINATES, miss: floa
     return coordinates
 
 
+def band_shape(similarity: float, coordinates: int = BANDED, miss: float = MISS) -> tuple[int, int]:
+    """Number and width of the widest bands of which one at least is equal, but for a chance of at most ``miss``.
+
+    All bands together have at most ``coordinates`` coordinates. Where bands of one would need more, there are as many as that.
+    """
+    shape = coordinates, 1
+    for width in range(1, coordinates + 1):
+        unequal = 1 - similarity ** width
+        if unequal == 0:
+            count = 1
+        else:
+            count = math.ceil(math.log(miss) / math.log(unequal)) if unequal < 1 else coordinates + 1
+        if count * width > coordinates:
+            break
+        shape = count, width
+    return shape
+
+
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) > 100_000:
@@ -90,28 +110,44 @@ def shingles(text: str | None, words: int, hashes: dict[bytes, int]) -> np.ndarr
     return np.unique(run * _MIX)
 
 
-def signature(found: np.ndarray) -> np.ndarray:
+def minima(found: np.ndarray, coordinates: int) -> np.ndarray:
     """The minimum per coordinate of a set that is not empty."""
-    least = np.full(COORDINATES, 2 ** 64 - 1, np.uint64)
-    for start in range(0, len(found), 1 << 14):
-        hashed = found[None, start:start + (1 << 14)] * _FACTORS[:, None] + _SHIFTS[:, None]
+    found = (found >> np.uint64(32)).astype(np.uint32)
+    factors, shifts = _FACTORS[:coordinates, None], _SHIFTS[:coordinates, None]
+    least = np.full(coordinates, 2 ** 32 - 1, np.uint32)
+    for start in range(0, len(found), 1 << 11):
+        hashed = found[None, start:start + (1 << 11)] * factors
+        hashed += shifts
         least = np.minimum(least, hashed.min(axis=1))
-    return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return least
+
+
+def _banded(least: np.ndarray, count: int, width: int) -> np.ndarray:
+    """One 32-bit hash per band of ``width`` minima."""
+    band = np.zeros(count, np.uint64)
+    for column in least[:count * width].reshape(count, width).T:
+        band = (band ^ (band >> np.uint64(31))) * _MIX + column
+    band ^= band >> np.uint64(29)
+    return ((band * _MIX) >> np.uint64(32)).astype(np.uint32)
+
 
+def _signed(text: Column, words: int, similarity: float) -> Column:
+    """Struct of set size, digest of the set, signature and bands (both empty for an empty set)."""
+    count, width = band_shape(similarity)
 
-def _signed(text: Column, words: int) -> Column:
-    """Struct of set size, digest of the set and signature (empty for an empty set)."""
-    @F.arrow_udf("n int, digest binary, signature array<int>")
+    @F.arrow_udf("n int, digest binary, signature array<int>, bands array<int>")
     def sign(texts: pa.Array) -> pa.Array:
-        hashes, sizes, digests, signatures = _WordHashes(), [], [], []
+        hashes, sizes, digests, signatures, bands = _WordHashes(), [], [], [], []
         for one in texts:
             found = shingles(one.as_py(), words, hashes)
+            least = minima(found, max(COORDINATES, count * width)) if len(found) else None
             sizes.append(len(found))
             digests.append(xxhash.xxh128_digest(found.tobytes()))
-            signatures.append(signature(found) if len(found) else np.zeros(0, np.int32))
+            signatures.append(np.zeros(0, np.int32) if least is None else least[:COORDINATES].view(np.int32))
+            bands.append(np.zeros(0, np.int32) if least is None else _banded(least, count, width).view(np.int32))
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))],
-            ["n", "digest", "signature"])
+            [pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int32())),
+             pa.array(bands, pa.list_(pa.int32()))], ["n", "digest", "signature", "bands"])
     return sign(text)
 
 
@@ -170,17 +206,12 @@ def _joined(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     return groups(labels.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
 
 
-def _postings(sets: DataFrame, matches: int) -> DataFrame:
-    """(node, n, token): the rarest tokens of each set that it shares with others, as many as the prefix holds."""
-    tokens = sets.select("node", "n", F.posexplode("signature").alias("at", "value")).select(
+def _postings(sets: DataFrame) -> DataFrame:
+    """(node, n, token): the bands of each set that it shares with others."""
+    tokens = sets.select("node", "n", F.posexplode("bands").alias("at", "value")).select(
         "node", "n", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value").cast("long") + 2 ** 31).alias("token"))
-    common = tokens.groupBy("token").agg(F.count("node").alias("frequency")).where("frequency > 1")
-    # The tokens that a set has alone come first in its prefix and have no partner.
-    rank = F.sort_array(F.collect_list(F.struct("frequency", "token")))
-    return (tokens.join(common, "token").groupBy("node", "n").agg(rank.alias("shared"))
-            .where(F.size("shared") >= matches)
-            .select("node", "n", F.explode(F.slice("shared", F.lit(1), F.size("shared") - (matches - 1))).alias("t"))
-            .select("node", "n", "t.token"))
+    common = tokens.groupBy("token").agg(F.count("node").alias("frequency")).where("frequency > 1").select("token")
+    return tokens.join(common, "token").select("node", "n", "token")
 
 
 def _close_in_size(a: str, b: str, percent: int) -> Column:
@@ -342,10 +373,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     matches = fewest_matches(percent / 100)
-    signed = stored(texts.select("doc_id", _signed(F.col("text"), words).alias("set")).select("doc_id", "set.*"), "signed")
+    signed = stored(texts.select("doc_id", _signed(F.col("text"), words, percent / 100).alias("set")).select("doc_id", "set.*"), "signed")
     sets = stored(signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("digest")
-                  .agg(F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("signature").alias("signature")), "sets")
-    postings = stored(_postings(sets, matches), "postings")
+                  .agg(F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("signature").alias("signature"),
+                       F.first("bands").alias("bands")), "sets")
+    postings = stored(_postings(sets), "postings")
     signatures = sets.select("node", "signature")
 
     def texts_of(nodes: DataFrame) -> DataFrame:
@@ -378,7 +410,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     classes = (sets.select("digest", "node").join(labels, "node", "left")
                .select("digest", F.coalesce("root", "node").alias("root")))
-    return (signed.drop("signature").join(classes, "digest", "left")
+    return (signed.drop("signature", "bands").join(classes, "digest", "left")
             .select("doc_id", F.col("n").cast("long").alias("n_shingles"),
                     F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
                     .otherwise(F.col("doc_id")).alias("component_id"))

@@ -2,8 +2,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ladderflow.llm.near_duplicates import groups, near_duplicates
+from ladderflow.llm.near_duplicates import _postings, _signed, groups, near_duplicates
 
 
 def word_sets(rows, width):
@@ -77,3 +78,15 @@ def test_groups_of_links(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 90), (95, 100), (90, 90), (200, 199), (199, 200)]
     got = dict(map(tuple, groups(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {i: 0 for i in range(61)} | {90: 90, 95: 90, 100: 90, 199: 199, 200: 199}
+
+
+def test_texts_with_little_in_common_are_not_joined(spark, documents):
+    """Made-up texts of which any two share a fifth of their words, and one pair that is nearly the same."""
+    rng = random.Random(7)
+    shared = " ".join("s%d" % i for i in range(40))
+    rows = [(i, shared + " " + " ".join("w%d" % rng.randrange(10 ** 9) for _ in range(80))) for i in range(400)]
+    rows.append((400, rows[0][1] + " more"))
+    sets = documents(rows).select(F.col("doc_id").alias("node"), _signed(F.col("text"), 2, 0.8).alias("set")).select("node", "set.*")
+    posted = _postings(sets).groupBy("node").count().collect()
+    assert {0, 400} <= {r.node for r in posted}
+    assert sum(r["count"] for r in posted) < 1000
