@@ -46,6 +46,8 @@ TURNS = 2
 FEW = 16
 # Most texts from which the centre of a group is taken; any centre gives the same links, a good one fewer pairs.
 PICKED = 31
+# Log of the size of the table that tells rows apart before they are moved.
+SIFTED = 18
 # Chance that a pair at exactly the wanted similarity has no equal band, and that it has too few equal coordinates.
 MISS = 5e-6
 
@@ -214,6 +216,19 @@ def _postings(sets: DataFrame) -> DataFrame:
     return tokens.join(common, "token").select("node", "n", "token")
 
 
+def _sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose doc_id may be among those of ``wanted``: all that are, and few of the others.
+
+    A join by id would move every row to tell them apart. The ids are marked
+    as hashed bits instead, in at most 2 ** ``SIFTED`` numbers of 64 bits, which every task can hold.
+    """
+    place, bit = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - SIFTED), F.xxhash64("doc_id").bitwiseAND(63).cast("int")
+    marks = (wanted.select(place.alias("place"), bit.alias("bit"))
+             .groupBy("place").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
+    return (rows.withColumn("place", place).join(F.broadcast(marks), "place")
+            .where(F.getbit("bits", bit) == 1).select(rows.columns))
+
+
 def _close_in_size(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
@@ -381,8 +396,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signatures = sets.select("node", "signature")
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        wanted = nodes.select(F.col("node").alias("doc_id")).distinct()
-        return stored(texts.join(wanted, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("node")).agg(F.min("text").alias("text")), "texts")
+        wanted = stored(nodes.select(F.col("node").alias("doc_id")).distinct(), "wanted")
+        return stored(_sifted(texts, wanted).join(wanted, "doc_id", "left_semi")
+                      .groupBy(F.col("doc_id").alias("node")).agg(F.min("text").alias("text")), "texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a, b = (signatures.select(F.col("node").alias(end), F.col("signature").alias(f"{end}_signature")) for end in ("a", "b"))

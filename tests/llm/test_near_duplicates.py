@@ -4,7 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ladderflow.llm.near_duplicates import _postings, _signed, groups, near_duplicates
+from ladderflow.llm.near_duplicates import _postings, _sifted, _signed, groups, near_duplicates
 
 
 def word_sets(rows, width):
@@ -90,3 +90,11 @@ def test_texts_with_little_in_common_are_not_joined(spark, documents):
     posted = _postings(sets).groupBy("node").count().collect()
     assert {0, 400} <= {r.node for r in posted}
     assert sum(r["count"] for r in posted) < 1000
+
+
+def test_sifted_rows_hold_all_that_are_wanted(spark):
+    rows = spark.range(-5000, 15_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    wanted = spark.range(-5000, 15_000, 100).withColumnRenamed("id", "doc_id")
+    found = _sifted(rows, wanted)
+    assert found.columns == rows.columns and found.join(wanted, "doc_id").count() == wanted.count()
+    assert found.count() < 2 * wanted.count()
