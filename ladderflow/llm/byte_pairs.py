@@ -18,10 +18,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from ladderflow.llm.pieces import all_pieces
+from ladderflow.llm.tables import text_slices, texts_of
 
 NO_RANK = np.iinfo(np.int32).max
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -204,6 +206,15 @@ class BytePairs:
         offsets = np.frombuffer(starts, np.int64)[ends] if len(ids) else np.zeros(len(ends), np.int64)
         return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), data])
 
+    def round_trips(self, batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+        """The rows with ``ids`` and ``decoded`` instead of their text, handed on after about ``TOGETHER`` bytes of text."""
+        for rows in text_slices(batches, text_col, TOGETHER):
+            ids, sizes = self.encode(texts_of(rows, text_col))
+            ids, offsets = pa.array(ids, pa.int32()), pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+            others = [name for name in rows.schema.names if name != text_col]
+            yield pa.RecordBatch.from_arrays(
+                [*map(rows.column, others), pa.ListArray.from_arrays(offsets, ids), self.decode(ids, sizes)], [*others, "ids", "decoded"])
+
 
 @lru_cache(maxsize=2)
 def _coder(vocabulary: bytes) -> BytePairs:
@@ -251,6 +262,20 @@ def decoded(ids: Column, vocabulary: str) -> Column:
     return decode(ids)
 
 
+def round_trip(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with ``ids`` and ``decoded`` instead of their text: its tokens, and the bytes decoded from these.
+
+    Gives what ``encoded`` and ``decoded`` give, but encodes every text only
+    once, and a task never holds the tokens of a whole Arrow batch.
+    """
+    content = _shared(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _coder(content.value).round_trips(batches, text_col)
+    others = [field for field in docs.schema if field.name != text_col]
+    return docs.mapInArrow(run, StructType([*others, StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())]))
+
+
 def _shared(path: str):
     with open(path, "rb") as file:
         return SparkSession.getActiveSession().sparkContext.broadcast(file.read())

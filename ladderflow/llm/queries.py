@@ -96,11 +96,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokens(docs: DataFrame) -> DataFrame:
     """Token ids of every document with their count, and digests of the ids and of the text decoded from them."""
-    vocabulary = _tokenizer("byte_bpe_50k.tiktoken")
-    return (docs.select("doc_id", byte_pairs.encoded(F.col("text"), vocabulary).alias("ids"))
+    return (byte_pairs.round_trip(docs.select("doc_id", "text"), _tokenizer("byte_bpe_50k.tiktoken"))
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     _digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-                    _digest(byte_pairs.decoded(F.col("ids"), vocabulary)).alias("decoded_sha256"), "ids"))
+                    _digest(F.col("decoded")).alias("decoded_sha256"), "ids"))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

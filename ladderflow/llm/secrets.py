@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -101,7 +102,12 @@ def secrets(text: Column) -> Column:
 
 def masked(text: Column) -> Column:
     """The text column with its secrets masked; null stays null."""
+    def changed(text: str | None) -> str | None:
+        new = mask(text)
+        return None if new is text else new
+
     @F.arrow_udf("string")
     def replace(texts: pa.Array) -> pa.Array:
-        return pa.array([mask(t.as_py()) for t in texts], pa.string())
+        # Only texts with secrets are held as Python strings; the others are taken from the batch.
+        return pc.coalesce(pa.array([changed(t.as_py()) for t in texts], pa.string()), texts)
     return replace(text)

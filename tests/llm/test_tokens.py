@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ladderflow.llm import byte_pairs
-from ladderflow.llm.byte_pairs import BytePairs, decoded, encoded
+from ladderflow.llm.byte_pairs import BytePairs, decoded, encoded, round_trip
 from ladderflow.llm.pieces import pieces
 from ladderflow.llm.token_counts import PrefixCounts, token_count, truncated
 from tests.llm.conftest import tokenizer
@@ -63,6 +63,25 @@ def test_encoding_columns(spark, documents, library):
     assert docs.limit(0).isEmpty()
 
 
+def test_round_trip_keeps_rows_and_other_columns(spark, documents, library):
+    docs = documents([*enumerate(ODD), (None, "no id"), (3, "id again")])
+    rows = round_trip(docs, tokenizer(RANKS))
+    assert rows.columns == ["doc_id", "lang", "source", "n_chars", "ids", "decoded"]
+    found = sorted((str(r.doc_id), r.n_chars, r.ids, bytes(r.decoded)) for r in rows.collect())
+    assert found == sorted((str(r.doc_id), r.n_chars, library.encode_ordinary(r.text or ""), (r.text or "").encode()) for r in docs.collect())
+    assert round_trip(docs.limit(0), tokenizer(RANKS)).isEmpty()
+
+
+def test_a_large_batch_is_handed_on_in_parts():
+    """However many texts come in one batch, tokens are held for few of them at a time."""
+    coder = BytePairs(open(tokenizer(RANKS), "rb").read())
+    texts = [f"{i} " * 20_000 for i in range(200)]
+    parts = list(coder.round_trips(iter([pa.record_batch({"id": range(200), "text": texts})]), "text"))
+    assert [i for part in parts for i in part.column("id").to_pylist()] == list(range(200))
+    assert [raw.decode() for part in parts for raw in part.column("decoded").to_pylist()] == texts
+    assert max(part.column("decoded").nbytes for part in parts) < 2 * byte_pairs.TOGETHER
+
+
 def test_counts_equal_the_library(counts, counted, small_documents):
     for text in [t or "" for t in ODD] + [r.text for r in small_documents.limit(300).collect()]:
         assert counts.count(text) == counted(text)
