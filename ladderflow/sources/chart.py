price_history: combine the fetches of a day before they move

Symptom: price_history moved every fetched bar twice and spent most of its time copying histories.
Evidence: telling runs apart kept each run's bar a row of its own: 5,040,366 rows left the scan for a result of 109,708. Each bar also carried all records of its history along.
Fix: only runs of histories that landed twice or repeat a date are told apart; all others are counted in the scan task. What is known of a whole history is found before it is split up, and a record is split once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 999 -> 644 s, shuffle 4.01 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 60 -> 45 s, peak JVM execution memory of a task 638 -> 705 MB; at 6 GB of input CPU 4731 -> 3385 s, shuffle 28.73 -> 2.02 GB, spill 3.69 -> 3.78 GB, read 3.09 -> 3.12 GB, longest task 118 -> 114 s, peak JVM execution memory of a task 1040 -> 1145 MB; with hot keys, at 1 GB of input CPU 643 -> 724 s, shuffle 4.01 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 38 -> 50 s, peak JVM execution memory of a task 638 -> 705 MB.

@@ -81,17 +81,21 @@ def chart_records(payloads: DataFrame, count: int | None = None) -> DataFrame:
     A history that is not well-formed has one row without a position. With
     ``count`` only the last records of each history are given. Payloads are parsed
     once, where they are read; copies of a landing yield the same records and are
-    removed afterwards on the much smaller record rows.
+    removed afterwards on the much smaller record rows. ``repeats_day`` tells
+    whether records of the same history may share a date.
     """
     # In a projection of its own a payload is parsed once; the outer form keeps the planner from adding a filter that parses it again.
-    items = payloads.withColumn("items", item_data())
-    recs = (items.select("run_id", "as_of", "ticker", "landed_at", F.col("items").isNotNull().alias("parsed"), F.size("items").alias("n"),
-                         F.posexplode_outer("items").alias("pos", "data"))
+    # What is known of a whole history is found before it is split up; otherwise each record would carry all the others along.
+    days = F.array_distinct(F.transform("items", lambda data: F.substring(data, 1, 8)))
+    items = payloads.withColumn("items", item_data()).withColumns({
+        "parsed": F.col("items").isNotNull(), "n": F.size("items"), "repeats_day": F.size(days) < F.size("items")})
+    # Split before the filters below, each of which would otherwise split the record again.
+    fields = F.transform("items", lambda data: F.split(data, r"\|", -1))
+    recs = (items.select("run_id", "as_of", "ticker", "landed_at", "parsed", "n", "repeats_day", F.posexplode_outer(fields).alias("pos", "fields"))
             .where("pos IS NOT NULL OR NOT parsed"))
     if count is not None:
         recs = recs.where(F.coalesce(F.col("pos") >= F.col("n") - count, F.lit(True)))
-    recs = recs.withColumn("fields", F.split("data", r"\|", -1))
-    return recs.select("run_id", "as_of", "ticker", "landed_at", F.col("pos").cast("int").alias("pos"), "fields",
+    return recs.select("run_id", "as_of", "ticker", "landed_at", "repeats_day", F.col("pos").cast("int").alias("pos"), "fields",
                        compact_date(F.get("fields", F.lit(0))).alias("date"),
                        F.when(~F.col("parsed"), "chart_unparseable").otherwise(_reason(F.col("fields"))).alias("reason"))
 
@@ -102,6 +106,17 @@ def number(fields: str, at: int) -> Column:
     return F.when(is_number_text(text), F.trim(text).try_cast("double"))
 
 
+def _landed_again(payloads: DataFrame) -> DataFrame | None:
+    """Keys of the histories that landed more than once, or None if they are too many to send to every task."""
+    repeated = cut(payloads.groupBy(F.col("run_id").alias("again_run"), F.col("ticker").alias("again_ticker"))
+                   .agg(F.count(F.lit(1)).alias("landings")).where("landings > 1"))
+    return F.broadcast(repeated) if repeated.count() <= MOST_REPEATED else None
+
+
+def _same_history() -> Column:
+    return F.col("run_id").eqNullSafe(F.col("again_run")) & F.col("ticker").eqNullSafe(F.col("again_ticker"))
+
+
 def _closes(payloads: DataFrame, count: int | None) -> DataFrame:
     """All records with their close, copies removed.
 
@@ -113,12 +128,10 @@ def _closes(payloads: DataFrame, count: int | None) -> DataFrame:
     def closes(histories: DataFrame) -> DataFrame:
         return chart_records(histories, count).select("run_id", "as_of", "ticker", "pos", "date", number("fields", 4).alias("close"), "reason")
 
-    repeated = cut(payloads.groupBy(F.col("run_id").alias("again_run"), F.col("ticker").alias("again_ticker"))
-                   .agg(F.count(F.lit(1)).alias("landings")).where("landings > 1"))
-    if repeated.count() > MOST_REPEATED:
+    repeated = _landed_again(payloads)
+    if repeated is None:
         return closes(payloads).distinct()
-    same = F.col("run_id").eqNullSafe(F.col("again_run")) & F.col("ticker").eqNullSafe(F.col("again_ticker"))
-    once, again = (payloads.join(F.broadcast(repeated), same, how) for how in ("left_anti", "left_semi"))
+    once, again = (payloads.join(repeated, _same_history(), how) for how in ("left_anti", "left_semi"))
     return closes(once).unionByName(closes(again).distinct())
 
 
@@ -158,9 +171,17 @@ def price_history(payloads: DataFrame, count: int | None = None) -> DataFrame:
     values = {name: number("fields", at) for name, at in (("open", 1), ("high", 2), ("low", 3), ("close", 4), ("volume", 5))}
     bars = chart_records(payloads).where(F.col("reason").isNull()).withColumns(values).where("close > 0")
     latest = F.struct("as_of", "landed_at", "run_id", -F.col("pos"))
-    # Each scan task combines the fetches of a much-watched fund before anything moves.
+    # A history that landed once and has each date once counts as one fetch; only the runs of others have to be told apart.
+    # So each scan task combines the fetches of a much-watched fund before anything moves.
+    repeated = _landed_again(payloads)
+    if repeated is None:
+        bars = bars.withColumn("other_run", F.col("run_id"))
+    else:
+        bars = (bars.join(repeated, _same_history(), "left")
+                .withColumn("other_run", F.when(F.col("landings").isNotNull() | F.col("repeats_day"), F.col("run_id"))))
+    fetches = F.count("run_id") - F.count("other_run") + F.count_distinct("other_run")
     history = bars.groupBy("date", "ticker").agg(
-        F.max(F.struct(latest.alias("at"), *values)).alias("bar"), F.count_distinct("run_id").alias("fetches"),
+        F.max(F.struct(latest.alias("at"), *values)).alias("bar"), fetches.alias("fetches"),
         (F.min("close") < F.max("close")).alias("revised")).select("date", "ticker", *[f"bar.{name}" for name in values], "fetches", "revised")
     if count is None:
         return history

@@ -8,7 +8,7 @@ from ladderflow.operators import history
 from ladderflow.operators.store import read_observations, upsert_observations
 from ladderflow.session import scratch_dir
 from ladderflow.sources import chart
-from ladderflow.sources.chart import chart_ingest, chart_rejects, item_data
+from ladderflow.sources.chart import chart_ingest, chart_rejects, item_data, price_history
 from ladderflow.sources.listing import implied_shares, listing_ingest, listing_rejects
 
 BAR = "20240102|1|2|3|4|5"
@@ -61,6 +61,22 @@ def test_only_repeated_histories_are_aggregated(spark, monkeypatch):
     assert sorted((str(r.ticker), r.pos, r.close) for r in chart_ingest(df).collect()) == expected
 
 
+def test_fetches_count_each_run_once(spark, monkeypatch):
+    """Made-up histories: one landed twice, one with a date twice, one without a run and one without a fund."""
+    df = _landed(spark, [(1, "A", [5, 6]), (1, "A", [5, 6]), (2, "A", [5]), (None, "A", [4, 6, 7]), (2, None, [9])])
+    twice = df.where("run_id = 2 AND ticker = 'A'").selectExpr(
+        "3L AS run_id", "as_of", "ticker", "landed_at", "bar_count", "replace(payload, '</a>', '<item data=\"20240101|1|1|1|8|1\"/></a>') AS payload")
+    df = df.unionByName(twice)
+    expected = [("A", 1, 5.0, 3, True), ("A", 2, 6.0, 1, False), ("A", 3, 7.0, 0, False), ("None", 1, 9.0, 1, False)]
+
+    def series():
+        return sorted((str(r.ticker), r.date.day, r.close, r.fetches, r.revised) for r in price_history(df).collect())
+
+    assert series() == expected
+    monkeypatch.setattr(chart, "MOST_REPEATED", 0)
+    assert series() == expected
+
+
 def test_parts_grow_with_the_number_of_histories(spark, monkeypatch):
     monkeypatch.setattr(history, "HISTORIES", 2)
     bars = history.run_bars(_landed(spark, [(run, "A", [5, 6]) for run in range(40)]))

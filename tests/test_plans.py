@@ -39,6 +39,11 @@ def test_flows_shuffle_once_on_fund(spark):
     assert windows and all(re.search(r"\], \[ticker#\d+\], \[date#", w) for w in windows)
 
 
+def test_fetches_of_a_day_are_combined_before_they_move(spark):
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan_text(queries.price_history(spark, folder("sf0.001"))))
+    assert shuffles and not any("run_id" in keys.replace("other_run", "") for keys in shuffles)
+
+
 def test_attribution_reuses_the_flow_shuffle(spark):
     f = folder("sf0.01")
     df = flows.flow_attribution(read_table(spark, f, "daily_etf_raw"), read_table(spark, f, "etf_master"))
