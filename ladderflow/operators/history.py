missing_today_rows: filter histories by run where they are read

Symptom: missing_today_rows moved whole price payloads only to drop those of runs without a listing.
Evidence: the filter by run shuffled 178,882 payloads (106 MB), and the parsed bars (47 MB) were then moved twice.
Fix: the wanted runs or funds are counted and sent to every task if they are at most 500,000; more are still joined by a shuffle. The listing is dealt out by run and fund, so that the bars move once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 531 -> 495 s, shuffle 1.97 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.17 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 138 -> 118 MB; at 6 GB of input CPU 2246 -> 1994 s, shuffle 11.75 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 6.95 GB, longest task 70 -> 71 s, peak JVM execution memory of a task 403 -> 407 MB; with hot keys, at 1 GB of input CPU 519 -> 509 s, shuffle 1.97 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.17 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 138 -> 114 MB.

@@ -30,6 +30,8 @@ from ladderflow.sources.tables import raw_scan
 OBSERVATION_COLUMNS = ["date", "ticker", "shares_outstanding", "nav", "aum"]
 # Price histories whose bars one task sorts and groups.
 HISTORIES = 2000
+# Wanted runs or (run, fund) pairs up to which they are sent to every task (about 100 bytes each).
+MOST_WANTED = 500_000
 
 
 def _run_fund():
@@ -44,7 +46,8 @@ def chart_snapshot_join(bars: DataFrame, listing: DataFrame) -> DataFrame:
     """
     live = listing.select("run_id", "ticker", F.col("nav").alias("live_nav"),
                           F.col("shares_outstanding").alias("live_shares"), F.col("aum").alias("live_aum"))
-    return bars.join(live, ["run_id", "ticker"])
+    # Dealt out here, the listing fits the bars as they are partitioned; otherwise adaptive execution may move the bars twice.
+    return bars.join(live.repartition("run_id", "ticker"), ["run_id", "ticker"])
 
 
 def _anchor(last_close):
@@ -107,6 +110,14 @@ def observation_dedupe(stamped: DataFrame) -> DataFrame:
             .select("run_id", "as_of", "date", "ticker", "shares_outstanding", "nav", "aum"))
 
 
+def wanted_histories(chart_payloads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Landed histories of the ``wanted`` runs or, if it has a ``ticker``, (run, fund) pairs."""
+    cols = ["run_id", "ticker"] if "ticker" in wanted.columns else ["run_id"]
+    keys = cut(wanted.select(*cols).distinct())
+    # Payloads stay where they are read unless the keys are too many to send to every task.
+    return chart_payloads.join(F.broadcast(keys) if keys.count() <= MOST_WANTED else keys, cols, "left_semi")
+
+
 def run_bars(chart_payloads: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Accepted bars of the landed histories, optionally only of ``wanted`` runs or (run, fund) pairs.
 
@@ -116,9 +127,7 @@ def run_bars(chart_payloads: DataFrame, wanted: DataFrame | None = None) -> Data
     into as many parts as their number asks for.
     """
     if wanted is not None:
-        cols = ["run_id", "ticker"] if "ticker" in wanted.columns else ["run_id"]
-        keys = wanted.select(*cols).distinct()
-        chart_payloads = chart_payloads.join(keys, cols, "left_semi")
+        chart_payloads = wanted_histories(chart_payloads, wanted)
     bars, parts = chart_ingest(chart_payloads), 1 + chart_payloads.count() // HISTORIES
     # Adaptive execution merges small compressed partitions, whose bars take many times that space; few it may merge.
     few = parts <= chart_payloads.sparkSession.sparkContext.defaultParallelism

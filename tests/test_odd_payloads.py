@@ -77,6 +77,22 @@ def test_fetches_count_each_run_once(spark, monkeypatch):
     assert series() == expected
 
 
+def test_payloads_of_wanted_runs_stay_in_place(spark, monkeypatch):
+    df = _landed(spark, [(1, "A", [5]), (2, "A", [6]), (None, "A", [7]), (2, None, [8])])
+    wanted = spark.createDataFrame([(2, "A"), (2, "A"), (None, "A"), (3, "A")], "run_id long, ticker string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        runs, pairs = history.run_bars(df, wanted.select("run_id")), history.run_bars(df, wanted)
+        assert sorted((str(r.ticker), r.close) for r in runs.collect()) == [("A", 6.0), ("None", 8.0)]
+        assert [(r.run_id, r.ticker, r.close) for r in pairs.collect()] == [(2, "A", 6.0)]
+        assert "SortMergeJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(history, "MOST_WANTED", 0)
+        assert [(r.run_id, r.ticker, r.close) for r in history.run_bars(df, wanted).collect()] == [(2, "A", 6.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_parts_grow_with_the_number_of_histories(spark, monkeypatch):
     monkeypatch.setattr(history, "HISTORIES", 2)
     bars = history.run_bars(_landed(spark, [(run, "A", [5, 6]) for run in range(40)]))
