@@ -117,6 +117,11 @@ def _same_history() -> Column:
     return F.col("run_id").eqNullSafe(F.col("again_run")) & F.col("ticker").eqNullSafe(F.col("again_ticker"))
 
 
+def _all_closes(payloads: DataFrame, count: int | None) -> DataFrame:
+    """All records with their close; those of copies repeat."""
+    return chart_records(payloads, count).select("run_id", "as_of", "ticker", "pos", "date", number("fields", 4).alias("close"), "reason")
+
+
 def _closes(payloads: DataFrame, count: int | None) -> DataFrame:
     """All records with their close, copies removed.
 
@@ -125,14 +130,11 @@ def _closes(payloads: DataFrame, count: int | None) -> DataFrame:
     even a landing copied many times never lands in one task. The records of all
     other histories are neither moved nor held in memory.
     """
-    def closes(histories: DataFrame) -> DataFrame:
-        return chart_records(histories, count).select("run_id", "as_of", "ticker", "pos", "date", number("fields", 4).alias("close"), "reason")
-
     repeated = _landed_again(payloads)
     if repeated is None:
-        return closes(payloads).distinct()
+        return _all_closes(payloads, count).distinct()
     once, again = (payloads.join(repeated, _same_history(), how) for how in ("left_anti", "left_semi"))
-    return closes(once).unionByName(closes(again).distinct())
+    return _all_closes(once, count).unionByName(_all_closes(again, count).distinct())
 
 
 def _accepted(closes: DataFrame) -> DataFrame:
@@ -151,7 +153,8 @@ def chart_ingest(payloads: DataFrame, count: int | None = None) -> DataFrame:
 
 def chart_rejects(payloads: DataFrame) -> DataFrame:
     """Histories that are not well-formed XML and bar records that were skipped, with the reason."""
-    return _rejected(_closes(payloads, None))
+    # Few records are rejected, so copies are removed among them alone and the payloads are read once.
+    return _rejected(_all_closes(payloads, None).where(F.col("reason").isNotNull()).distinct())
 
 
 def chart_split(payloads: DataFrame, count: int | None = None) -> tuple[DataFrame, DataFrame]:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.operators.audit import payload_rejects
 from ladderflow.operators.flows import changed_spans, flows_of_spans, process_flows
-from ladderflow.operators.history import collected_rows, selected_master, snapshot_selection
+from ladderflow.operators.history import collected_rows, selected_master, snapshot_selection, wanted_histories
 from ladderflow.operators.store import (
     merge_master, read_flows, read_master, read_observations, read_rows, remove_superseded, replace_flows,
     versions, write_flows, write_master, write_observations, write_parts,
@@ -117,6 +117,8 @@ def apply_batch(spark: SparkSession, store: SyncStore, batch: DataFrame, batch_i
     old_rows = read_rows(spark, store.snapshots, SNAPSHOT_DDL, without=mark).where(F.col("as_of").isin(dates))
     old_keys = cut(old_rows.select("date", "ticker"))
     selected = cut(snapshot_selection(lp, top_n))
+    # The steps below read the histories several times; those of the selected funds are taken from the landed rows once.
+    cp = cut(wanted_histories(cp, selected))
     rows = collected_rows(lp, cp, top_n, selected=selected)
     # A date whose chosen run has nothing to report any more loses its earlier rows.
     write_parts(rows.select(*[c.split()[0] for c in SNAPSHOT_DDL.split(", ")]), store.snapshots, "as_of", dates, mark)

@@ -77,6 +77,13 @@ def test_fetches_count_each_run_once(spark, monkeypatch):
     assert series() == expected
 
 
+def test_rejects_read_the_payloads_once(spark):
+    df = _landed(spark, [(1, "A", [5, "x"]), (1, "A", [5, "x"]), (None, "B", ["y"]), (None, "B", ["y"])])
+    rejects = chart_rejects(df)
+    assert sorted((r.ticker, r.pos, r.reason) for r in rejects.collect()) == [("A", 1, "bar_bad_close"), ("B", 0, "bar_bad_close")]
+    assert "Union" not in rejects._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_payloads_of_wanted_runs_stay_in_place(spark, monkeypatch):
     df = _landed(spark, [(1, "A", [5]), (2, "A", [6]), (None, "A", [7]), (2, None, [8])])
     wanted = spark.createDataFrame([(2, "A"), (2, "A"), (None, "A"), (3, "A")], "run_id long, ticker string")
